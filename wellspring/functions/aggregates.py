@@ -34,10 +34,13 @@ def last_by(c: str | Column, order: str | Column) -> Column:
 def weighted_mean(c: str | Column, weight: str | Column) -> Column:
     """sum(w * x) / sum(w), or null when any ``x`` in the group is null.
 
-    Missing values propagate instead of biasing the mean low.
+    Missing values propagate instead of biasing the mean low.  A group whose
+    values are all equal returns that value exactly, so equal areas compare
+    equal instead of differing in the last bit of a rounded sum.
     """
     x, w = col(c), col(weight)
-    return F.when(F.count(x) == F.count(F.lit(1)), F.sum(x * w) / F.sum(w))
+    mean = F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.sum(x * w) / F.sum(w))
+    return F.when(F.count(x) == F.count(F.lit(1)), mean)
 
 
 def total(c: str | Column) -> Column:

@@ -1,20 +1,604 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Reference SQL for the queries whose result plain SQL can state.
 
-Each ``sql/{name}.sql`` computes the same rows as the job of that name,
-written for DuckDB over views named after the input tables.  The tests run
-both and compare.  Queries whose results depend on randomness, iteration
-or approximation have none.
+Each constant computes the same rows as the job of the same name, written
+for DuckDB over views named after the input tables (``samples``, ``zips``,
+``survey``, ``registry``, ``analytes``).  The tests run both and compare.
+"Input order" is written as ``ReportedAt`` for results, which arrive in that
+order, and as the scan position for survey answers.  Queries that sample,
+approximate, iterate or fit models have no entry.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from wellspring.config import (
+    EXCLUDED_CONTAMINANTS,
+    EXCLUDED_TERRITORIES,
+    SOURCE_CODES,
+    SOURCE_COLUMNS,
+)
+from wellspring.schemas import AREA_COLUMNS, SAMPLE_COLUMNS
+
+
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+ND = "AnalyticalResultsSign IS NOT DISTINCT FROM '<'"
+DIGITS = r"regexp_full_match({c}, '\p{{Nd}}+')"
+DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+UGL = ("CASE Units WHEN 'µg/L' THEN 1.0 WHEN 'μg/L' THEN 1.0 WHEN 'ug/L' THEN 1.0 "
+       "WHEN 'ng/L' THEN 1000.0 END")
+COLLECTION_DAY = (
+    "coalesce("
+    "CASE WHEN regexp_full_match(CollectionDate, '[0-9]{2}/[0-9]{2}/[0-9]{4}') "
+    "THEN CAST(try_strptime(CollectionDate, '%m/%d/%Y') AS DATE) END, "
+    "CASE WHEN regexp_full_match(CollectionDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN CAST(try_strptime(CollectionDate, '%Y-%m-%d') AS DATE) END)"
+)
+UTC_DAY = "(DATE '1970-01-01' + CAST(floor(epoch_us(ReportedAt) / 86400000000) AS INTEGER))"
+
+
+def _number(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '{DECIMAL}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+RESULTS = f"""results AS (
+  SELECT *,
+    CASE WHEN {ND} THEN MRL / sqrt(2.0) ELSE AnalyticalResultValue END AS v,
+    CASE WHEN {ND} THEN 0 ELSE 1 END AS d
+  FROM samples WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
+)"""
+
+SUMMARY = f"""{RESULTS},
+summary AS (
+  SELECT PWSID, Contaminant,
+    avg(v) AS MeanConcentration, max(v) AS MaxConcentration,
+    first(MRL ORDER BY ReportedAt) FILTER (WHERE MRL IS NOT NULL) AS MRL,
+    first(Units ORDER BY ReportedAt) FILTER (WHERE Units IS NOT NULL) AS Units,
+    sum(d) / count(*) AS DetectionRate,
+    CAST(count(*) AS BIGINT) AS NumSamples,
+    CAST(sum(d) AS BIGINT) AS NumDetections,
+    first(State ORDER BY ReportedAt) FILTER (WHERE State IS NOT NULL) AS State
+  FROM results GROUP BY PWSID, Contaminant
+)"""
+
+BRIDGE = """bridge AS (
+  SELECT DISTINCT PWSID, substring(ZIPCODE, 1, 3) AS Zip3
+  FROM zips WHERE PWSID IS NOT NULL AND ZIPCODE IS NOT NULL
+)"""
+
+LOCATED = f"""{SUMMARY},
+{BRIDGE},
+located0 AS (SELECT s.*, b.Zip3 FROM summary s JOIN bridge b ON s.PWSID = b.PWSID),
+lookup AS (
+  SELECT Zip3, min(State) AS AreaState FROM located0
+  WHERE State IS NOT NULL AND NOT {DIGITS.format(c='State')}
+  GROUP BY Zip3
+),
+located AS (
+  SELECT l.PWSID, l.Contaminant, l.MeanConcentration, l.MaxConcentration, l.MRL, l.Units,
+    l.DetectionRate, l.NumSamples, l.NumDetections,
+    CASE WHEN {DIGITS.format(c='l.State')} THEN k.AreaState ELSE l.State END AS State,
+    l.Zip3
+  FROM located0 l LEFT JOIN lookup k ON l.Zip3 = k.Zip3
+)"""
+
+
+def _best(question: str, alias: str) -> str:
+    rank = "CASE Response WHEN 'Yes' THEN 2 WHEN 'DK' THEN 1 WHEN 'No' THEN 0 ELSE -1 END"
+    return (f"first(Response ORDER BY {rank} DESC, _pos) "
+            f"FILTER (WHERE AdditionalDataElement = '{question}') AS {alias}")
+
+
+FEATURES = """survey_rows AS (SELECT *, row_number() OVER () AS _pos FROM survey),
+features AS (
+  SELECT PWSID,
+    {prior},
+    {known},
+    {flags},
+    max(CASE WHEN AdditionalDataElement = 'PFASTreatment' AND Response IS DISTINCT FROM 'NMT'
+             THEN 1 ELSE 0 END) AS HasPFASTreatment
+  FROM survey_rows WHERE PWSID IS NOT NULL GROUP BY PWSID
+)""".format(
+    prior=_best("PFASOccurrence", "PriorPFAS"),
+    known=_best("PotentialPFASSources", "KnownPFASSources"),
+    flags=",\n    ".join(
+        f"max(CASE WHEN AdditionalDataElement = 'PotentialPFASSourcesDetail' AND Response = '{code}' "
+        f"THEN 1 ELSE 0 END) AS {name}"
+        for code, name in SOURCE_CODES
+    ),
+)
+
+FEATURE_COLUMNS = ("f.PriorPFAS, f.KnownPFASSources, "
+                   + ", ".join(f"coalesce(f.{c}, 0) AS {c}" for c in SOURCE_COLUMNS)
+                   + ", coalesce(f.HasPFASTreatment, 0) AS HasPFASTreatment")
+
+EXCLUDED = f"Contaminant NOT IN ({_quoted(EXCLUDED_CONTAMINANTS)})"
+TERRITORY_KEPT = f"(State IS NULL OR State NOT IN ({_quoted(EXCLUDED_TERRITORIES)}))"
+
+
+def _system(filtered: str) -> str:
+    return f"""system AS (
+  SELECT l.*, {FEATURE_COLUMNS}
+  FROM ({filtered}) l LEFT JOIN features f ON l.PWSID = f.PWSID
+)"""
+
+
+SYSTEM = f"""{LOCATED},
+{FEATURES},
+{_system(f"SELECT * FROM located WHERE {EXCLUDED} AND {TERRITORY_KEPT}")}"""
+
+WEIGHTS = f"""weights AS (
+  SELECT PWSID,
+    {_number('POPULATION_SERVED_COUNT')} AS PopulationServed,
+    GW_SW_CODE AS WaterSourceType,
+    {_number('SERVICE_CONNECTIONS_COUNT')} AS ServiceConnections
+  FROM registry
+)"""
+
+
+def _wmean(c: str) -> str:
+    return (f"CASE WHEN count({c}) = count(*) THEN CASE WHEN min({c}) = max({c}) THEN min({c}) "
+            f"ELSE sum({c} * PopulationServed) / sum(PopulationServed) END END AS {c}")
+
+
+def _rollup(c: str) -> str:
+    return (f"CASE WHEN bool_or({c} = 'Yes') THEN 'Yes' WHEN bool_or({c} = 'DK') THEN 'DK' "
+            f"WHEN count({c}) > 0 THEN 'No' END AS {c}")
+
+
+def _mode_cte(name: str, c: str) -> str:
+    return f"""{name} AS (
+  SELECT Zip3, Contaminant, {c} FROM (
+    SELECT Zip3, Contaminant, {c},
+      row_number() OVER (PARTITION BY Zip3, Contaminant ORDER BY count(*) DESC, {c}) AS rn
+    FROM weighted WHERE {c} IS NOT NULL GROUP BY Zip3, Contaminant, {c}
+  ) WHERE rn = 1
+)"""
+
+
+def _area(system_cte: str) -> str:
+    cols = ", ".join(
+        {"State": "ms.State", "WaterSourceType": "mw.WaterSourceType"}.get(c, f"a.{c}") for c in AREA_COLUMNS
+    )
+    return f"""{system_cte},
+{WEIGHTS},
+weighted AS (
+  SELECT s.*, w.PopulationServed, w.WaterSourceType, w.ServiceConnections
+  FROM system s JOIN weights w ON s.PWSID = w.PWSID WHERE w.PopulationServed > 0
+),
+{_mode_cte('mode_state', 'State')},
+{_mode_cte('mode_source', 'WaterSourceType')},
+rolled AS (
+  SELECT Zip3, Contaminant,
+    {_wmean('MeanConcentration')},
+    {_wmean('MaxConcentration')},
+    first(MRL ORDER BY PWSID) AS MRL,
+    first(Units ORDER BY PWSID) AS Units,
+    {_wmean('DetectionRate')},
+    CAST(coalesce(sum(NumSamples), 0) AS BIGINT) AS NumSamples,
+    CAST(coalesce(sum(NumDetections), 0) AS BIGINT) AS NumDetections,
+    CAST(count(DISTINCT PWSID) AS BIGINT) AS NumSystems,
+    sum(PopulationServed) AS PopulationServed,
+    CAST(coalesce(sum(ServiceConnections), 0) AS DOUBLE) AS ServiceConnections,
+    {_rollup('PriorPFAS')},
+    {_rollup('KnownPFASSources')},
+    max(HasPFASTreatment) AS HasPFASTreatment,
+    {", ".join(_wmean(c) for c in SOURCE_COLUMNS)}
+  FROM weighted GROUP BY Zip3, Contaminant
+),
+area AS (
+  SELECT {cols}
+  FROM rolled a
+  LEFT JOIN mode_state ms ON a.Zip3 = ms.Zip3 AND a.Contaminant = ms.Contaminant
+  LEFT JOIN mode_source mw ON a.Zip3 = mw.Zip3 AND a.Contaminant = mw.Contaminant
+)"""
+
+
+AREA = _area(SYSTEM)
+
+TOTALS = """totals AS (
+  SELECT Contaminant, CAST(sum(NumDetections) AS BIGINT) AS NumDetections FROM located GROUP BY Contaminant
+)"""
+
+COVERAGE = """coverage AS (
+  SELECT PWSID, Zip3, CAST(count(*) AS BIGINT) AS NumContaminants FROM located GROUP BY PWSID, Zip3
+)"""
+
+DOCUMENTED_SYSTEM = f"""{LOCATED},
+{FEATURES},
+{TOTALS},
+{COVERAGE},
+{_system(
+    "SELECT l.* FROM located l JOIN coverage c ON l.PWSID = c.PWSID AND l.Zip3 = c.Zip3 "
+    "WHERE c.NumContaminants = 29 "
+    "AND l.Contaminant IN (SELECT Contaminant FROM totals WHERE NumDetections >= 1000) "
+    "AND " + TERRITORY_KEPT + " AND State IS NOT NULL"
+)}"""
+
+REGISTRY_LATEST = """registry_latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY PWSID ORDER BY SUBMISSIONYEARQUARTER DESC) AS rn FROM registry
+  ) WHERE rn = 1
+)"""
+
+POPULATION = f"""{REGISTRY_LATEST},
+population AS (
+  SELECT PWSID, CASE WHEN {_number('POPULATION_SERVED_COUNT')} > 0
+                     THEN {_number('POPULATION_SERVED_COUNT')} ELSE 0.0 END AS Population
+  FROM registry_latest
+)"""
+
+HARMONIZED = f"""{RESULTS},
+harmonized AS (
+  SELECT *, MRL / ({UGL}) AS MRLugL, AnalyticalResultValue / ({UGL}) AS ValueUgL,
+    CASE WHEN {ND} THEN MRL / ({UGL}) / sqrt(2.0) ELSE AnalyticalResultValue / ({UGL}) END AS ImputedUgL
+  FROM results WHERE Units IN ('µg/L', 'μg/L', 'ug/L', 'ng/L')
+)"""
+
+DETECTED_VALUES = f"""{HARMONIZED},
+detected AS (SELECT * FROM harmonized WHERE d = 1 AND ValueUgL IS NOT NULL)"""
+
+DATED = f"""dated AS (
+  SELECT *, {COLLECTION_DAY} AS CollectionDay FROM samples
+),
+lagged AS (
+  SELECT *, CAST({UTC_DAY} - CollectionDay AS INTEGER) AS LagDays FROM dated WHERE CollectionDay IS NOT NULL
+)"""
+
+HARMONIZED_SUMMARY = f"""{HARMONIZED},
+hsummary AS (
+  SELECT PWSID, Contaminant, avg(ImputedUgL) AS MeanConcentration, max(ImputedUgL) AS MaxConcentration,
+    CAST(count(*) AS BIGINT) AS NumSamples, CAST(sum(d) AS BIGINT) AS NumDetections,
+    sum(d) / count(*) AS DetectionRate
+  FROM harmonized GROUP BY PWSID, Contaminant
+)"""
+
+ALL_SAMPLE_COLUMNS = ", ".join(SAMPLE_COLUMNS)
+
+
+def _rates(keys: str, source: str = "results") -> str:
+    return (f"SELECT {keys}, CAST(count(*) AS BIGINT) AS NumResults, CAST(sum(d) AS BIGINT) AS NumDetections, "
+            f"sum(d) / count(*) AS DetectionRate FROM {source} GROUP BY {keys}")
+
+
+def _null_counts() -> str:
+    parts = [f"SELECT '{c}' AS ColumnName, CAST(count(*) - count({c}) AS BIGINT) AS NullCount FROM area"
+             for c in AREA_COLUMNS]
+    return f"WITH {AREA}\nSELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE NullCount > 0"
+
+
+def _source_association() -> str:
+    parts = []
+    for code, name in SOURCE_CODES:
+        parts.append(
+            f"SELECT '{code}' AS SourceCode, Contaminant, "
+            f"CAST(sum(CASE WHEN {name} = 1 THEN 1 ELSE 0 END) AS BIGINT) AS WithSource, "
+            f"CAST(sum(CASE WHEN {name} = 1 AND Detecting = 1 THEN 1 ELSE 0 END) AS BIGINT) AS WithSourceDetecting, "
+            f"CAST(sum(CASE WHEN {name} = 0 THEN 1 ELSE 0 END) AS BIGINT) AS WithoutSource, "
+            f"CAST(sum(CASE WHEN {name} = 0 AND Detecting = 1 THEN 1 ELSE 0 END) AS BIGINT) AS WithoutSourceDetecting "
+            f"FROM per_system GROUP BY Contaminant"
+        )
+    return f"""WITH {RESULTS},
+{FEATURES},
+per_system AS (
+  SELECT r.Contaminant, r.PWSID, max(r.d) AS Detecting, {", ".join(f"any_value(f.{c}) AS {c}" for c in SOURCE_COLUMNS)}
+  FROM results r JOIN features f ON r.PWSID = f.PWSID GROUP BY r.Contaminant, r.PWSID
+),
+counts AS ({" UNION ALL ".join(parts)})
+SELECT *,
+  CASE WHEN WithSource = 0 OR WithoutSource = 0 OR WithoutSourceDetecting = 0 THEN NULL
+       ELSE (WithSourceDetecting / WithSource) / (WithoutSourceDetecting / WithoutSource) END AS Lift
+FROM counts"""
+
+
+SAMPLE_SUMMARY = f"WITH {SUMMARY}\nSELECT * FROM summary"
+
+IMPUTE_NON_DETECTS = f"""SELECT SampleID, PWSID, Contaminant, MRL, Units, AnalyticalResultsSign,
+  CASE WHEN {ND} THEN MRL / sqrt(2.0) ELSE AnalyticalResultValue END AS Value,
+  CASE WHEN {ND} THEN 0 ELSE 1 END AS Detected
+FROM samples"""
+
+AREA_BRIDGE = f"WITH {BRIDGE}\nSELECT * FROM bridge"
+
+AREA_STATE_LOOKUP = f"WITH {LOCATED}\nSELECT Zip3, AreaState AS State FROM lookup"
+
+LOCATED_SUMMARY = f"WITH {LOCATED}\nSELECT * FROM located"
+
+SURVEY_FEATURES = f"WITH {FEATURES}\nSELECT * FROM features"
+
+REGISTRY_WEIGHTS = f"WITH {WEIGHTS}\nSELECT * FROM weights"
+
+DETECTIONS_BY_CONTAMINANT = f"""WITH {LOCATED},
+{TOTALS}
+SELECT Contaminant, NumDetections, CAST(rank() OVER (ORDER BY NumDetections DESC) AS INTEGER) AS Rank FROM totals"""
+
+CONTAMINANT_COVERAGE = f"""WITH {LOCATED},
+{COVERAGE}
+SELECT PWSID, Zip3, NumContaminants, CASE WHEN NumContaminants = 29 THEN 1 ELSE 0 END AS Complete FROM coverage"""
+
+SYSTEM_TABLE = f"WITH {SYSTEM}\nSELECT * FROM system"
+
+RARE_CONTAMINANT_FILTER = f"""WITH {LOCATED},
+{FEATURES},
+{TOTALS},
+{_system("SELECT * FROM located WHERE Contaminant IN (SELECT Contaminant FROM totals WHERE NumDetections >= 1000) AND " + TERRITORY_KEPT)}
+SELECT * FROM system"""
+
+FULL_COVERAGE_SYSTEMS = f"""WITH {LOCATED},
+{FEATURES},
+{COVERAGE},
+{_system(
+    "SELECT l.* FROM located l JOIN coverage c ON l.PWSID = c.PWSID AND l.Zip3 = c.Zip3 "
+    "WHERE c.NumContaminants = 29 AND " + EXCLUDED + " AND " + TERRITORY_KEPT
+)}
+SELECT * FROM system"""
+
+DROP_UNRESOLVED_STATES = f"WITH {SYSTEM}\nSELECT * FROM system WHERE State IS NOT NULL"
+
+AREA_TABLE = f"WITH {AREA}\nSELECT * FROM area"
+
+AREA_TABLE_PREVIEW = f"WITH {AREA}\nSELECT * FROM area ORDER BY Zip3, Contaminant LIMIT 50"
+
+DOCUMENTED_AREA_TABLE = f"WITH {_area(DOCUMENTED_SYSTEM)}\nSELECT * FROM area"
+
+AREA_NULL_COUNTS = _null_counts()
+
+AREA_CARDINALITY = f"""WITH {AREA}
+SELECT CAST(count(*) AS BIGINT) AS NumRows, CAST({len(AREA_COLUMNS)} AS INTEGER) AS NumColumns,
+  CAST(count(DISTINCT Zip3) AS BIGINT) AS DistinctZip3,
+  CAST(count(DISTINCT Contaminant) AS BIGINT) AS DistinctContaminants
+FROM area"""
+
+AREA_POPULATION_SUMMARY = f"""WITH {AREA}
+SELECT CAST(count(PopulationServed) AS BIGINT) AS Count, avg(PopulationServed) AS Mean,
+  stddev_samp(PopulationServed) AS StdDev, min(PopulationServed) AS Min,
+  quantile_cont(PopulationServed, 0.25) AS Q1, quantile_cont(PopulationServed, 0.5) AS Median,
+  quantile_cont(PopulationServed, 0.75) AS Q3, max(PopulationServed) AS Max
+FROM area"""
+
+WEIGHTED_AREA_CONCENTRATION = f"""WITH {LOCATED},
+{WEIGHTS}
+SELECT l.Zip3, l.Contaminant,
+  CASE WHEN count(l.MeanConcentration) = count(*) THEN
+    CASE WHEN min(l.MeanConcentration) = max(l.MeanConcentration) THEN min(l.MeanConcentration)
+         ELSE sum(l.MeanConcentration * w.PopulationServed) / sum(w.PopulationServed) END END AS MeanConcentration,
+  sum(w.PopulationServed) AS PopulationServed,
+  CAST(count(DISTINCT l.PWSID) AS BIGINT) AS NumSystems
+FROM located l JOIN weights w ON l.PWSID = w.PWSID
+WHERE w.PopulationServed > 0
+GROUP BY l.Zip3, l.Contaminant"""
+
+DUPLICATE_RESULTS = f"""SELECT SampleID, Contaminant, ReportedAt, CAST(count(*) AS BIGINT) AS Copies
+FROM samples GROUP BY {ALL_SAMPLE_COLUMNS} HAVING count(*) >= 2"""
+
+CORRECTION_HISTORY = f"""WITH versions AS (SELECT DISTINCT {ALL_SAMPLE_COLUMNS} FROM samples WHERE Contaminant IS NOT NULL)
+SELECT SampleID, Contaminant, CAST(count(*) AS BIGINT) AS NumVersions,
+  min(ReportedAt) AS FirstReportedAt, max(ReportedAt) AS LastReportedAt,
+  CASE WHEN count(DISTINCT AnalyticalResultsSign) + max(CASE WHEN AnalyticalResultsSign IS NULL THEN 1 ELSE 0 END) > 1
+       THEN 1 ELSE 0 END AS SignChanged
+FROM versions GROUP BY SampleID, Contaminant HAVING count(*) >= 2"""
+
+UNLOCATED_SYSTEMS = f"""WITH {BRIDGE}
+SELECT PWSID, CAST(count(*) AS BIGINT) AS NumResults FROM samples
+WHERE PWSID IS NOT NULL AND PWSID NOT IN (SELECT PWSID FROM bridge)
+GROUP BY PWSID"""
+
+UNWEIGHTED_SYSTEMS = f"""WITH {WEIGHTS},
+reg AS (SELECT PWSID, max(CASE WHEN PopulationServed > 0 THEN 1 ELSE 0 END) AS weighted FROM weights GROUP BY PWSID),
+res AS (SELECT PWSID, CAST(count(*) AS BIGINT) AS NumResults FROM samples WHERE PWSID IS NOT NULL GROUP BY PWSID)
+SELECT res.PWSID, CASE WHEN reg.PWSID IS NULL THEN 'not_registered' ELSE 'no_population' END AS Reason, NumResults
+FROM res LEFT JOIN reg ON res.PWSID = reg.PWSID
+WHERE reg.PWSID IS NULL OR reg.weighted = 0"""
+
+ZIP_CODE_VALIDATION = r"""SELECT PWSID, ZIPCODE,
+  CASE WHEN ZIPCODE IS NULL THEN 'null'
+       WHEN regexp_matches(ZIPCODE, '\s') THEN 'whitespace'
+       WHEN regexp_full_match(ZIPCODE, '[0-9]{5}-[0-9]{4}') THEN 'zip_plus_four'
+       WHEN regexp_full_match(ZIPCODE, '[0-9]{1,4}') THEN 'short'
+       ELSE 'other' END AS Reason
+FROM zips WHERE ZIPCODE IS NULL OR NOT regexp_full_match(ZIPCODE, '[0-9]{5}')"""
+
+SURVEY_VOCABULARY_CHECK = f"""SELECT AdditionalDataElement, Response, CAST(count(*) AS BIGINT) AS NumRows
+FROM survey
+WHERE (AdditionalDataElement IN ('PFASOccurrence', 'PotentialPFASSources')
+       AND (Response IS NULL OR Response NOT IN ('Yes', 'DK', 'No')))
+   OR (AdditionalDataElement = 'PotentialPFASSourcesDetail'
+       AND (Response IS NULL OR Response NOT IN ({_quoted(c for c, _ in SOURCE_CODES)})))
+GROUP BY AdditionalDataElement, Response"""
+
+REGISTRY_DUPLICATES = """SELECT PWSID, CAST(count(*) AS BIGINT) AS NumRows,
+  max(SUBMISSIONYEARQUARTER) AS LatestQuarter, min(SUBMISSIONYEARQUARTER) AS EarliestQuarter
+FROM registry GROUP BY PWSID HAVING count(*) >= 2"""
+
+MIXED_UNITS_CHECK = """SELECT PWSID, Contaminant, CAST(count(DISTINCT Units) AS BIGINT) AS NumUnits,
+  list_sort(list(DISTINCT Units) FILTER (WHERE Units IS NOT NULL)) AS UnitsSeen
+FROM samples WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
+GROUP BY PWSID, Contaminant HAVING count(DISTINCT Units) >= 2"""
+
+MRL_MISMATCH = f"""SELECT * FROM (
+  SELECT s.SampleID, s.PWSID, s.Contaminant, s.MRL, s.Units,
+    s.MRL / (CASE s.Units WHEN 'µg/L' THEN 1.0 WHEN 'μg/L' THEN 1.0 WHEN 'ug/L' THEN 1.0
+                         WHEN 'ng/L' THEN 1000.0 END) AS MRLugL,
+    a.MRL AS PublishedMRL
+  FROM samples s JOIN analytes a ON s.Contaminant = a.Contaminant
+) WHERE MRLugL IS NULL OR abs(MRLugL - PublishedMRL) > 1e-9 * abs(PublishedMRL)"""
+
+LATE_RESULTS = f"""WITH {DATED}
+SELECT SampleID, PWSID, Contaminant, CollectionDay, ReportedAt, LagDays FROM lagged WHERE LagDays > 150"""
+
+SAMPLE_QUARANTINE = f"""WITH checked AS (
+  SELECT s.*, a.Contaminant AS known, {COLLECTION_DAY} AS day,
+    row_number() OVER (PARTITION BY {", ".join("s." + c for c in SAMPLE_COLUMNS)}) AS copy
+  FROM samples s LEFT JOIN (SELECT DISTINCT Contaminant FROM analytes) a ON s.Contaminant = a.Contaminant
+)
+SELECT SampleID, PWSID, Contaminant, ReportedAt,
+  CASE WHEN PWSID IS NULL THEN 'missing_pwsid'
+       WHEN known IS NULL THEN 'unknown_contaminant'
+       WHEN AnalyticalResultsSign IS NULL OR AnalyticalResultsSign NOT IN ('<', '=') THEN 'bad_sign'
+       WHEN MRL IS NULL THEN 'missing_mrl'
+       WHEN Units IS NULL OR Units NOT IN ('µg/L', 'μg/L', 'ug/L', 'ng/L') THEN 'bad_units'
+       WHEN AnalyticalResultsSign = '=' AND AnalyticalResultValue IS NULL THEN 'missing_value'
+       WHEN day IS NULL THEN 'bad_date'
+       WHEN copy > 1 THEN 'repeat' END AS Reason
+FROM checked"""
+
+POPULATION_EXPOSED = f"""WITH {RESULTS},
+{POPULATION},
+per_system AS (SELECT Contaminant, PWSID, max(d) AS Detecting FROM results GROUP BY Contaminant, PWSID)
+SELECT p.Contaminant, CAST(count(*) AS BIGINT) AS NumSystems, CAST(sum(Detecting) AS BIGINT) AS NumDetectingSystems,
+  sum(CASE WHEN Detecting = 1 THEN coalesce(pop.Population, 0.0) ELSE 0.0 END) AS PopulationDetecting
+FROM per_system p LEFT JOIN population pop ON p.PWSID = pop.PWSID
+GROUP BY p.Contaminant"""
+
+STATE_CONTAMINANT_SUMMARY = f"""WITH {SYSTEM},
+{POPULATION},
+per_system AS (
+  SELECT State, Contaminant, PWSID, max(CASE WHEN NumDetections > 0 THEN 1 ELSE 0 END) AS Detecting
+  FROM system GROUP BY State, Contaminant, PWSID
+)
+SELECT p.State, p.Contaminant, CAST(count(*) AS BIGINT) AS NumSystems,
+  CAST(sum(Detecting) AS BIGINT) AS NumDetectingSystems,
+  sum(CASE WHEN Detecting = 1 THEN coalesce(pop.Population, 0.0) ELSE 0.0 END) AS PopulationDetecting
+FROM per_system p LEFT JOIN population pop ON p.PWSID = pop.PWSID
+GROUP BY p.State, p.Contaminant"""
+
+TOP_SYSTEMS_BY_CONCENTRATION = f"""WITH {DETECTED_VALUES},
+per_system AS (SELECT Contaminant, PWSID, max(ValueUgL) AS MaxValue FROM detected GROUP BY Contaminant, PWSID),
+ranked AS (
+  SELECT Contaminant, CAST(row_number() OVER (PARTITION BY Contaminant ORDER BY MaxValue DESC, PWSID) AS INTEGER) AS Rank,
+    PWSID, MaxValue FROM per_system
+)
+SELECT * FROM ranked WHERE Rank <= 10"""
+
+CONCENTRATION_QUANTILES = f"""WITH {DETECTED_VALUES}
+SELECT Contaminant, CAST(count(*) AS BIGINT) AS NumValues,
+  quantile_cont(ValueUgL, 0.5) AS P50, quantile_cont(ValueUgL, 0.9) AS P90,
+  quantile_cont(ValueUgL, 0.95) AS P95, quantile_cont(ValueUgL, 0.99) AS P99, max(ValueUgL) AS MaxValue
+FROM detected GROUP BY Contaminant"""
+
+DETECTION_RATE_BY_SYSTEM_TYPE = f"WITH {RESULTS}\n{_rates('Size, FacilityWaterType, Contaminant')}"
+
+DETECTIONS_BY_SAMPLE_EVENT = f"WITH {RESULTS}\n{_rates('SampleEventCode, Contaminant')}"
+
+SOURCE_TYPE_ASSOCIATION = _source_association()
+
+UNIT_HARMONIZED_SUMMARY = f"WITH {HARMONIZED_SUMMARY}\nSELECT * FROM hsummary"
+
+TREATMENT_COMPARISON = f"""WITH {HARMONIZED_SUMMARY},
+{FEATURES}
+SELECT h.Contaminant, coalesce(f.HasPFASTreatment, 0) AS HasPFASTreatment, CAST(count(*) AS BIGINT) AS NumSystems,
+  avg(h.MeanConcentration) AS MeanOfMeans,
+  avg(CASE WHEN h.NumDetections > 0 THEN 1.0 ELSE 0.0 END) AS DetectingShare
+FROM hsummary h LEFT JOIN features f ON h.PWSID = f.PWSID
+GROUP BY h.Contaminant, coalesce(f.HasPFASTreatment, 0)"""
+
+CONTAMINANT_COOCCURRENCE = f"""WITH {RESULTS},
+hits AS (SELECT DISTINCT SampleID, Contaminant FROM results WHERE d = 1)
+SELECT a.Contaminant AS ContaminantA, b.Contaminant AS ContaminantB, CAST(count(*) AS BIGINT) AS NumSamples
+FROM hits a JOIN hits b ON a.SampleID = b.SampleID AND a.Contaminant < b.Contaminant
+GROUP BY a.Contaminant, b.Contaminant"""
+
+MONTHLY_DETECTION_TREND = f"""WITH {RESULTS},
+dated AS (SELECT *, date_trunc('month', {COLLECTION_DAY}) AS Month FROM results)
+SELECT CAST(Month AS DATE) AS Month, Contaminant, CAST(count(*) AS BIGINT) AS NumResults,
+  CAST(sum(d) AS BIGINT) AS NumDetections, sum(d) / count(*) AS DetectionRate
+FROM dated WHERE Month IS NOT NULL GROUP BY Month, Contaminant"""
+
+REPORTING_LATENCY = f"""WITH {DATED}
+SELECT CAST(date_trunc('month', {UTC_DAY}) AS DATE) AS ReportMonth, CAST(count(*) AS BIGINT) AS NumResults,
+  quantile_cont(LagDays, 0.5) AS MedianLagDays, CAST(max(LagDays) AS INTEGER) AS MaxLagDays,
+  CAST(sum(CASE WHEN LagDays > 150 THEN 1 ELSE 0 END) AS BIGINT) AS NumLate
+FROM lagged GROUP BY 1"""
+
+FIRST_DETECTION = f"""WITH {RESULTS}
+SELECT PWSID, Contaminant, min({COLLECTION_DAY}) AS FirstDetectionDay, min(ReportedAt) AS FirstReportedAt
+FROM results WHERE d = 1 GROUP BY PWSID, Contaminant HAVING min({COLLECTION_DAY}) IS NOT NULL"""
+
+REPEAT_DETECTIONS = f"""WITH {RESULTS}
+SELECT PWSID, Contaminant, CAST(count(DISTINCT SampleEventCode) AS BIGINT) AS NumEvents,
+  list_sort(list(DISTINCT SampleEventCode)) AS Events
+FROM results WHERE d = 1 AND SampleEventCode IS NOT NULL
+GROUP BY PWSID, Contaminant HAVING count(DISTINCT SampleEventCode) >= 2"""
+
+ZIP3_RANK_WITHIN_STATE = f"""WITH {AREA}
+SELECT State, Contaminant, Zip3, MeanConcentration,
+  CAST(rank() OVER (PARTITION BY State, Contaminant ORDER BY MeanConcentration DESC) AS INTEGER) AS Rank
+FROM area WHERE State IS NOT NULL AND MeanConcentration IS NOT NULL"""
+
+SYSTEM_PROFILE = f"""WITH {BRIDGE},
+{FEATURES},
+{REGISTRY_LATEST},
+res AS (
+  SELECT PWSID, CAST(count(*) AS BIGINT) AS NumResults,
+    CAST(count(DISTINCT CASE WHEN NOT ({ND}) THEN Contaminant END) AS BIGINT) AS NumContaminantsDetected
+  FROM samples WHERE PWSID IS NOT NULL GROUP BY PWSID
+),
+reach AS (SELECT PWSID, CAST(count(*) AS BIGINT) AS NumZip3 FROM bridge GROUP BY PWSID)
+SELECT res.PWSID, r.PWS_NAME, {_number('r.POPULATION_SERVED_COUNT')} AS PopulationServed,
+  r.GW_SW_CODE AS WaterSourceType, coalesce(reach.NumZip3, 0) AS NumZip3, res.NumResults,
+  res.NumContaminantsDetected, f.PriorPFAS, coalesce(f.HasPFASTreatment, 0) AS HasPFASTreatment
+FROM res
+LEFT JOIN registry_latest r ON res.PWSID = r.PWSID
+LEFT JOIN reach ON res.PWSID = reach.PWSID
+LEFT JOIN features f ON res.PWSID = f.PWSID"""
+
+SAMPLE_POINT_SUMMARY = f"""WITH {RESULTS}
+SELECT PWSID, FacilityID, SamplePointID, Contaminant, avg(v) AS MeanConcentration, max(v) AS MaxConcentration,
+  CAST(count(*) AS BIGINT) AS NumSamples, CAST(sum(d) AS BIGINT) AS NumDetections, sum(d) / count(*) AS DetectionRate
+FROM results GROUP BY PWSID, FacilityID, SamplePointID, Contaminant"""
+
+TOTAL_PFAS_PER_SAMPLE = f"""WITH distinct_samples AS (SELECT DISTINCT {ALL_SAMPLE_COLUMNS} FROM samples),
+results AS (
+  SELECT *, CASE WHEN {ND} THEN 0 ELSE 1 END AS d FROM distinct_samples
+  WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
+),
+harmonized AS (
+  SELECT *, AnalyticalResultValue / ({UGL}) AS ValueUgL FROM results
+  WHERE Units IN ('µg/L', 'μg/L', 'ug/L', 'ng/L')
+),
+per_contaminant AS (
+  SELECT SampleID, Contaminant, min(PWSID) AS PWSID, max(CASE WHEN d = 1 THEN ValueUgL END) AS top
+  FROM harmonized GROUP BY SampleID, Contaminant
+)
+SELECT SampleID, min(PWSID) AS PWSID, CAST(count(top) AS BIGINT) AS NumDetected,
+  coalesce(sum(top), 0.0) AS TotalPFAS
+FROM per_contaminant GROUP BY SampleID"""
+
+THRESHOLD_EXCEEDANCES = f"""WITH {HARMONIZED},
+limits AS (SELECT * FROM (VALUES ('PFOA', 0.004), ('PFOS', 0.004)) AS t(Contaminant, Threshold))
+SELECT h.SampleID, h.PWSID, h.Contaminant, h.ValueUgL, CAST(l.Threshold AS DOUBLE) AS Threshold, h.ReportedAt
+FROM harmonized h JOIN limits l ON h.Contaminant = l.Contaminant
+WHERE h.d = 1 AND h.ValueUgL > l.Threshold"""
+
+# Incremental and streaming jobs end in the same rows as their batch counterparts.
+SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
+
+REGISTRY_LATEST_SQL = f"WITH {REGISTRY_LATEST}\nSELECT * EXCLUDE (rn) FROM registry_latest"
+
+LATEST_RESULTS = f"""SELECT {ALL_SAMPLE_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY SampleID, Contaminant ORDER BY ReportedAt DESC) AS rn
+  FROM samples WHERE Contaminant IS NOT NULL
+) WHERE rn = 1"""
 
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("wellspring.plans").joinpath("sql")
-    out = {}
-    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    """Query name to reference SQL."""
+    names = [
+        "sample_summary", "impute_non_detects", "area_bridge", "area_state_lookup", "located_summary",
+        "survey_features", "registry_weights", "detections_by_contaminant", "contaminant_coverage",
+        "system_table", "rare_contaminant_filter", "full_coverage_systems", "drop_unresolved_states",
+        "area_table", "area_table_preview", "documented_area_table", "area_null_counts", "area_cardinality",
+        "area_population_summary", "weighted_area_concentration", "duplicate_results", "correction_history",
+        "unlocated_systems", "unweighted_systems", "zip_code_validation", "survey_vocabulary_check",
+        "registry_duplicates", "mixed_units_check", "mrl_mismatch", "late_results", "sample_quarantine",
+        "population_exposed", "state_contaminant_summary", "top_systems_by_concentration",
+        "concentration_quantiles", "detection_rate_by_system_type", "detections_by_sample_event",
+        "source_type_association", "unit_harmonized_summary", "treatment_comparison",
+        "contaminant_cooccurrence", "monthly_detection_trend", "reporting_latency", "first_detection",
+        "repeat_detections", "zip3_rank_within_state", "system_profile", "sample_point_summary",
+        "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
+    ]
+    out = {n: globals()[n.upper()] for n in names}
+    out["registry_latest"] = REGISTRY_LATEST_SQL
     return out
