@@ -3,8 +3,8 @@
 Each constant computes the same rows as the job of the same name, written
 for DuckDB over views named after the input tables (``samples``, ``zips``,
 ``survey``, ``registry``, ``analytes``).  The tests run both and compare.
-"Input order" is written as ``ReportedAt`` for results, which arrive in that
-order, and as the scan position for survey answers.  Queries that sample,
+"Input order" is the scan position of a row, ``row_number() OVER ()`` over
+a single-file table.  Queries that sample,
 approximate, iterate or fit models have no entry.
 """
 
@@ -46,19 +46,20 @@ RESULTS = f"""results AS (
   SELECT *,
     CASE WHEN {ND} THEN MRL / sqrt(2.0) ELSE AnalyticalResultValue END AS v,
     CASE WHEN {ND} THEN 0 ELSE 1 END AS d
-  FROM samples WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
+  FROM (SELECT *, row_number() OVER () AS _pos FROM samples)
+  WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
 )"""
 
 SUMMARY = f"""{RESULTS},
 summary AS (
   SELECT PWSID, Contaminant,
     avg(v) AS MeanConcentration, max(v) AS MaxConcentration,
-    first(MRL ORDER BY ReportedAt) FILTER (WHERE MRL IS NOT NULL) AS MRL,
-    first(Units ORDER BY ReportedAt) FILTER (WHERE Units IS NOT NULL) AS Units,
+    first(MRL ORDER BY _pos) FILTER (WHERE MRL IS NOT NULL) AS MRL,
+    first(Units ORDER BY _pos) FILTER (WHERE Units IS NOT NULL) AS Units,
     sum(d) / count(*) AS DetectionRate,
     CAST(count(*) AS BIGINT) AS NumSamples,
     CAST(sum(d) AS BIGINT) AS NumDetections,
-    first(State ORDER BY ReportedAt) FILTER (WHERE State IS NOT NULL) AS State
+    first(State ORDER BY _pos) FILTER (WHERE State IS NOT NULL) AS State
   FROM results GROUP BY PWSID, Contaminant
 )"""
 
@@ -577,8 +578,8 @@ SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
 REGISTRY_LATEST_SQL = f"WITH {REGISTRY_LATEST}\nSELECT * EXCLUDE (rn) FROM registry_latest"
 
 LATEST_RESULTS = f"""SELECT {ALL_SAMPLE_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY SampleID, Contaminant ORDER BY ReportedAt DESC) AS rn
-  FROM samples WHERE Contaminant IS NOT NULL
+  SELECT *, row_number() OVER (PARTITION BY SampleID, Contaminant ORDER BY ReportedAt DESC, _pos DESC) AS rn
+  FROM (SELECT *, row_number() OVER () AS _pos FROM samples) WHERE Contaminant IS NOT NULL
 ) WHERE rn = 1"""
 
 
