@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.config import SOURCE_COLUMNS
-from wellspring.functions.aggregates import any_flag, first_by, modal_value, rollup_response, total, weighted_mean
+from wellspring.functions.aggregates import any_flag, first_by, rollup_response, total, weighted_mean
 from wellspring.operators.registry import registry_weights
 from wellspring.schemas import AREA_COLUMNS
 
 WEIGHT = "PopulationServed"
+ONCE = "_system_once"
+
+
+def usable_weights(registry: DataFrame) -> DataFrame:
+    """Registry rows with a positive population; ``_system_once`` is 1 on one row per PWSID.
+
+    The flag lets a rollup count systems with a plain sum instead of a
+    distinct aggregate.  A system has at most one row per quarter, so the
+    numbering window holds a handful of rows.
+    """
+    w = Window.partitionBy("PWSID").orderBy("PopulationServed", "ServiceConnections", "WaterSourceType")
+    return (
+        registry_weights(registry)
+        .filter(F.col(WEIGHT) > 0)
+        .withColumn(ONCE, (F.row_number().over(w) == 1).cast("int"))
+    )
 
 
 def attach_registry(system_table: DataFrame, registry: DataFrame) -> DataFrame:
@@ -19,10 +37,17 @@ def attach_registry(system_table: DataFrame, registry: DataFrame) -> DataFrame:
     Null, zero, negative and unparseable populations cannot weight a row.
     The left join plus the null-rejecting filter is an inner join.
     """
-    return (
-        system_table.join(registry_weights(registry), "PWSID", "inner")
-        .filter(F.col(WEIGHT) > 0)
-    )
+    return system_table.join(usable_weights(registry), "PWSID", "inner")
+
+
+def modes(df: DataFrame, keys: Sequence[str], c: str) -> DataFrame:
+    """Per group, the most frequent non-null value of ``c``; ties go to the smallest.
+
+    Counted per (group, value) first, so the choice runs on one row per
+    distinct value and no per-group map of values is kept.
+    """
+    counts = df.filter(F.col(c).isNotNull()).groupBy(*keys, c).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.groupBy(*keys).agg(F.min_by(F.col(c), F.struct(-F.col("_n"), F.col(c))).alias(c))
 
 
 def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
@@ -36,6 +61,8 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
     (ties to the smallest), answers roll up Yes > DK > No, and treatment is an
     any-flag.
     """
+    keys = ["Zip3", "Contaminant"]
+    systems = (F.sum(ONCE) if ONCE in weighted.columns else F.count_distinct("PWSID")).cast("bigint")
     aggs = [
         weighted_mean("MeanConcentration", weight).alias("MeanConcentration"),
         weighted_mean("MaxConcentration", weight).alias("MaxConcentration"),
@@ -44,17 +71,20 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
         weighted_mean("DetectionRate", weight).alias("DetectionRate"),
         total("NumSamples").cast("bigint").alias("NumSamples"),
         total("NumDetections").cast("bigint").alias("NumDetections"),
-        F.count_distinct("PWSID").alias("NumSystems"),
-        modal_value("State").alias("State"),
+        systems.alias("NumSystems"),
         total(weight).cast("double").alias("PopulationServed"),
         total("ServiceConnections").cast("double").alias("ServiceConnections"),
-        modal_value("WaterSourceType").alias("WaterSourceType"),
         rollup_response("PriorPFAS").alias("PriorPFAS"),
         rollup_response("KnownPFASSources").alias("KnownPFASSources"),
         any_flag("HasPFASTreatment").cast("int").alias("HasPFASTreatment"),
         *[weighted_mean(c, weight).alias(c) for c in SOURCE_COLUMNS],
     ]
-    return weighted.groupBy("Zip3", "Contaminant").agg(*aggs).select(*AREA_COLUMNS)
+    rolled = weighted.groupBy(*keys).agg(*aggs)
+    return (
+        rolled.join(modes(weighted, keys, "State"), keys, "left")
+        .join(modes(weighted, keys, "WaterSourceType"), keys, "left")
+        .select(*AREA_COLUMNS)
+    )
 
 
 def weighted_area_concentration(located: DataFrame, registry: DataFrame) -> DataFrame:
@@ -63,9 +93,9 @@ def weighted_area_concentration(located: DataFrame, registry: DataFrame) -> Data
     No survey features and no exclusions: the minimal answer to "how much of
     each contaminant does the population of each area drink".
     """
-    weighted = located.join(registry_weights(registry), "PWSID", "inner").filter(F.col(WEIGHT) > 0)
+    weighted = located.join(usable_weights(registry), "PWSID", "inner")
     return weighted.groupBy("Zip3", "Contaminant").agg(
         weighted_mean("MeanConcentration", WEIGHT).alias("MeanConcentration"),
         F.sum(WEIGHT).alias("PopulationServed"),
-        F.count_distinct("PWSID").alias("NumSystems"),
+        F.sum(ONCE).cast("bigint").alias("NumSystems"),
     )

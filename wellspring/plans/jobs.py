@@ -34,7 +34,7 @@ from wellspring.operators.samples import (
 from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
 from wellspring.schemas import AREA_COLUMNS
-from wellspring.session import work_path
+from wellspring.session import remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.tables import read_table
 
@@ -60,8 +60,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def located_of(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.located_summary(summarize_samples(samples_of(spark, folder)), table(spark, folder, "zips"))
+def located_of(spark: SparkSession, folder: str, summary: DataFrame | None = None) -> DataFrame:
+    """Summary rows per ZIP prefix with states resolved (from ``summary`` when given)."""
+    summary = summarize_samples(samples_of(spark, folder)) if summary is None else summary
+    return pipeline.located_summary(summary, table(spark, folder, "zips"))
+
+
+def unresolved_located_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary rows per ZIP prefix without state resolution, for results that do not use State."""
+    return attach_areas(summarize_samples(samples_of(spark, folder)), area_bridge(table(spark, folder, "zips")))
+
+
+def staged_summary(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The summary written once, so the state lookup and the main branch share one scan of results."""
+    return stage(spark, summarize_samples(samples_of(spark, folder)), "summary")
 
 
 # Summaries and their building blocks
@@ -104,24 +116,26 @@ def registry_weights_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def detections_by_contaminant_job(spark: SparkSession, folder: str) -> DataFrame:
     """Contaminants ranked by detections over located rows, before exclusions."""
-    return detections_by_contaminant(located_of(spark, folder))
+    return detections_by_contaminant(unresolved_located_of(spark, folder))
 
 
 def contaminant_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     """Contaminant rows per (PWSID, Zip3) and whether coverage is complete."""
-    return contaminant_coverage(located_of(spark, folder))
+    return contaminant_coverage(unresolved_located_of(spark, folder))
 
 
 # System table and its variants
 
-def system_table_rows(spark: SparkSession, folder: str, **options) -> DataFrame:
-    return pipeline.system_rows(located_of(spark, folder), survey_of(spark, folder), **options)
+def system_table_rows(spark: SparkSession, folder: str, summary: DataFrame | None = None, **options) -> DataFrame:
+    return pipeline.system_rows(located_of(spark, folder, summary), survey_of(spark, folder), **options)
 
 
 def system_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the system table, write it (replacing earlier output) and return it from storage."""
     path = output_path(spark, folder, "system_table")
-    sinks.write_system_table(system_table_rows(spark, folder), path)
+    summary, staged = staged_summary(spark, folder)
+    sinks.write_system_table(system_table_rows(spark, folder, summary), path)
+    remove_stage(spark, staged)
     return sinks.read_system_table(spark, path)
 
 
@@ -142,7 +156,7 @@ def drop_unresolved_states_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Area table, its profile and variants
 
-def run_area_job(spark: SparkSession, folder: str, out: str, system: DataFrame | None = None,
+def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFrame | None = None,
                  fmt: str = "csv") -> DataFrame:
     """The whole job: write the system table, then the area table, then its profile.
 
@@ -150,9 +164,14 @@ def run_area_job(spark: SparkSession, folder: str, out: str, system: DataFrame |
     the lineage back to the raw results: the expensive summary runs once and
     a lost executor recomputes from storage, not from the raw scan.
     """
-    system = system_table_rows(spark, folder) if system is None else system
+    staged = None
+    if system is None:
+        summary, staged = staged_summary(spark, folder)
+        system = system_table_rows(spark, folder, summary)
     registry = table(spark, folder, "registry")
     sinks.write_system_table(system, f"{out}/system_table", fmt)
+    if staged:
+        remove_stage(spark, staged)
     stored_system = sinks.read_system_table(spark, f"{out}/system_table", fmt)
     sinks.write_area_table(pipeline.area_table(stored_system, registry), f"{out}/area_table", fmt)
     area = sinks.read_area_table(spark, f"{out}/area_table", fmt)
@@ -170,7 +189,7 @@ def write_profile(area: DataFrame, out: str) -> None:
 
 def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """From raw inputs to the written system table, area table and profile; returns the area table."""
-    return run_area_job(spark, folder, output_path(spark, folder, "area_job"))
+    return run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
 
 
 def area_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,15 +199,18 @@ def area_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_table_preview_job(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The written area table read back with its fixed schema: first ``n`` rows in key order."""
-    area = run_area_job(spark, folder, output_path(spark, folder, "area_job"))
+    area = run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
     return sinks.first_rows(area, sinks.AREA_KEY, n)
 
 
 def documented_area_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Area table from full-coverage, rule-filtered, state-resolved system rows; written and read back."""
-    located = located_of(spark, folder)
+    summary, staged = staged_summary(spark, folder)
+    located = located_of(spark, folder, summary)
     system = pipeline.documented_system_rows(located, survey_of(spark, folder))
-    return run_area_job(spark, folder, output_path(spark, folder, "documented_area_job"), system)
+    area = run_area_pipeline(spark, folder, output_path(spark, folder, "documented_area_job"), system)
+    remove_stage(spark, staged)
+    return area
 
 
 def area_null_counts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,3 +55,31 @@ def build_session(app: str = "wellspring", master: str | None = None) -> SparkSe
     if master or "SPARK_MASTER" in os.environ:
         b = b.master(master or os.environ["SPARK_MASTER"])
     return b.getOrCreate()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this run created with ``fresh_path``."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` once as parquet to a fresh folder and return (table read back, folder).
+
+    This cuts the lineage: later branches read the stored columns they need
+    instead of recomputing the plan, and a lost executor rereads storage.
+    """
+    path = fresh_path(spark, "stages", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
