@@ -37,6 +37,8 @@ from wellspring.schemas import AREA_COLUMNS
 from wellspring.session import remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.tables import read_table
+from wellspring.streaming import incremental
+from wellspring.streaming import queries as streams
 
 
 def folder_tag(folder: str) -> str:
@@ -409,3 +411,55 @@ def threshold_exceedances_job(spark: SparkSession, folder: str, thresholds: dict
 
 def registry_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return registry_latest(table(spark, folder, "registry"))
+
+
+# Stored tables kept current batch by batch
+
+def stream_root(spark: SparkSession, folder: str, name: str) -> str:
+    return work_path(spark, "streams", folder_tag(folder), name)
+
+
+def latest_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections applied: merge results quarter by quarter into a stored current-results table."""
+    return incremental.merge_latest_results(spark, samples_of(spark, folder), stream_root(spark, folder, "latest_results"))
+
+
+def registry_latest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One current registry row per system, upserted quarter by quarter into a stored table."""
+    return incremental.merge_registry(spark, table(spark, folder, "registry"), stream_root(spark, folder, "registry"))
+
+
+def system_table_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The system table kept current by merging each quarter of results into stored state."""
+    return incremental.system_table_incremental(
+        spark, samples_of(spark, folder), table(spark, folder, "zips"), survey_of(spark, folder),
+        stream_root(spark, folder, "system_table_incremental"),
+    )
+
+
+def stream_ingest_samples_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream results into a table of distinct rows with parsed collection days."""
+    return streams.ingest_results(spark, folder, stream_root(spark, folder, "ingest"))
+
+
+def stream_running_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-system summary of distinct results, kept current from the result stream."""
+    return streams.running_summary(spark, folder, stream_root(spark, folder, "running_summary"))
+
+
+def stream_weekly_detections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly results and detections per contaminant from the result stream, very late rows set aside."""
+    return streams.weekly_detections(spark, folder, stream_root(spark, folder, "weekly_detections"))
+
+
+def stream_new_detections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per system and contaminant at its first detection, from the result stream."""
+    return streams.new_detection_alerts(spark, folder, stream_root(spark, folder, "new_detections"))
+
+
+def stream_area_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The area table kept current from the result stream, with static ZIP, survey and registry tables."""
+    return streams.area_refresh(
+        spark, folder, table(spark, folder, "zips"), survey_of(spark, folder), table(spark, folder, "registry"),
+        stream_root(spark, folder, "area_refresh"),
+    )

@@ -575,6 +575,46 @@ WHERE h.d = 1 AND h.ValueUgL > l.Threshold"""
 # Incremental and streaming jobs end in the same rows as their batch counterparts.
 SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
 
+DISTINCT_ORDERED = f"""distinct_rows AS (
+  SELECT {ALL_SAMPLE_COLUMNS}, min(_pos) AS _pos
+  FROM (SELECT *, row_number() OVER () AS _pos FROM samples) GROUP BY ALL
+)"""
+
+STREAM_INGEST_SAMPLES = f"""SELECT DISTINCT {ALL_SAMPLE_COLUMNS}, {COLLECTION_DAY} AS CollectionDay FROM samples"""
+
+STREAM_RUNNING_SUMMARY = f"""WITH {DISTINCT_ORDERED},
+results AS (
+  SELECT *,
+    CASE WHEN {ND} THEN MRL / sqrt(2.0) ELSE AnalyticalResultValue END AS v,
+    CASE WHEN {ND} THEN 0 ELSE 1 END AS d
+  FROM distinct_rows WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL
+)
+SELECT PWSID, Contaminant, avg(v) AS MeanConcentration, max(v) AS MaxConcentration,
+  first(MRL ORDER BY ReportedAt, _pos) FILTER (WHERE MRL IS NOT NULL) AS MRL,
+  first(Units ORDER BY ReportedAt, _pos) FILTER (WHERE Units IS NOT NULL) AS Units,
+  sum(d) / count(*) AS DetectionRate, CAST(count(*) AS BIGINT) AS NumSamples,
+  CAST(sum(d) AS BIGINT) AS NumDetections,
+  first(State ORDER BY ReportedAt, _pos) FILTER (WHERE State IS NOT NULL) AS State
+FROM results GROUP BY PWSID, Contaminant"""
+
+STREAM_WEEKLY_DETECTIONS = f"""WITH d AS (SELECT DISTINCT {ALL_SAMPLE_COLUMNS} FROM samples),
+dated AS (SELECT *, {COLLECTION_DAY} AS CollectionDay FROM d WHERE Contaminant IS NOT NULL),
+lagged AS (SELECT *, {UTC_DAY} - CollectionDay AS LagDays FROM dated WHERE CollectionDay IS NOT NULL)
+SELECT CAST(date_trunc('week', CollectionDay) AS DATE) AS WeekStart, Contaminant,
+  CAST(count(*) AS BIGINT) AS NumResults,
+  CAST(sum(CASE WHEN {ND} THEN 0 ELSE 1 END) AS BIGINT) AS NumDetections
+FROM lagged WHERE LagDays <= 365 GROUP BY 1, 2"""
+
+STREAM_AREA_REFRESH = AREA_TABLE.replace("ORDER BY _pos", "ORDER BY ReportedAt, _pos")
+
+STREAM_NEW_DETECTIONS = f"""WITH r AS (
+  SELECT *, row_number() OVER () AS _pos FROM samples
+), hits AS (
+  SELECT *, row_number() OVER (PARTITION BY PWSID, Contaminant ORDER BY ReportedAt, _pos) AS rn
+  FROM r WHERE PWSID IS NOT NULL AND Contaminant IS NOT NULL AND NOT ({ND})
+)
+SELECT PWSID, Contaminant, SampleID, AnalyticalResultValue, Units, ReportedAt FROM hits WHERE rn = 1"""
+
 REGISTRY_LATEST_SQL = f"WITH {REGISTRY_LATEST}\nSELECT * EXCLUDE (rn) FROM registry_latest"
 
 LATEST_RESULTS = f"""SELECT {ALL_SAMPLE_COLUMNS} FROM (
@@ -599,6 +639,8 @@ def reference_sql() -> dict[str, str]:
         "contaminant_cooccurrence", "monthly_detection_trend", "reporting_latency", "first_detection",
         "repeat_detections", "zip3_rank_within_state", "system_profile", "sample_point_summary",
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
+        "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
+        "stream_area_refresh",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL
