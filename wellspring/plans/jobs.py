@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.operators import analysis, profile, quality
+from wellspring.operators import analysis, approx, censored, graph, models, profile, quality
 from wellspring.operators.areas import weighted_area_concentration
 from wellspring.operators.geography import (
     area_bridge,
@@ -463,3 +463,70 @@ def stream_area_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, table(spark, folder, "zips"), survey_of(spark, folder), table(spark, folder, "registry"),
         stream_root(spark, folder, "area_refresh"),
     )
+
+
+# Graphs, approximations and samples
+
+def system_zip_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Systems grouped into clusters linked through shared ZIP prefixes."""
+    return graph.connected_systems(spark, area_bridge(table(spark, folder, "zips")))
+
+
+def approx_concentration_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contaminant, sketched quantiles of detected concentrations."""
+    return approx.approx_concentration_quantiles(table(spark, folder, "samples"))
+
+
+def approx_distinct_systems_per_zip3_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ZIP prefix, the estimated number of distinct sampled systems."""
+    return approx.approx_distinct_systems_per_zip3(table(spark, folder, "samples"), table(spark, folder, "zips"))
+
+
+def approx_heavy_systems_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Systems contributing at least 1% of all result rows."""
+    return approx.heavy_systems(table(spark, folder, "samples"))
+
+
+def stratified_result_sample_job(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A reproducible one-percent sample of results, at the same rate in every contaminant."""
+    return approx.stratified_result_sample(samples_of(spark, folder), 0.01, seed)
+
+
+# Censored-data estimators
+
+def censored_lognormal_fit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contaminant, a lognormal fitted with non-detects censored at their reporting level."""
+    return censored.censored_lognormal_fit(table(spark, folder, "samples"))
+
+
+def kaplan_meier_mean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contaminant, the Kaplan-Meier mean concentration of left-censored results."""
+    return censored.kaplan_meier_mean(table(spark, folder, "samples"))
+
+
+def ros_imputed_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per system and contaminant, a summary with non-detects imputed by regression on order statistics."""
+    return censored.ros_imputed_summary(samples_of(spark, folder))
+
+
+# Models and scores
+
+def detection_risk_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and store a detection-risk model for sampled systems; return each system's label and score."""
+    return models.detection_risk(
+        table(spark, folder, "samples"), survey_features(survey_of(spark, folder)), table(spark, folder, "registry"),
+        work_path(spark, "models", folder_tag(folder), "detection_risk"),
+    )
+
+
+def unsampled_system_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted detection risk for registry systems never sampled."""
+    return models.unsampled_system_risk(
+        table(spark, folder, "samples"), table(spark, folder, "registry"),
+        work_path(spark, "models", folder_tag(folder), "unsampled_risk"),
+    )
+
+
+def system_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust z-scores of each system's mean against its ZIP-prefix peers."""
+    return models.system_anomaly_scores(located_of(spark, folder), table(spark, folder, "registry"))
