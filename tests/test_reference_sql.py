@@ -10,8 +10,6 @@ from wellspring.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
 ORDERED = {"area_table_preview"}
-# Jobs whose stored-table runs are covered by their own tests.
-STATEFUL = {"system_table_incremental", "latest_results", "registry_latest"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -20,7 +18,7 @@ def dataset(request, data_root):
     return folder, duck(folder)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in STATEFUL))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job = getattr(jobs, f"{name}_job")

@@ -605,6 +605,16 @@ SELECT CAST(date_trunc('week', CollectionDay) AS DATE) AS WeekStart, Contaminant
   CAST(sum(CASE WHEN {ND} THEN 0 ELSE 1 END) AS BIGINT) AS NumDetections
 FROM lagged WHERE LagDays <= 365 GROUP BY 1, 2"""
 
+SYSTEM_ZIP_CLUSTERS = f"""WITH RECURSIVE {BRIDGE},
+edges AS (SELECT DISTINCT a.PWSID AS src, b.PWSID AS dst FROM bridge a JOIN bridge b ON a.Zip3 = b.Zip3),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src
+)
+SELECT src AS PWSID, min(dst) AS ClusterID, CAST(count(DISTINCT dst) AS BIGINT) AS ClusterSize
+FROM reach GROUP BY src"""
+
 STREAM_AREA_REFRESH = AREA_TABLE.replace("ORDER BY _pos", "ORDER BY ReportedAt, _pos")
 
 STREAM_NEW_DETECTIONS = f"""WITH r AS (
@@ -640,7 +650,7 @@ def reference_sql() -> dict[str, str]:
         "repeat_detections", "zip3_rank_within_state", "system_profile", "sample_point_summary",
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
         "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
-        "stream_area_refresh",
+        "stream_area_refresh", "system_zip_clusters",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL
