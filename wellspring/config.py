@@ -90,6 +90,11 @@ LATE_AFTER_DAYS = 150
 # Analytes whose detection marks a system as affected in the risk model.
 MAIN_PFAS = ("PFOA", "PFOS", "PFHxS", "PFBS", "PFHxA", "PFBA", "PFPeA", "PFHpA")
 
+# Maximum contaminant levels of the national drinking-water rule for PFAS,
+# in micrograms per litre (4.0 ng/L for PFOA and PFOS, 10 ng/L for PFHxS,
+# PFNA and HFPO-DA).
+MAXIMUM_LEVELS = {"PFOA": 0.004, "PFOS": 0.004, "PFHxS": 0.01, "PFNA": 0.01, "HFPO-DA": 0.01}
+
 # Default screening thresholds, in micrograms per litre.
 DEFAULT_THRESHOLDS = {"PFOA": 0.004, "PFOS": 0.004}
 

@@ -62,7 +62,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
 
     Linear interpolation between order statistics at position p * (n - 1),
     counting from 0, as Spark's ``percentile`` and the usual default of
-    numerical libraries.  Exact, and distributed at every step.
+    numerical libraries.  Exact, and distributed at every step: each bucket
+    row finds the target ranks it holds from the group size, and every join
+    includes the bucket id.
     """
     keys = list(keys)
     x = F.col(value).cast("double")
@@ -75,19 +77,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         .withColumn("_start", F.col("_end") - F.col("_bc"))
         .withColumn("_n", F.sum("_bc").over(Window.partitionBy(*keys)))
     )
-    counts = buckets.groupBy(*keys).agg(F.max("_n").alias("n"))
     wanted = F.array(*[
         F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"), F.lit(side).alias("side"))
         for i, p in enumerate(probs) for side in (0, 1)
     ])
-    targets = (
-        counts.select(*keys, "n", F.explode(wanted).alias("_t"))
-        .select(*keys, "n", "_t.i", "_t.p", "_t.side")
-        .withColumn("pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("rank", F.when(F.col("side") == 0, F.floor("pos")).otherwise(F.ceil("pos")).cast("bigint"))
-    )
     located = (
-        targets.join(buckets.select(*keys, "_bk", "_start", "_end"), keys, "inner")
+        buckets.select(*keys, "_bk", "_start", "_end", "_n", F.explode(wanted).alias("_t"))
+        .select(*keys, "_bk", "_start", "_end", "_n", "_t.i", "_t.p", "_t.side")
+        .withColumn("pos", F.col("p") * (F.col("_n") - 1))
+        .withColumn("rank", F.when(F.col("side") == 0, F.floor("pos")).otherwise(F.ceil("pos")).cast("bigint"))
         .filter((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_end")))
         .withColumn("local", F.col("rank") - F.col("_start"))
     )
@@ -101,9 +99,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     picked = (
         located.join(inner, [*keys, "_bk"], "inner")
         .filter((F.col("local") >= F.col("_lstart")) & (F.col("local") < F.col("_lend")))
-        .select(*keys, "i", "side", "pos", "_x")
+        .select(*keys, "_n", "i", "side", "pos", "_x")
     )
     per_p = picked.groupBy(*keys, "i").agg(
+        F.max("_n").alias("_n"),
         F.max("pos").alias("pos"),
         F.max(F.when(F.col("side") == 0, F.col("_x"))).alias("lo"),
         F.max(F.when(F.col("side") == 1, F.col("_x"))).alias("hi"),
@@ -113,7 +112,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
             (F.ceil("pos") - F.col("pos")) * F.col("lo") + (F.col("pos") - F.floor("pos")) * F.col("hi")
         ),
     )
-    qs = per_p.groupBy(*keys).agg(
-        F.array(*[F.max(F.when(F.col("i") == i, F.col("qv"))) for i in range(len(probs))]).alias("q")
+    return per_p.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
+        F.array(*[F.max(F.when(F.col("i") == i, F.col("qv"))) for i in range(len(probs))]).alias("q"),
     )
-    return counts.join(qs, keys, "inner")

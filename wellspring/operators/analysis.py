@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.config import DEFAULT_THRESHOLDS, LATE_AFTER_DAYS, SOURCE_CODES
+from wellspring.config import DEFAULT_THRESHOLDS, LATE_AFTER_DAYS, MAXIMUM_LEVELS, SOURCE_CODES
 from wellspring.functions.columns import collection_day, detected_flag, month_start, to_number, utc_date
 from wellspring.functions.ordered import exact_quantiles
 from wellspring.operators.geography import area_bridge
@@ -301,3 +301,27 @@ def threshold_exceedances(samples: DataFrame, thresholds: Mapping[str, float] =
     return rows.filter(
         (F.col("_d") == 1) & F.col("Threshold").isNotNull() & (F.col("ValueUgL") > F.col("Threshold"))
     ).select("SampleID", "PWSID", "Contaminant", "ValueUgL", "Threshold", "ReportedAt")
+
+
+def systems_above_limits(harmonized_summary: DataFrame, registry: DataFrame,
+                         limits: Mapping[str, float] = MAXIMUM_LEVELS) -> DataFrame:
+    """Per regulated contaminant: systems whose mean concentration exceeds its limit, and the people they serve.
+
+    The mean is the system's average in µg/L with non-detects at MRL/√2, the
+    usual screening stand-in for a running annual average.  Population comes
+    from the system's current registry row (0 when unknown).
+    """
+    limit = None
+    for name, value in limits.items():
+        cond = F.col("Contaminant") == F.lit(name)
+        limit = F.when(cond, F.lit(float(value))) if limit is None else limit.when(cond, F.lit(float(value)))
+    rows = harmonized_summary.withColumn("LimitUgL", limit).filter(F.col("LimitUgL").isNotNull())
+    rows = population_or_zero(rows, system_population(registry))
+    above = F.col("MeanConcentration") > F.col("LimitUgL")
+    return rows.groupBy("Contaminant").agg(
+        F.max("LimitUgL").alias("LimitUgL"),
+        F.count(F.lit(1)).alias("NumSystems"),
+        F.sum(above.cast("bigint")).alias("NumAbove"),
+        F.sum(F.when(above, F.col("Population")).otherwise(F.lit(0.0))).alias("PopulationAbove"),
+        F.sum("Population").alias("PopulationServed"),
+    )

@@ -47,18 +47,13 @@ def heavy_systems(samples: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Systems holding at least ``min_share`` of all result rows, with their row counts.
 
     Counting per system is already a tiny shuffle (map-side partial counts
-    send one row per system per task), so the counts are exact; only the
-    total joins back, as one row.
+    send one row per system per task), so the counts are exact.  The total
+    is one number, counted first and used as a literal threshold.
     """
     rows = samples.filter(F.col("PWSID").isNotNull())
+    total = rows.count()
     counts = rows.groupBy("PWSID").agg(F.count(F.lit(1)).alias("ApproxResults"))
-    total = counts.agg(F.sum("ApproxResults").alias("_total")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .filter(F.col("ApproxResults") >= F.lit(min_share) * F.col("_total"))
-        .select("PWSID", "ApproxResults")
-    )
+    return counts.filter(F.col("ApproxResults") >= F.lit(min_share * total))
 
 
 def stratified_result_sample(samples: DataFrame, fraction: float = 0.01, seed: int = 42,

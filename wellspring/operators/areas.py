@@ -16,6 +16,16 @@ WEIGHT = "PopulationServed"
 ONCE = "_system_once"
 
 
+def require_population(df: DataFrame, weight: str = WEIGHT) -> DataFrame:
+    """Keep rows whose population is present and above zero."""
+    return df.filter(F.col(weight) > 0)
+
+
+def weighted_shares(cols, weight: str = WEIGHT) -> list:
+    """Population share of each 0/1 flag column, null when any flag is null."""
+    return [weighted_mean(c, weight).alias(c) for c in cols]
+
+
 def usable_weights(registry: DataFrame) -> DataFrame:
     """Registry rows with a positive population; ``_system_once`` is 1 on one row per PWSID.
 
@@ -25,8 +35,7 @@ def usable_weights(registry: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("PWSID").orderBy("PopulationServed", "ServiceConnections", "WaterSourceType")
     return (
-        registry_weights(registry)
-        .filter(F.col(WEIGHT) > 0)
+        require_population(registry_weights(registry))
         .withColumn(ONCE, (F.row_number().over(w) == 1).cast("int"))
     )
 
@@ -77,7 +86,7 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
         rollup_response("PriorPFAS").alias("PriorPFAS"),
         rollup_response("KnownPFASSources").alias("KnownPFASSources"),
         any_flag("HasPFASTreatment").cast("int").alias("HasPFASTreatment"),
-        *[weighted_mean(c, weight).alias(c) for c in SOURCE_COLUMNS],
+        *weighted_shares(SOURCE_COLUMNS, weight),
     ]
     rolled = weighted.groupBy(*keys).agg(*aggs)
     return (

@@ -61,6 +61,8 @@ def _mills(z: np.ndarray) -> np.ndarray:
 
 
 def _loglik(mu, log_s, n, sy, syy, c, k):
+    if not (-50.0 < log_s < 50.0) or not math.isfinite(mu):
+        return -math.inf
     s = math.exp(log_s)
     obs = -n * log_s - (syy - 2 * mu * sy + n * mu * mu) / (2 * s * s)
     return obs + float(np.sum(k * _log_cdf((c - mu) / s)))
@@ -96,6 +98,7 @@ def fit_censored_normal(n: float, sy: float, syy: float, c: np.ndarray, k: np.nd
             step = g
         if not np.all(np.isfinite(step)) or g @ step <= 0:
             step = g
+        step = step * min(1.0, 5.0 / max(float(np.max(np.abs(step))), 1e-300))
         t = 1.0
         while t > 1e-12:
             cand = x + t * step

@@ -51,11 +51,15 @@ def describe_numeric(df: DataFrame, c: str) -> DataFrame:
         F.max("_x").alias("Max"),
     )
     q = exact_quantiles(values.withColumn("_k", F.lit(0)), ["_k"], "_x", [0.25, 0.5, 0.75])
-    out = stats.withColumn("_k", F.lit(0)).join(q, "_k", "left")
+    stat_cols = ["Count", "Mean", "StdDev", "Min", "Max"]
+    quartiles = ["Q1", "Median", "Q3"]
+    # Both parts are single rows; a union and one aggregate combine them without a join.
+    left = stats.select(*stat_cols, *[F.lit(None).cast("double").alias(c) for c in quartiles])
+    right = q.select(*[F.lit(None).cast("bigint" if c == "Count" else "double").alias(c) for c in stat_cols],
+                     *[F.col("q")[i].alias(c) for i, c in enumerate(quartiles)])
+    out = left.unionByName(right).agg(*[F.max(c).alias(c) for c in stat_cols + quartiles])
     return out.select(
         "Count", "Mean",
         F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"),
-        "Min",
-        F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Median"), F.col("q")[2].alias("Q3"),
-        "Max",
+        "Min", "Q1", "Median", "Q3", "Max",
     )

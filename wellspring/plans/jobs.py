@@ -409,6 +409,12 @@ def threshold_exceedances_job(spark: SparkSession, folder: str, thresholds: dict
     return analysis.threshold_exceedances(table(spark, folder, "samples"), thresholds)
 
 
+def systems_above_limits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per regulated PFAS: systems whose mean exceeds the maximum contaminant level, and their population."""
+    return analysis.systems_above_limits(unit_harmonized_summary(table(spark, folder, "samples")),
+                                         table(spark, folder, "registry"))
+
+
 def registry_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return registry_latest(table(spark, folder, "registry"))
 

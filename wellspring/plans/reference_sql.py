@@ -572,6 +572,17 @@ SELECT h.SampleID, h.PWSID, h.Contaminant, h.ValueUgL, CAST(l.Threshold AS DOUBL
 FROM harmonized h JOIN limits l ON h.Contaminant = l.Contaminant
 WHERE h.d = 1 AND h.ValueUgL > l.Threshold"""
 
+SYSTEMS_ABOVE_LIMITS = f"""WITH {HARMONIZED_SUMMARY},
+{POPULATION},
+limits AS (SELECT * FROM (VALUES ('PFOA', 0.004), ('PFOS', 0.004), ('PFHxS', 0.01), ('PFNA', 0.01),
+                                 ('HFPO-DA', 0.01)) AS t(Contaminant, LimitUgL))
+SELECT h.Contaminant, CAST(max(l.LimitUgL) AS DOUBLE) AS LimitUgL, CAST(count(*) AS BIGINT) AS NumSystems,
+  CAST(sum(CASE WHEN h.MeanConcentration > l.LimitUgL THEN 1 ELSE 0 END) AS BIGINT) AS NumAbove,
+  sum(CASE WHEN h.MeanConcentration > l.LimitUgL THEN coalesce(p.Population, 0.0) ELSE 0.0 END) AS PopulationAbove,
+  sum(coalesce(p.Population, 0.0)) AS PopulationServed
+FROM hsummary h JOIN limits l ON h.Contaminant = l.Contaminant LEFT JOIN population p ON h.PWSID = p.PWSID
+GROUP BY h.Contaminant"""
+
 # Incremental and streaming jobs end in the same rows as their batch counterparts.
 SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
 
@@ -650,7 +661,7 @@ def reference_sql() -> dict[str, str]:
         "repeat_detections", "zip3_rank_within_state", "system_profile", "sample_point_summary",
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
         "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
-        "stream_area_refresh", "system_zip_clusters",
+        "stream_area_refresh", "system_zip_clusters", "systems_above_limits",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL

@@ -9,6 +9,8 @@ replaces its own version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def differing(new: DataFrame, old: DataFrame) -> DataFrame:
     return new.join(old, cond, "left_anti")
 
 
+def quarter_rows(number: int, ts: str = "ReportedAt") -> F.Column:
+    """Rows reported in quarter yyyyq, as literal bounds that reach the parquet scan."""
+    year, q = divmod(number, 10)
+    start = dt.datetime(year, 3 * (q - 1) + 1, 1, tzinfo=dt.timezone.utc)
+    end = dt.datetime(year + (q == 4), 1 if q == 4 else 3 * q + 1, 1, tzinfo=dt.timezone.utc)
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+
+
 def batch_numbers(df: DataFrame, column: F.Column) -> list[int]:
     """The distinct batch numbers present, ascending (a handful of quarters)."""
     return sorted(r[0] for r in df.select(column.alias("b")).distinct().collect() if r[0] is not None)
@@ -107,7 +117,7 @@ def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: Data
     for b in batch_numbers(samples, batch):
         if table.is_committed(b):
             continue
-        partial = summary_state(samples.filter(batch == F.lit(b)))
+        partial = summary_state(samples.filter(quarter_rows(b)))
         prior = states.base(b)
         state = states.commit(partial if prior is None else merge_states(prior, partial), b)
         new = pipeline.system_rows(pipeline.located_summary(finish_summary(state), zips), survey, features=features)
@@ -134,7 +144,7 @@ def merge_latest_results(spark: SparkSession, samples: DataFrame, root: str) ->
     for b in batch_numbers(samples, batch):
         if table.is_committed(b):
             continue
-        incoming = latest_results(samples.filter(batch == F.lit(b)).filter(F.col("Contaminant").isNotNull())
+        incoming = latest_results(samples.filter(quarter_rows(b)).filter(F.col("Contaminant").isNotNull())
                                   .select(*SAMPLE_COLUMNS, ORDER), keep_order=True)
         prior = table.base(b)
         if prior is not None:
