@@ -90,9 +90,13 @@ def test_incremental_system_table_equals_batch(spark, tmp_path):
     data.mkdir()
     rows = [r for b in BATCHES for r in b]
     rows[6]["ReportedAt"] = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-    write(str(data), "samples", rows)
+    # A later quarter brings a system whose state sorts first in C's prefix, so
+    # C, untouched by that batch, must resolve to it.
+    late = _row(9, "D", "PFOS", "=", 1.0, state="AL")
+    late["ReportedAt"] = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    write(str(data), "samples", rows + [late])
     write(str(data), "zips", [{"PWSID": "A", "ZIPCODE": "75001"}, {"PWSID": "B", "ZIPCODE": "75002"},
-                              {"PWSID": "C", "ZIPCODE": "75003"}])
+                              {"PWSID": "C", "ZIPCODE": "75003"}, {"PWSID": "D", "ZIPCODE": "75004"}])
     write(str(data), "survey", [{"PWSID": "A", "AdditionalDataElement": "PFASOccurrence", "Response": "Yes"}])
     write(str(data), "registry", [{"PWSID": "A", "SUBMISSIONYEARQUARTER": "2025Q1", "POPULATION_SERVED_COUNT": "10"}])
     write(str(data), "analytes", [])
@@ -106,5 +110,5 @@ def test_incremental_system_table_equals_batch(spark, tmp_path):
     again = incremental.system_table_incremental(spark, samples, zips, survey, root)
     assert not diff(again, con, SQL["system_table"])
     state = {(r["PWSID"], r["Contaminant"]): r["State"] for r in again.collect()}
-    assert state[("C", "PFOA")] == "TX"
+    assert state[("C", "PFOA")] == "AL"
     assert len(pq.ParquetFile(f"{data}/samples.parquet").schema_arrow) == 17

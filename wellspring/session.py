@@ -27,9 +27,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+NAMESPACE_KEY = "spark.wellspring.namespace"
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the checkpoint folder for a named stored table."""
-    return "/".join([checkpoint_root(spark), "wellspring", *parts])
+    """A path under the checkpoint folder for a named stored table.
+
+    ``spark.wellspring.namespace`` (default ``default``) separates the stored
+    tables of independent runs, e.g. a fresh rebuild beside a running one.
+    """
+    namespace = spark.conf.get(NAMESPACE_KEY, "default")
+    return "/".join([checkpoint_root(spark), "wellspring", namespace, *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

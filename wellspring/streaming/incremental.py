@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.config import IMPUTATION_DIVISOR, NON_DETECT_SIGN
-from wellspring.functions.columns import detected_flag, imputed_value, utc_date
+from wellspring.functions.columns import detected_flag, imputed_value, is_numeric_code, utc_date
 from wellspring.operators.quality import latest_results
+from wellspring.operators.geography import area_bridge, area_state_lookup, attach_areas, resolve_states
 from wellspring.operators.samples import keyed_results
 from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
 from wellspring.schemas import REGISTRY, SAMPLE_COLUMNS, SUMMARY_COLUMNS, SYSTEM_COLUMNS
 from wellspring.sources.tables import ORDER
+from wellspring.session import remove_stage, stage
 from wellspring.streaming.store import VersionedTable
 
 FIRSTS = ("MRL", "Units", "State")
@@ -34,15 +36,6 @@ def quarter_number(ts: str | F.Column = "ReportedAt") -> F.Column:
     return F.year(day) * 10 + F.quarter(day)
 
 
-def differing(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Rows of ``new`` with no equal row in ``old`` (nulls equal)."""
-    cond = None
-    for c in new.columns:
-        e = new[c].eqNullSafe(old[c])
-        cond = e if cond is None else cond & e
-    return new.join(old, cond, "left_anti")
-
-
 def quarter_rows(number: int, ts: str = "ReportedAt") -> F.Column:
     """Rows reported in quarter yyyyq, as literal bounds that reach the parquet scan."""
     year, q = divmod(number, 10)
@@ -103,31 +96,46 @@ def finish_summary(state: DataFrame) -> DataFrame:
 
 def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: DataFrame, survey: DataFrame,
                              root: str) -> DataFrame:
-    """Merge each quarter of results into a stored summary state and upsert the changed system rows.
+    """Merge each quarter of results into a stored summary state and upsert the affected system rows.
 
     After all batches the stored system table equals the system table of all
-    results at once.  The state holds one row per system and contaminant, far
-    fewer than results, so recomputing state resolution from it is cheap;
-    only rows that changed, appeared or disappeared are written as upserts.
+    results at once.  Per batch, only affected systems are rebuilt: those
+    with results in the batch, and those whose numeric region code resolves
+    through a ZIP prefix whose state lookup changed.  Their rows replace the
+    stored rows of the same PWSID.  The state holds one row per system and
+    contaminant and the lookup one row per prefix, both far smaller than the
+    results, so a batch costs its own rows plus a pass over the state.
     """
     states = VersionedTable(spark, f"{root}/summary_state")
+    lookups = VersionedTable(spark, f"{root}/state_lookup")
     table = VersionedTable(spark, f"{root}/system_table")
-    batch = quarter_number("ReportedAt")
-    features = survey_features(survey)
-    for b in batch_numbers(samples, batch):
+    bridge, bridge_path = stage(spark, area_bridge(zips), "incremental_bridge")
+    features, features_path = stage(spark, survey_features(survey), "incremental_features")
+    for b in batch_numbers(samples, quarter_number("ReportedAt")):
         if table.is_committed(b):
             continue
         partial = summary_state(samples.filter(quarter_rows(b)))
         prior = states.base(b)
         state = states.commit(partial if prior is None else merge_states(prior, partial), b)
-        new = pipeline.system_rows(pipeline.located_summary(finish_summary(state), zips), survey, features=features)
-        old = table.base(b)
-        if old is None:
-            table.commit(new, b)
+        located = attach_areas(finish_summary(state), bridge)
+        lookup = lookups.commit(area_state_lookup(located), b)
+        old_lookup = lookups.base(b)
+        if table.base(b) is None or old_lookup is None:
+            table.commit(pipeline.system_rows(resolve_states(located, lookup), survey, features=features), b)
             continue
-        changed = differing(new, old.select(*new.columns))
-        gone = old.select(*SYSTEM_KEY).join(new.select(*SYSTEM_KEY), SYSTEM_KEY, "left_anti")
-        table.upsert(changed, SYSTEM_KEY, b, deletes=gone)
+        moved = (
+            lookup.alias("n").join(old_lookup.alias("o"), "Zip3", "full")
+            .filter(~F.col("n._area_state").eqNullSafe(F.col("o._area_state")))
+            .select("Zip3")
+        )
+        through_moved = located.filter(is_numeric_code("State")).join(moved, "Zip3", "left_semi").select("PWSID")
+        affected = partial.select("PWSID").unionByName(through_moved).distinct()
+        rows = pipeline.system_rows(
+            resolve_states(located.join(affected, "PWSID", "left_semi"), lookup), survey, features=features
+        )
+        table.upsert(rows, ["PWSID"], b, deletes=affected)
+    remove_stage(spark, bridge_path)
+    remove_stage(spark, features_path)
     current = table.read()
     return current.select(*SYSTEM_COLUMNS) if current is not None else current
 
