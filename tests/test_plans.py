@@ -23,7 +23,7 @@ LAZY = [
     "reporting_latency", "first_detection", "repeat_detections", "zip3_rank_within_state", "system_profile",
     "sample_point_summary", "total_pfas_per_sample", "threshold_exceedances", "approx_concentration_quantiles",
     "approx_distinct_systems_per_zip3", "approx_heavy_systems", "stratified_result_sample", "kaplan_meier_mean",
-    "ros_imputed_summary", "systems_above_limits",
+    "ros_imputed_summary", "systems_above_limits", "hazard_index",
 ]
 # One row per contaminant is ranked by a global window.
 GLOBAL_WINDOW_OK = {"detections_by_contaminant"}

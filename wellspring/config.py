@@ -95,6 +95,11 @@ MAIN_PFAS = ("PFOA", "PFOS", "PFHxS", "PFBS", "PFHxA", "PFBA", "PFPeA", "PFHpA")
 # PFNA and HFPO-DA).
 MAXIMUM_LEVELS = {"PFOA": 0.004, "PFOS": 0.004, "PFHxS": 0.01, "PFNA": 0.01, "HFPO-DA": 0.01}
 
+# Health-based water concentrations of the national rule's Hazard Index for
+# PFAS mixtures, in micrograms per litre (10 ng/L for HFPO-DA, PFNA and PFHxS,
+# 2000 ng/L for PFBS); a system exceeds the index when the ratios sum above 1.
+HAZARD_INDEX_LEVELS = {"HFPO-DA": 0.01, "PFBS": 2.0, "PFNA": 0.01, "PFHxS": 0.01}
+
 # Default screening thresholds, in micrograms per litre.
 DEFAULT_THRESHOLDS = {"PFOA": 0.004, "PFOS": 0.004}
 

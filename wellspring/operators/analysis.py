@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspring.config import DEFAULT_THRESHOLDS, LATE_AFTER_DAYS, MAXIMUM_LEVELS, SOURCE_CODES
+from wellspring.config import DEFAULT_THRESHOLDS, HAZARD_INDEX_LEVELS, LATE_AFTER_DAYS, MAXIMUM_LEVELS, SOURCE_CODES
 from wellspring.functions.columns import collection_day, detected_flag, month_start, to_number, utc_date
 from wellspring.functions.ordered import exact_quantiles
 from wellspring.operators.geography import area_bridge
@@ -325,3 +325,27 @@ def systems_above_limits(harmonized_summary: DataFrame, registry: DataFrame,
         F.sum(F.when(above, F.col("Population")).otherwise(F.lit(0.0))).alias("PopulationAbove"),
         F.sum("Population").alias("PopulationServed"),
     )
+
+
+def hazard_index(samples: DataFrame, levels: Mapping[str, float] = HAZARD_INDEX_LEVELS) -> DataFrame:
+    """Per system: the mixture Hazard Index and whether it exceeds 1.
+
+    Each component's concentration is the system's mean in µg/L with
+    non-detects counted as zero (as compliance averages treat results below
+    the reporting level), divided by its health-based level; the index sums
+    the components the system reported.  One row per system with results for
+    any component.
+    """
+    level = None
+    for name, value in levels.items():
+        cond = F.col("Contaminant") == F.lit(name)
+        level = F.when(cond, F.lit(float(value))) if level is None else level.when(cond, F.lit(float(value)))
+    rows = harmonized_results(samples).withColumn("_level", level).filter(F.col("_level").isNotNull())
+    value = F.when(F.col("_d") == 1, F.col("ValueUgL")).otherwise(F.lit(0.0))
+    per = rows.groupBy("PWSID", "Contaminant").agg(F.avg(value).alias("_mean"), F.max("_level").alias("_level"))
+    per = per.withColumn("_ratio", F.col("_mean") / F.col("_level"))
+    ratios = [F.max(F.when(F.col("Contaminant") == F.lit(n), F.col("_ratio"))).alias(
+        "Ratio_" + n.replace("-", "")) for n in levels]
+    out = per.groupBy("PWSID").agg(
+        F.count(F.lit(1)).alias("NumComponents"), *ratios, F.sum("_ratio").alias("HazardIndex"))
+    return out.withColumn("Exceeds", F.coalesce((F.col("HazardIndex") > 1).cast("int"), F.lit(0)))

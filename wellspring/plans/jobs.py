@@ -415,6 +415,11 @@ def systems_above_limits_job(spark: SparkSession, folder: str) -> DataFrame:
                                          table(spark, folder, "registry"))
 
 
+def hazard_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per system, the PFAS mixture Hazard Index and whether it exceeds 1."""
+    return analysis.hazard_index(table(spark, folder, "samples"))
+
+
 def registry_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return registry_latest(table(spark, folder, "registry"))
 

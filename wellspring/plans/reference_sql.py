@@ -583,6 +583,24 @@ SELECT h.Contaminant, CAST(max(l.LimitUgL) AS DOUBLE) AS LimitUgL, CAST(count(*)
 FROM hsummary h JOIN limits l ON h.Contaminant = l.Contaminant LEFT JOIN population p ON h.PWSID = p.PWSID
 GROUP BY h.Contaminant"""
 
+HAZARD_INDEX = f"""WITH {HARMONIZED},
+levels AS (SELECT * FROM (VALUES ('HFPO-DA', 0.01), ('PFBS', 2.0), ('PFNA', 0.01), ('PFHxS', 0.01))
+           AS t(Contaminant, Level)),
+per AS (
+  SELECT h.PWSID, h.Contaminant,
+    avg(CASE WHEN h.d = 1 THEN h.ValueUgL ELSE 0.0 END) / max(l.Level) AS ratio
+  FROM harmonized h JOIN levels l ON h.Contaminant = l.Contaminant
+  GROUP BY h.PWSID, h.Contaminant
+)
+SELECT PWSID, CAST(count(*) AS BIGINT) AS NumComponents,
+  max(CASE WHEN Contaminant = 'HFPO-DA' THEN ratio END) AS Ratio_HFPODA,
+  max(CASE WHEN Contaminant = 'PFBS' THEN ratio END) AS Ratio_PFBS,
+  max(CASE WHEN Contaminant = 'PFNA' THEN ratio END) AS Ratio_PFNA,
+  max(CASE WHEN Contaminant = 'PFHxS' THEN ratio END) AS Ratio_PFHxS,
+  sum(ratio) AS HazardIndex,
+  coalesce(CAST(sum(ratio) > 1 AS INTEGER), 0) AS Exceeds
+FROM per GROUP BY PWSID"""
+
 # Incremental and streaming jobs end in the same rows as their batch counterparts.
 SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
 
@@ -662,6 +680,7 @@ def reference_sql() -> dict[str, str]:
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
         "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
         "stream_area_refresh", "system_zip_clusters", "systems_above_limits",
+        "hazard_index",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL

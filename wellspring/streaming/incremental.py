@@ -143,22 +143,20 @@ def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: Data
 def merge_latest_results(spark: SparkSession, samples: DataFrame, root: str) -> DataFrame:
     """Merge each quarter of results into a stored current-results table keyed by (SampleID, Contaminant).
 
-    A correction replaces the stored row when it was reported later; each
-    merged quarter is committed once, so a restart applies no correction twice.
+    A batch and the stored table are reduced together to the latest row per
+    key (ReportedAt, then input position), so a correction replaces the stored
+    row only when it was reported later, whatever order batches come in.
+    Each merged quarter is committed once, so a restart applies no
+    correction twice.
     """
     table = VersionedTable(spark, f"{root}/current_results")
-    batch = quarter_number("ReportedAt")
-    keys = ["SampleID", "Contaminant"]
-    for b in batch_numbers(samples, batch):
+    for b in batch_numbers(samples, quarter_number("ReportedAt")):
         if table.is_committed(b):
             continue
-        incoming = latest_results(samples.filter(quarter_rows(b)).filter(F.col("Contaminant").isNotNull())
-                                  .select(*SAMPLE_COLUMNS, ORDER), keep_order=True)
+        incoming = samples.filter(quarter_rows(b)).select(*SAMPLE_COLUMNS, ORDER)
         prior = table.base(b)
-        if prior is not None:
-            touched = prior.join(incoming.select(*keys), keys, "left_semi")
-            incoming = latest_results(touched.unionByName(incoming), keep_order=True)
-        table.upsert(incoming, keys, b)
+        merged = incoming if prior is None else prior.unionByName(incoming)
+        table.commit(latest_results(merged, keep_order=True), b)
     current = table.read()
     return current.select(*SAMPLE_COLUMNS) if current is not None else samples.limit(0).select(*SAMPLE_COLUMNS)
 
