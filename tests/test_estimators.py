@@ -224,3 +224,40 @@ def test_anomaly_scores_and_unsampled_risk(spark, sf01):
     sampled = jobs.table(spark, sf01, "samples").select("PWSID").distinct()
     assert risk.join(sampled, "PWSID", "left_semi").count() == 0
     assert risk.filter("Score < 0 or Score > 1").count() == 0
+
+
+def test_detection_risk_holds_up_on_held_out_systems(spark, data_root):
+    from wellspring.operators import models
+    from wellspring.operators.survey import survey_features
+
+    folder = f"{data_root}/sf0.1"
+    cols, data = models.risk_training_data(jobs.table(spark, folder, "samples"),
+                                           survey_features(jobs.survey_of(spark, folder)),
+                                           jobs.table(spark, folder, "registry"))
+    fold = F.pmod(F.xxhash64("PWSID"), F.lit(4))
+    model = models.risk_pipeline(cols).fit(data.filter(fold != 0))
+    held_out = models.score(model, data.filter(fold == 0))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="Score", labelCol="Label").evaluate(held_out)
+    assert auc >= 0.6
+
+
+def test_anomaly_scores_match_direct_robust_z(spark, sf01):
+    located = jobs.located_summary_job(spark, sf01).filter("MeanConcentration > 0").collect()
+    groups = defaultdict(list)
+    for r in located:
+        groups[(r["Zip3"], r["Contaminant"])].append(math.log(r["MeanConcentration"]))
+    got = {(r["PWSID"], r["Contaminant"], r["Zip3"]): r for r in jobs.system_anomaly_scores_job(spark, sf01).collect()}
+    checked = 0
+    for r in located:
+        peers = groups[(r["Zip3"], r["Contaminant"])]
+        row = got[(r["PWSID"], r["Contaminant"], r["Zip3"])]
+        assert row["NumPeers"] == len(peers)
+        if len(peers) < 3:
+            assert row["AnomalyScore"] is None
+            continue
+        med = statistics.median(peers)
+        mad = statistics.median(abs(x - med) for x in peers)
+        expected = (math.log(r["MeanConcentration"]) - med) / max(1.4826 * mad, 0.1)
+        assert math.isclose(row["AnomalyScore"], expected, rel_tol=1e-9, abs_tol=1e-9)
+        checked += 1
+    assert checked > 100

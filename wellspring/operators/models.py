@@ -78,7 +78,8 @@ def _assemble(df: DataFrame, exclude: Sequence[str]) -> tuple[list[str], DataFra
     return cols, df.fillna(0.0, subset=cols)
 
 
-def _pipeline(cols: list[str]) -> Pipeline:
+def risk_pipeline(cols: list[str]) -> Pipeline:
+    """Assemble, standardise and fit a regularised logistic regression on ``Label``."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -86,10 +87,22 @@ def _pipeline(cols: list[str]) -> Pipeline:
     ])
 
 
-def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``Score``, the fitted probability of a detection."""
     return model.transform(df).withColumn("Score", vector_to_array("probability")[1])
 
 
+def risk_training_data(samples: DataFrame, features: DataFrame, registry: DataFrame) -> tuple[list[str], DataFrame]:
+    """Feature column names and one labelled row per sampled system."""
+    data = (
+        detection_labels(samples).join(sampling_features(samples), "PWSID", "left")
+        .join(survey_feature_columns(features), "PWSID", "left")
+        .join(registry_features(registry), "PWSID", "left")
+    )
+    cols, data = _assemble(data, ["PWSID", "Label"])
+    return cols, data.withColumn("Label", F.col("Label").cast("double"))
+
+
 def detection_risk(samples: DataFrame, features: DataFrame, registry: DataFrame,
                    model_path: str | None = None) -> DataFrame:
     """Per sampled PWSID: Label and a fitted probability of detecting a main PFAS.
@@ -98,18 +111,11 @@ def detection_risk(samples: DataFrame, features: DataFrame, registry: DataFrame,
     types, and registry population, connections, source and system type.
     The fitted pipeline is saved to ``model_path`` when given.
     """
-    labels = detection_labels(samples)
-    data = (
-        labels.join(sampling_features(samples), "PWSID", "left")
-        .join(survey_feature_columns(features), "PWSID", "left")
-        .join(registry_features(registry), "PWSID", "left")
-    )
-    cols, data = _assemble(data, ["PWSID", "Label"])
-    model = _pipeline(cols).fit(data.withColumn("Label", F.col("Label").cast("double")))
+    cols, data = risk_training_data(samples, features, registry)
+    model = risk_pipeline(cols).fit(data)
     if model_path:
         model.write().overwrite().save(model_path)
-    return _score(model, data.withColumn("Label", F.col("Label").cast("double"))).select(
-        "PWSID", F.col("Label").cast("int").alias("Label"), "Score")
+    return score(model, data).select("PWSID", F.col("Label").cast("int").alias("Label"), "Score")
 
 
 def unsampled_system_risk(samples: DataFrame, registry: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -121,13 +127,13 @@ def unsampled_system_risk(samples: DataFrame, registry: DataFrame, model_path: s
     feats = registry_features(registry)
     labels = detection_labels(samples)
     cols, train = _assemble(labels.join(feats, "PWSID", "inner"), ["PWSID", "Label"])
-    model = _pipeline(cols).fit(train.withColumn("Label", F.col("Label").cast("double")))
+    model = risk_pipeline(cols).fit(train.withColumn("Label", F.col("Label").cast("double")))
     if model_path:
         model.write().overwrite().save(model_path)
     sampled = samples.filter(F.col("PWSID").isNotNull()).select("PWSID").distinct()
     unsampled = feats.join(sampled, "PWSID", "left_anti").fillna(0.0, subset=cols)
     names = registry_latest(registry).select("PWSID", "PWS_NAME", "PRIMACY_AGENCY_CODE")
-    scored = _score(model, unsampled).select("PWSID", "Score").join(names, "PWSID", "left")
+    scored = score(model, unsampled).select("PWSID", "Score").join(names, "PWSID", "left")
     return scored.select("PWSID", "PWS_NAME", "PRIMACY_AGENCY_CODE", "Score")
 
 
@@ -149,11 +155,14 @@ def system_anomaly_scores(located: DataFrame, registry: DataFrame, min_peers: in
                                                          F.col("q")[0].alias("_med"))
     dev = rows.join(med, keys).withColumn("_ad", F.abs(F.col("lx") - F.col("_med")))
     mad = exact_quantiles(dev, keys, "_ad", [0.5]).select(*keys, F.col("q")[0].alias("_mad"))
-    reg = registry_features(registry).select("PWSID", "log_population")
+    reg = registry_latest(registry).select(
+        "PWSID", F.col("GW_SW_CODE").alias("WaterSourceType"),
+        to_number("POPULATION_SERVED_COUNT").alias("PopulationServed"))
     scored = dev.join(mad, keys).join(reg, "PWSID", "left")
     scale = F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(floor))
     return scored.select(
         "PWSID", "Contaminant", "Zip3", "MeanConcentration",
         F.exp("_med").alias("PeerMedian"), "NumPeers",
         F.when(F.col("NumPeers") >= min_peers, (F.col("lx") - F.col("_med")) / scale).alias("AnomalyScore"),
+        "WaterSourceType", "PopulationServed",
     )
