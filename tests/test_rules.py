@@ -170,3 +170,14 @@ def test_rollup_scaling_populations_keeps_means(spark):
     a, b = frame(1.0), frame(7.0)
     assert math.isclose(a["MeanConcentration"], 2.5) and math.isclose(b["MeanConcentration"], 2.5)
     assert math.isclose(a["MaxConcentration"], b["MaxConcentration"])
+
+
+def test_bounded_and_distributed_describe_agree(spark):
+    from wellspring.operators.profile import describe_numeric
+
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 9, 2, 7, 3.5]], "x double")
+    a = describe_numeric(df, "x").first().asDict()
+    b = describe_numeric(df, "x", bounded=True).first().asDict()
+    assert a.keys() == b.keys()
+    for k in a:
+        assert math.isclose(a[k], b[k], rel_tol=1e-12), k

@@ -40,9 +40,26 @@ def cardinality(df: DataFrame, num_columns: int | None = None) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, c: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of a column."""
+def describe_numeric(df: DataFrame, c: str, bounded: bool = False) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of a column.
+
+    ``bounded=True`` is for tables whose size is bounded by construction
+    (such as the area table, one row per prefix and contaminant): quartiles
+    then come from Spark's exact ``percentile`` in one aggregate.  Otherwise
+    they come from the distributed exact quantiles, which never gather the
+    column into one task.
+    """
     values = df.select(F.col(c).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+    if bounded:
+        q = F.percentile(F.col("_x"), [0.25, 0.5, 0.75])
+        out = values.agg(
+            F.count(F.lit(1)).alias("Count"), F.avg("_x").alias("Mean"), F.stddev_samp("_x").alias("StdDev"),
+            F.min("_x").alias("Min"), q.alias("_q"), F.max("_x").alias("Max"),
+        )
+        return out.select(
+            "Count", "Mean", F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"), "Min",
+            F.col("_q")[0].alias("Q1"), F.col("_q")[1].alias("Median"), F.col("_q")[2].alias("Q3"), "Max",
+        )
     stats = values.agg(
         F.count(F.lit(1)).alias("Count"),
         F.avg("_x").alias("Mean"),

@@ -186,7 +186,8 @@ def write_profile(area: DataFrame, out: str) -> None:
     sinks.write_parquet_table(profile.table_shape(area), f"{out}/shape")
     sinks.write_parquet_table(profile.null_counts(area), f"{out}/null_counts")
     sinks.write_parquet_table(profile.cardinality(area, len(AREA_COLUMNS)), f"{out}/cardinality")
-    sinks.write_parquet_table(profile.describe_numeric(area, "PopulationServed"), f"{out}/population_summary")
+    sinks.write_parquet_table(profile.describe_numeric(area, "PopulationServed", bounded=True),
+                              f"{out}/population_summary")
 
 
 def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +228,7 @@ def area_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_population_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of PopulationServed over area rows."""
-    return profile.describe_numeric(area_rows(spark, folder), "PopulationServed")
+    return profile.describe_numeric(area_rows(spark, folder), "PopulationServed", bounded=True)
 
 
 def weighted_area_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
