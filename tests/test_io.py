@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from wellspring.config import NULL_TOKENS
 from wellspring.schemas import AREA_COLUMNS
 from wellspring.sources import delimited, sinks
@@ -50,7 +52,8 @@ def test_area_table_round_trip_keeps_values_and_prefixes(spark, tmp_path):
     df = spark.createDataFrame([tuple(values[c] for c in AREA_COLUMNS)], AREA_TABLE)
     out = str(tmp_path / "area")
     sinks.write_area_table(df, out)
-    sinks.write_area_table(df, out)
+    with pytest.raises(Exception):
+        sinks.write_area_table(df, out)
     (row,) = sinks.read_area_table(spark, out).collect()
     for c, v in values.items():
         assert row[c] == v, c

@@ -81,7 +81,9 @@ def test_weekly_counts_set_aside_late_rows(spark, tmp_path):
     land(str(source), 3)
     rows = streams.weekly_detections(spark, str(source), str(root)).collect()
     assert sum(r["NumResults"] for r in rows) == 6
-    late = spark.read.parquet(f"{root}/late")
+    from wellspring.streaming.store import VersionedTable
+
+    late = VersionedTable(spark, f"{root}/late").read_all()
     assert late.count() == 1
 
 

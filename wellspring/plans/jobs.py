@@ -33,12 +33,13 @@ from wellspring.operators.samples import (
 )
 from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
-from wellspring.schemas import AREA_COLUMNS
+from wellspring.schemas import AREA_COLUMNS, AREA_TABLE, SYSTEM_TABLE
 from wellspring.session import remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.tables import read_table
 from wellspring.streaming import incremental
 from wellspring.streaming import queries as streams
+from wellspring.streaming.store import VersionedTable
 
 
 def folder_tag(folder: str) -> str:
@@ -132,13 +133,18 @@ def system_table_rows(spark: SparkSession, folder: str, summary: DataFrame | Non
     return pipeline.system_rows(located_of(spark, folder, summary), survey_of(spark, folder), **options)
 
 
+def published(spark: SparkSession, path: str, schema, keys, fmt: str = "csv") -> VersionedTable:
+    """An output folder where each run publishes a new committed version."""
+    return VersionedTable(spark, path, schema, fmt=fmt, keys=keys)
+
+
 def system_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the system table, write it (replacing earlier output) and return it from storage."""
-    path = output_path(spark, folder, "system_table")
+    """Build the system table, publish it (superseding earlier output) and return it from storage."""
     summary, staged = staged_summary(spark, folder)
-    sinks.write_system_table(system_table_rows(spark, folder, summary), path)
+    out = published(spark, output_path(spark, folder, "system_table"), SYSTEM_TABLE, sinks.SYSTEM_KEY)
+    stored = out.publish(system_table_rows(spark, folder, summary))
     remove_stage(spark, staged)
-    return sinks.read_system_table(spark, path)
+    return stored
 
 
 def rare_contaminant_filter_job(spark: SparkSession, folder: str, min_detections: int = 1000) -> DataFrame:
@@ -160,9 +166,11 @@ def drop_unresolved_states_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFrame | None = None,
                  fmt: str = "csv") -> DataFrame:
-    """The whole job: write the system table, then the area table, then its profile.
+    """The whole job: publish the system table, then the area table, then its profile.
 
-    The area table is computed from the system table as written, which cuts
+    Each output folder under ``out`` gets a new committed version per run, so
+    a rerun after a stop supersedes both tables whole and nothing is deleted.
+    The area table is computed from the system table as stored, which cuts
     the lineage back to the raw results: the expensive summary runs once and
     a lost executor recomputes from storage, not from the raw scan.
     """
@@ -171,23 +179,25 @@ def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFr
         summary, staged = staged_summary(spark, folder)
         system = system_table_rows(spark, folder, summary)
     registry = table(spark, folder, "registry")
-    sinks.write_system_table(system, f"{out}/system_table", fmt)
+    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY, fmt).publish(system)
     if staged:
         remove_stage(spark, staged)
-    stored_system = sinks.read_system_table(spark, f"{out}/system_table", fmt)
-    sinks.write_area_table(pipeline.area_table(stored_system, registry), f"{out}/area_table", fmt)
-    area = sinks.read_area_table(spark, f"{out}/area_table", fmt)
-    write_profile(area, f"{out}/profile")
+    area = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, fmt).publish(
+        pipeline.area_table(stored_system, registry))
+    write_profile(spark, area, f"{out}/profile")
     return area
 
 
-def write_profile(area: DataFrame, out: str) -> None:
-    """Shape, null counts, cardinalities and the population summary of an area table."""
-    sinks.write_parquet_table(profile.table_shape(area), f"{out}/shape")
-    sinks.write_parquet_table(profile.null_counts(area), f"{out}/null_counts")
-    sinks.write_parquet_table(profile.cardinality(area, len(AREA_COLUMNS)), f"{out}/cardinality")
-    sinks.write_parquet_table(profile.describe_numeric(area, "PopulationServed", bounded=True),
-                              f"{out}/population_summary")
+def write_profile(spark: SparkSession, area: DataFrame, out: str) -> None:
+    """Publish shape, null counts, cardinalities and the population summary of an area table."""
+    parts = {
+        "shape": profile.table_shape(area),
+        "null_counts": profile.null_counts(area),
+        "cardinality": profile.cardinality(area, len(AREA_COLUMNS)),
+        "population_summary": profile.describe_numeric(area, "PopulationServed", bounded=True),
+    }
+    for name, df in parts.items():
+        VersionedTable(spark, f"{out}/{name}").publish(df)
 
 
 def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,19 +300,17 @@ def late_results_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate results: write clean rows and quarantined rows (with reason) to two tables.
+    """Validate results: publish clean rows and quarantined rows (with reason) as two tables.
 
     Returns every row's identifiers and reason, read back from both tables.
     """
     out = output_path(spark, folder, "quarantine")
     checked = quality.quarantine_reasons(samples_of(spark, folder), table(spark, folder, "analytes"))
-    staged = f"{out}/checked"
-    sinks.write_parquet_table(checked, staged)
-    stored = spark.read.parquet(staged)
-    sinks.write_parquet_table(stored.filter(F.col("Reason").isNull()).drop("Reason"), f"{out}/clean")
-    sinks.write_parquet_table(stored.filter(F.col("Reason").isNotNull()), f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").withColumn("Reason", F.lit(None).cast("string"))
-    held = spark.read.parquet(f"{out}/quarantine")
+    stored, staged = stage(spark, checked, "quarantine_checked")
+    clean = VersionedTable(spark, f"{out}/clean").publish(stored.filter(F.col("Reason").isNull()).drop("Reason"))
+    held = VersionedTable(spark, f"{out}/quarantine").publish(stored.filter(F.col("Reason").isNotNull()))
+    remove_stage(spark, staged)
+    clean = clean.withColumn("Reason", F.lit(None).cast("string"))
     return clean.unionByName(held).select("SampleID", "PWSID", "Contaminant", "ReportedAt", "Reason")
 
 

@@ -89,5 +89,5 @@ def stage(spark: SparkSession, df, name: str):
     instead of recomputing the plan, and a lost executor rereads storage.
     """
     path = fresh_path(spark, "stages", name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path), path

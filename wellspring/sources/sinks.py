@@ -1,8 +1,10 @@
 """Writers for the output tables and the reader for a written area table.
 
-Outputs are folders of part files, written in key order with a header;
-``overwrite`` replaces any earlier output whole, so a rerun after a stop
-leaves no mix of old and new parts.
+Outputs are folders of part files, written in key order with a header.
+Writers refuse to touch an existing folder unless the caller passes
+``mode="overwrite"`` for a path it owns; the jobs instead publish each run
+as a new committed version (``streaming.store.VersionedTable``), so a rerun
+after a stop supersedes the earlier output whole without deleting it.
 """
 
 from __future__ import annotations
@@ -20,11 +22,11 @@ SYSTEM_KEY = ("PWSID", "Contaminant", "Zip3")
 AREA_KEY = ("Zip3", "Contaminant")
 
 
-def write_csv_table(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Overwrite ``path`` with a header CSV folder sorted on the full key."""
+def write_csv_table(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write a header CSV folder sorted on the full key."""
     (
-        df.orderBy(*keys)
-        .write.mode("overwrite")
+        (df.orderBy(*keys) if keys else df)
+        .write.mode(mode)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -35,17 +37,17 @@ def write_csv_table(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     )
 
 
-def write_parquet_table(df: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
-    """Overwrite ``path`` with a parquet folder, sorted on ``keys`` when given."""
-    (df.orderBy(*keys) if keys else df).write.mode("overwrite").parquet(path)
+def write_parquet_table(df: DataFrame, path: str, keys: Sequence[str] = (), mode: str = "errorifexists") -> None:
+    """Write a parquet folder, sorted on ``keys`` when given."""
+    (df.orderBy(*keys) if keys else df).write.mode(mode).parquet(path)
 
 
-def write_system_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, SYSTEM_KEY)
+def write_system_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
+    (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, SYSTEM_KEY, mode)
 
 
-def write_area_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, AREA_KEY)
+def write_area_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
+    (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, AREA_KEY, mode)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,7 +59,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("inferSchema", False)
         .csv(path)
     )
-    return raw.select(*conform(raw, schema))
+    return raw.select(*conform(raw, schema, safe=True))
 
 
 def read_area_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:

@@ -21,14 +21,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> list:
-    """Select schema columns by name, cast to their types; missing columns become null."""
+def conform(df: DataFrame, schema: T.StructType, safe: bool = False) -> list:
+    """Select schema columns by name, cast to their types; missing columns become null.
+
+    ``safe`` turns values that do not parse into nulls instead of errors.
+    """
     present = set(df.columns)
     out = []
     for f in schema.fields:
         if f.name in present:
             c = F.col(f.name)
-            out.append((c if df.schema[f.name].dataType == f.dataType else c.cast(f.dataType)).alias(f.name))
+            if df.schema[f.name].dataType != f.dataType:
+                c = c.try_cast(f.dataType) if safe else c.cast(f.dataType)
+            out.append(c.alias(f.name))
         else:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
     return out

@@ -22,7 +22,6 @@ from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
 from wellspring.schemas import AREA_TABLE, SAMPLE_COLUMNS, SAMPLES
 from wellspring.sources.tables import ORDER
-from wellspring.session import path_exists
 from wellspring.streaming.store import VersionedTable
 
 # Re-sent lines repeat the original's ReportedAt, so duplicate-tracking state
@@ -126,8 +125,8 @@ def weekly_detections(spark: SparkSession, source: str, root: str, trigger_once:
 
     Rows reported more than a year after collection go to a late-rows table
     instead of the counts.  Each batch's counts are added to the stored
-    counts as a new version, and its late rows land in a folder of their own,
-    so a retried batch replaces rather than repeats its effect.
+    counts as a new version and its late rows are committed as that batch's
+    part of the late-rows table, so a retried batch cannot repeat its effect.
     """
     rows = (
         distinct_results(read_result_stream(spark, source))
@@ -137,11 +136,10 @@ def weekly_detections(spark: SparkSession, source: str, root: str, trigger_once:
         .withColumn("LagDays", lag_days("CollectionDay"))
     )
     counts = VersionedTable(spark, f"{root}/weekly", None)
-    late_root = f"{root}/late"
+    late = VersionedTable(spark, f"{root}/late", None)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("LagDays") > LATE_AFTER_DAYS).drop(ORDER).write.mode("overwrite").parquet(
-            f"{late_root}/batch={batch_id}")
+        late.commit(batch.filter(F.col("LagDays") > LATE_AFTER_DAYS).drop(ORDER), batch_id)
         fresh = (
             batch.filter(F.col("LagDays") <= LATE_AFTER_DAYS)
             .groupBy(week_start("CollectionDay").alias("WeekStart"), "Contaminant")
@@ -169,35 +167,28 @@ def new_detection_alerts(spark: SparkSession, source: str, root: str, trigger_on
 
     Within a micro-batch the earliest detection per key wins (ReportedAt,
     then input order); keys alerted by an earlier batch are skipped.  Each
-    batch's alerts are written to the folder of its batch id.
+    batch's alerts are committed once, as that batch's part of the alerts table.
     """
     detections = keyed_results(read_result_stream(spark, source)).filter(detected_flag() == 1)
-    alerts_root = f"{root}/alerts"
+    alerts = VersionedTable(spark, f"{root}/alerts", None)
     fields = ["SampleID", "AnalyticalResultValue", "Units", "ReportedAt"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         first = batch.groupBy("PWSID", "Contaminant").agg(
             F.min_by(F.struct(*fields), F.col(ORDER)).alias("_a")
         ).select("PWSID", "Contaminant", *[F.col(f"_a.{c}").alias(c) for c in fields])
-        earlier = _earlier_batches(spark, alerts_root, batch_id)
+        earlier = alerts.read_all(below=batch_id)
         if earlier is not None:
             first = first.join(earlier.select("PWSID", "Contaminant"), ["PWSID", "Contaminant"], "left_anti")
-        first.write.mode("overwrite").parquet(f"{alerts_root}/batch={batch_id}")
+        alerts.commit(first, batch_id)
 
     writer = detections.writeStream.outputMode("append").foreachBatch(handle).option(
         "checkpointLocation", f"{root}/_checkpoint")
     _run(writer, trigger_once)
     schema = "PWSID string, Contaminant string, SampleID string, AnalyticalResultValue double, Units string, " \
              "ReportedAt timestamp"
-    out = _earlier_batches(spark, alerts_root, None)
-    return spark.createDataFrame([], schema) if out is None else out.drop("batch")
-
-
-def _earlier_batches(spark: SparkSession, root: str, below: int | None) -> DataFrame | None:
-    if not path_exists(spark, root):
-        return None
-    df = spark.read.parquet(root)
-    return df if below is None else df.filter(F.col("batch") < F.lit(below))
+    out = alerts.read_all()
+    return spark.createDataFrame([], schema) if out is None else out
 
 
 def area_refresh(spark: SparkSession, source: str, zips: DataFrame, survey: DataFrame, registry: DataFrame,
