@@ -601,6 +601,48 @@ SELECT PWSID, CAST(count(*) AS BIGINT) AS NumComponents,
   coalesce(CAST(sum(ratio) > 1 AS INTEGER), 0) AS Exceeds
 FROM per GROUP BY PWSID"""
 
+KAPLAN_MEIER_MEAN = f"""WITH {HARMONIZED},
+obs AS (
+  SELECT Contaminant, ValueUgL AS x, 1 AS observed FROM harmonized WHERE d = 1 AND ValueUgL > 0
+  UNION ALL
+  SELECT Contaminant, MRLugL AS x, 0 AS observed FROM harmonized WHERE d = 0 AND MRLugL > 0
+),
+comp AS (SELECT Contaminant, x, CAST(sum(observed) AS DOUBLE) AS d, CAST(count(*) AS DOUBLE) AS m
+         FROM obs GROUP BY Contaminant, x),
+risk AS (SELECT *, sum(m) OVER (PARTITION BY Contaminant ORDER BY x ROWS UNBOUNDED PRECEDING) AS risk FROM comp),
+fac AS (SELECT *, CASE WHEN d > 0 THEN 1 - d / risk END AS factor FROM risk),
+logs AS (SELECT *, CASE WHEN factor > 0 THEN ln(factor) ELSE 0 END AS logf,
+                CASE WHEN factor = 0 THEN 1 ELSE 0 END AS zero FROM fac),
+above AS (
+  SELECT *,
+    coalesce(sum(logf) OVER (PARTITION BY Contaminant ORDER BY x ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)
+      AS above_log,
+    coalesce(sum(zero) OVER (PARTITION BY Contaminant ORDER BY x ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)
+      AS above_zero
+  FROM logs
+),
+totals AS (
+  SELECT Contaminant, sum(d) AS NumDetected, sum(m - d) AS NumCensored,
+    min(CASE WHEN d > 0 THEN x END) AS MinDetected
+  FROM comp GROUP BY Contaminant
+),
+jumps AS (
+  SELECT a.*, t.MinDetected, CASE WHEN above_zero > 0 THEN 0.0 ELSE exp(above_log) END AS cdf
+  FROM above a JOIN totals t ON a.Contaminant = t.Contaminant WHERE a.d > 0
+)
+SELECT j.Contaminant, CAST(max(t.NumDetected) AS BIGINT) AS NumDetected,
+  CAST(max(t.NumCensored) AS BIGINT) AS NumCensored, max(t.MinDetected) AS MinDetected,
+  sum(x * cdf * d / risk) + max(t.MinDetected) * sum(CASE WHEN x = j.MinDetected THEN cdf * factor ELSE 0 END)
+    AS KMMean
+FROM jumps j JOIN totals t ON j.Contaminant = t.Contaminant
+GROUP BY j.Contaminant"""
+
+APPROX_HEAVY_SYSTEMS = """WITH counts AS (
+  SELECT PWSID, count(*) AS n FROM samples WHERE PWSID IS NOT NULL GROUP BY PWSID
+)
+SELECT PWSID, CAST(n AS BIGINT) AS ApproxResults FROM counts
+WHERE n >= 0.01 * (SELECT sum(n) FROM counts)"""
+
 # Incremental and streaming jobs end in the same rows as their batch counterparts.
 SYSTEM_TABLE_INCREMENTAL = SYSTEM_TABLE
 
@@ -680,7 +722,7 @@ def reference_sql() -> dict[str, str]:
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
         "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
         "stream_area_refresh", "system_zip_clusters", "systems_above_limits",
-        "hazard_index",
+        "hazard_index", "kaplan_meier_mean", "approx_heavy_systems",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL
