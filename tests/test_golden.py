@@ -170,10 +170,10 @@ def _delimited(tmp, name: str, text: str, sep: str) -> str:
 
 
 def test_golden_from_delimited_files(spark, tmp_path):
-    samples = delimited.read_samples_csv(spark, _delimited(tmp_path, "samples", SAMPLES, ","))
-    zips = delimited.read_zips_tsv(spark, _delimited(tmp_path, "zips", ZIPS, "\t"))
-    survey = delimited.read_survey_tsv(spark, _delimited(tmp_path, "survey", SURVEY, "\t"))
-    registry = delimited.read_registry_csv(spark, _delimited(tmp_path, "registry", REGISTRY, ","))
+    samples = delimited.read_samples(spark, _delimited(tmp_path, "samples", SAMPLES, ","))
+    zips = delimited.read_zips(spark, _delimited(tmp_path, "zips", ZIPS, "\t"))
+    survey = delimited.read_survey(spark, _delimited(tmp_path, "survey", SURVEY, "\t"))
+    registry = delimited.read_registry(spark, _delimited(tmp_path, "registry", REGISTRY, ","))
     system = pipeline.system_table(samples, zips, survey)
     check(system.collect(), EXPECTED_SYSTEM, ("PWSID", "Contaminant", "Zip3"), OTHER_FLAGS)
     check(pipeline.area_table(system, registry).collect(), EXPECTED_AREA, ("Zip3", "Contaminant"))
@@ -211,8 +211,8 @@ def test_variants(spark, folder, change):
 
 def test_none_token_reads_as_null_and_counts_as_treated(spark, tmp_path):
     survey_text = SURVEY.replace("A,PFASTreatment,NMT", "A,PFASTreatment,None")
-    samples = delimited.read_samples_csv(spark, _delimited(tmp_path, "samples", SAMPLES, ","))
-    zips = delimited.read_zips_tsv(spark, _delimited(tmp_path, "zips", ZIPS, "\t"))
-    survey = delimited.read_survey_tsv(spark, _delimited(tmp_path, "survey", survey_text, "\t"))
+    samples = delimited.read_samples(spark, _delimited(tmp_path, "samples", SAMPLES, ","))
+    zips = delimited.read_zips(spark, _delimited(tmp_path, "zips", ZIPS, "\t"))
+    survey = delimited.read_survey(spark, _delimited(tmp_path, "survey", survey_text, "\t"))
     rows = {(r["PWSID"], r["Contaminant"], r["Zip3"]): r for r in pipeline.system_table(samples, zips, survey).collect()}
     assert rows[("A", "C1", "010")]["HasPFASTreatment"] == 1

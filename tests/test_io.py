@@ -22,7 +22,7 @@ def test_missing_tokens_quotes_and_leading_zeros(spark, tmp_path):
         lines.append(f'01,0{i:02d},PFOA,{token},"Well ""{i}"", east",<,,x')
     lines.append('01,099,PFOA,0.004,plain,=,1e-3,x')
     path = _write(tmp_path / "samples.csv", "\n".join(lines) + "\n")
-    rows = delimited.read_samples_csv(spark, path).collect()
+    rows = delimited.read_samples(spark, path).collect()
     assert [r["MRL"] for r in rows[:-1]] == [None] * len(NULL_TOKENS)
     assert rows[0]["SamplePointName"] == 'Well "0", east'
     assert rows[-1]["MRL"] == 0.004 and rows[-1]["AnalyticalResultValue"] == 0.001
@@ -33,9 +33,9 @@ def test_missing_tokens_quotes_and_leading_zeros(spark, tmp_path):
 
 
 def test_tab_separated_readers_keep_text(spark, tmp_path):
-    zips = delimited.read_zips_tsv(spark, _write(tmp_path / "z.txt", "PWSID\tZIPCODE\nA\t01234\nB\t NA\nC\tNULL\n"))
+    zips = delimited.read_zips(spark, _write(tmp_path / "z.txt", "PWSID\tZIPCODE\nA\t01234\nB\t NA\nC\tNULL\n"))
     assert [r["ZIPCODE"] for r in zips.collect()] == ["01234", " NA", None]
-    reg = delimited.read_registry_csv(spark, _write(
+    reg = delimited.read_registry(spark, _write(
         tmp_path / "r.csv", 'PWSID,POPULATION_SERVED_COUNT,GW_SW_CODE,SERVICE_CONNECTIONS_COUNT,X\nA,"1,250",GW,\n'),
         columns=delimited.REGISTRY_COLUMNS)
     (row,) = reg.collect()

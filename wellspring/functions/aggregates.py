@@ -48,6 +48,11 @@ def total(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
+def count_systems(c: str | Column = "PWSID") -> Column:
+    """Exact number of distinct systems in the group."""
+    return F.count_distinct(col(c))
+
+
 def modal_value(c: str | Column) -> Column:
     """Most frequent non-null value; ties go to the smallest; null if none."""
     return F.mode(col(c), deterministic=True)

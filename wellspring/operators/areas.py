@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.config import SOURCE_COLUMNS
-from wellspring.functions.aggregates import any_flag, first_by, rollup_response, total, weighted_mean
+from wellspring.functions.aggregates import any_flag, count_systems, first_by, rollup_response, total, weighted_mean
 from wellspring.operators.registry import registry_weights
 from wellspring.schemas import AREA_COLUMNS
 
@@ -71,7 +71,7 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
     any-flag.
     """
     keys = ["Zip3", "Contaminant"]
-    systems = (F.sum(ONCE) if ONCE in weighted.columns else F.count_distinct("PWSID")).cast("bigint")
+    systems = (F.sum(ONCE) if ONCE in weighted.columns else count_systems("PWSID")).cast("bigint")
     aggs = [
         weighted_mean("MeanConcentration", weight).alias("MeanConcentration"),
         weighted_mean("MaxConcentration", weight).alias("MaxConcentration"),

@@ -58,6 +58,11 @@ def area_state_lookup(located: DataFrame) -> DataFrame:
     )
 
 
+def attach_area_state(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``_area_state``, the lookup's state for the row's Zip3 (null on a miss)."""
+    return df.join(lookup, "Zip3", "left")
+
+
 def resolve_states(located: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Replace all-digit State codes with their prefix's state, null when there is none.
 
@@ -67,7 +72,7 @@ def resolve_states(located: DataFrame, lookup: DataFrame | None = None) -> DataF
     lookup = area_state_lookup(located) if lookup is None else lookup
     cols = located.columns
     return (
-        located.join(lookup, "Zip3", "left")
+        attach_area_state(located, lookup)
         .withColumn("State", F.when(is_numeric_code("State"), F.col("_area_state")).otherwise(F.col("State")))
         .select(*cols)
     )

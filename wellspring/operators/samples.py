@@ -30,6 +30,11 @@ def impute_non_detects(samples: DataFrame, marker: str = NON_DETECT_SIGN,
     )
 
 
+def flag_detections(samples: DataFrame, marker: str = NON_DETECT_SIGN) -> DataFrame:
+    """Add ``Detected``: 0 for a non-detect (exactly the marker), else 1."""
+    return samples.withColumn("Detected", detected_flag(marker=marker))
+
+
 def summarize_samples(samples: DataFrame, order: str = ORDER,
                       marker: str = NON_DETECT_SIGN, divisor: float = IMPUTATION_DIVISOR) -> DataFrame:
     """One row per water system and contaminant.

@@ -49,6 +49,11 @@ def source_flag(code: str) -> F.Column:
     return F.max(F.when(hit, F.lit(1)).otherwise(F.lit(0)))
 
 
+def source_flags(codes: Sequence[tuple[str, str]] = SOURCE_CODES) -> list[F.Column]:
+    """One 0/1 aggregate per source code, named by its flag column."""
+    return [source_flag(code).alias(name) for code, name in codes]
+
+
 def treatment_flag(untreated: str = UNTREATED_CODE) -> F.Column:
     """1 if any treatment answer is not the untreated code; a null answer counts as treated."""
     hit = (F.col("AdditionalDataElement") == F.lit(TREATMENT_QUESTION)) & ~F.col("Response").eqNullSafe(F.lit(untreated))
@@ -66,13 +71,17 @@ def survey_features(survey: DataFrame, order: str = ORDER,
         .agg(
             best_response(PRIOR_PFAS_QUESTION, ranks, order).alias("PriorPFAS"),
             best_response(KNOWN_SOURCES_QUESTION, ranks, order).alias("KnownPFASSources"),
-            *[source_flag(code).alias(name) for code, name in codes],
+            *source_flags(codes),
             treatment_flag(untreated).alias("HasPFASTreatment"),
         )
     )
 
 
+def fill_flags(df: DataFrame, cols: Sequence[str] = FEATURE_FLAGS) -> DataFrame:
+    """Missing source and treatment flags become 0; answers stay null."""
+    return df.fillna(0, subset=list(cols))
+
+
 def attach_survey(df: DataFrame, features: DataFrame) -> DataFrame:
     """Left-join survey features; a system absent from the survey gets null answers and 0 flags."""
-    joined = df.join(features, "PWSID", "left")
-    return joined.fillna(0, subset=list(FEATURE_FLAGS))
+    return fill_flags(df.join(features, "PWSID", "left"))

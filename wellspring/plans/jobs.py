@@ -213,7 +213,7 @@ def area_rows(spark: SparkSession, folder: str) -> DataFrame:
 def area_table_preview_job(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     """The written area table read back with its fixed schema: first ``n`` rows in key order."""
     area = run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
-    return sinks.first_rows(area, sinks.AREA_KEY, n)
+    return sinks.preview(area, n)
 
 
 def documented_area_table_job(spark: SparkSession, folder: str) -> DataFrame:

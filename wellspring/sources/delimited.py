@@ -71,7 +71,7 @@ def _csv_order() -> F.Column:
     ).alias(ORDER)
 
 
-def read_samples_csv(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
+def read_samples(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
                      multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS,
                      with_order: bool = True) -> DataFrame:
     """Lab results, one row per result, with ``_seq`` for first-in-file choices."""
@@ -82,14 +82,14 @@ def read_samples_csv(spark: SparkSession, path: str, *, sep: str = ",", encoding
     return raw.select(*cols)
 
 
-def read_zips_tsv(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
+def read_zips(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
                   null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """ZIP codes served by each system, all text."""
     raw = _read_text(spark, path, sep, encoding, False)
     return raw.select(*_typed(raw, ZIPS, null_tokens, None))
 
 
-def read_survey_tsv(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
+def read_survey(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
                     null_tokens: Sequence[str] = NULL_TOKENS, with_order: bool = True) -> DataFrame:
     """Survey answers, one row per answer, with ``_seq`` for first-answer ties."""
     raw = _read_text(spark, path, sep, encoding, False)
@@ -99,7 +99,7 @@ def read_survey_tsv(spark: SparkSession, path: str, *, sep: str = "\t", encoding
     return raw.select(*cols)
 
 
-def read_registry_csv(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
+def read_registry(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
                       null_tokens: Sequence[str] = NULL_TOKENS,
                       columns: Sequence[str] | None = None) -> DataFrame:
     """Registry extract as text; by default every registry column the schema knows."""

@@ -22,10 +22,15 @@ SYSTEM_KEY = ("PWSID", "Contaminant", "Zip3")
 AREA_KEY = ("Zip3", "Contaminant")
 
 
+def order_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows in key order (code-point order for text), for output only."""
+    return df.orderBy(*[F.col(k).asc() for k in keys]) if keys else df
+
+
 def write_csv_table(df: DataFrame, path: str, keys: Sequence[str], mode: str = "errorifexists") -> None:
     """Write a header CSV folder sorted on the full key."""
     (
-        (df.orderBy(*keys) if keys else df)
+        order_by_key(df, keys)
         .write.mode(mode)
         .option("header", True)
         .option("quote", '"')
@@ -39,7 +44,7 @@ def write_csv_table(df: DataFrame, path: str, keys: Sequence[str], mode: str = "
 
 def write_parquet_table(df: DataFrame, path: str, keys: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write a parquet folder, sorted on ``keys`` when given."""
-    (df.orderBy(*keys) if keys else df).write.mode(mode).parquet(path)
+    order_by_key(df, keys).write.mode(mode).parquet(path)
 
 
 def write_system_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
@@ -79,4 +84,14 @@ def read_system_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataF
 
 def first_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows in key order (a top-k, no full sort)."""
-    return df.orderBy(*[F.col(k).asc() for k in keys]).limit(n)
+    return order_by_key(df, keys).limit(n)
+
+
+PREVIEW_COLUMNS = ("Zip3", "Contaminant", "MeanConcentration", "MaxConcentration", "State", "NumSystems",
+                   "PopulationServed")
+
+
+def preview(df: DataFrame, n: int = 50, cols: Sequence[str] | None = None, keys: Sequence[str] = AREA_KEY) -> DataFrame:
+    """The first ``n`` area rows in key order, all columns or the listed core ones."""
+    rows = first_rows(df, keys, n)
+    return rows.select(*cols) if cols else rows
