@@ -8,16 +8,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from wellspring import __version__
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables and lineage cuts go there, since it is visible to every
-    executor.  Only a local session with no such setting gets a fresh folder of
-    its own; a cluster session without one is an error.
+    executor.  The setting itself is used, not the per-context folder Spark
+    creates inside it, so a restarted job finds its stored tables again.
+    Only a local session with no such setting gets a fresh folder of its own;
+    a cluster session without one is an error.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -33,10 +37,12 @@ NAMESPACE_KEY = "spark.wellspring.namespace"
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint folder for a named stored table.
 
-    ``spark.wellspring.namespace`` (default ``default``) separates the stored
-    tables of independent runs, e.g. a fresh rebuild beside a running one.
+    ``spark.wellspring.namespace`` separates the stored tables of independent
+    runs, e.g. a fresh rebuild beside a running one.  It defaults to the
+    library version, so stores written by one version are not resumed by
+    another.
     """
-    namespace = spark.conf.get(NAMESPACE_KEY, "default")
+    namespace = spark.conf.get(NAMESPACE_KEY, f"v{__version__}")
     return "/".join([checkpoint_root(spark), "wellspring", namespace, *parts])
 
 

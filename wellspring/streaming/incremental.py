@@ -109,11 +109,13 @@ def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: Data
     states = VersionedTable(spark, f"{root}/summary_state")
     lookups = VersionedTable(spark, f"{root}/state_lookup")
     table = VersionedTable(spark, f"{root}/system_table")
+    pending = [b for b in batch_numbers(samples, quarter_number("ReportedAt")) if not table.is_committed(b)]
+    if not pending:
+        current = table.read()
+        return current.select(*SYSTEM_COLUMNS) if current is not None else current
     bridge, bridge_path = stage(spark, area_bridge(zips), "incremental_bridge")
     features, features_path = stage(spark, survey_features(survey), "incremental_features")
-    for b in batch_numbers(samples, quarter_number("ReportedAt")):
-        if table.is_committed(b):
-            continue
+    for b in pending:
         partial = summary_state(samples.filter(quarter_rows(b)))
         prior = states.base(b)
         state = states.commit(partial if prior is None else merge_states(prior, partial), b)
