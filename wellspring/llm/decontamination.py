@@ -13,12 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Which words of a window count; all masks have the same width.
+#: Which words of a window count; all masks have the same width and keep its first and last word.
 MASKS = ("11011011", "11100111", "10111101")
 WIDTH = len(MASKS[0])
 #: Words looked at around a hit, and the share of them that must be equal.
 WINDOW, LEAST_EQUAL = 13, 0.8
-#: Size of the filter of benchmark seeds that every task holds: 2**20 bits, whatever the benchmark's size.
+#: Size of the filter of benchmark words and seeds that every task holds: 2**20 bits, whatever the benchmark's size.
 FILTER_BITS = 20
 
 
@@ -30,7 +30,7 @@ def word_hashes(text: Column) -> Column:
 
 def seed(hashes: Column, start: Column, mask: str) -> Column:
     """Hash of the words that ``mask`` keeps from position ``start`` (from 0) on."""
-    return F.xxhash64(F.lit(mask), *[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
+    return F.xxhash64(*[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
 
 
 def starts(hashes: Column) -> Column:
@@ -49,11 +49,11 @@ def around(hashes: Column, start: Column, outside: int) -> Column:
 
 
 def seed_rows(rows: DataFrame, keys: list[str], outside: int, keep: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row per seed that passes ``keep``: the keys, its hash, its position and the words around it."""
-    hashes = F.col("hashes")
+    """One row per seed of ``hashes`` at ``starts`` that passes ``keep``: the keys, its hash, its position and the words around it."""
+    hashes, starts = F.col("hashes"), F.col("starts")
 
     def of_mask(mask: str) -> Column:
-        at = F.filter(starts(hashes), lambda start: keep(seed(hashes, start, mask))) if keep else starts(hashes)
+        at = F.filter(starts, lambda start: keep(seed(hashes, start, mask))) if keep else starts
         return F.transform(
             at,
             lambda start: F.struct(
@@ -71,7 +71,7 @@ def filter_places(value: Column) -> list[Column]:
 
 
 def seed_filter(seeds: DataFrame) -> DataFrame:
-    """One row with an array of 64-bit words, in which each seed sets two bits."""
+    """One row with an array of 64-bit words, in which each hash in ``seed`` sets two bits."""
     word, bit = F.shiftright("place", 6).cast("int"), F.col("place").bitwiseAND(F.lit(63)).cast("int")
     places = seeds.select(F.explode(F.array(*filter_places(F.col("seed")))).alias("place"))
     bits = places.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
@@ -81,9 +81,9 @@ def seed_filter(seeds: DataFrame) -> DataFrame:
 
 
 def may_be_known(value: Column) -> Column:
-    """Whether both bits of a hash are set in the column ``known seeds``."""
+    """Whether both bits of a hash are set in the filter column ``known``."""
     first, second = (
-        F.getbit(F.get(F.col("known seeds"), F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
+        F.getbit(F.get(F.col("known"), F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
         for place in filter_places(value)
     )
     return first & second
@@ -100,11 +100,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keys: tuple[str, ...]
     count as empty.
     """
     needed = F.ceil(F.least(F.size("hashes"), F.lit(WINDOW)) * F.lit(LEAST_EQUAL))
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes")).withColumn("needed", needed)
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes"))
+    items = items.withColumns({"needed": needed, "starts": starts(F.col("hashes"))})
     seeds = seed_rows(items, ["item_id", "needed"], outside=-1).withColumnRenamed("words", "item_words")
     seeds = seeds.groupBy("seed", "item_words", "needed").agg(F.min("item_id").alias("item_id"))
 
-    rows = documents.select(*keys, word_hashes(F.col("text")).alias("hashes"), seed_filter(seeds).scalar().alias("known seeds"))
+    known = seed_filter(seeds.select("seed").union(items.select(F.explode("hashes"))))
+    rows = documents.select(*keys, word_hashes(F.col("text")).alias("hashes"), known.scalar().alias("known"))
+    # every mask keeps its first and last word, so a seed can only start where both are in the benchmark
+    rows = rows.withColumn("in benchmark", F.transform("hashes", may_be_known))
+    both = F.filter(starts(F.col("hashes")), lambda start: F.get("in benchmark", start) & F.get("in benchmark", start + WIDTH - 1))
+    rows = rows.withColumn("starts", both)
     hits = seed_rows(rows, list(keys), outside=-2, keep=may_be_known)
     equal = F.zip_with("words", "item_words", lambda a, b: (a == b).cast("int"))
     windows = [F.aggregate(F.slice("equal", k + 1, WINDOW), F.lit(0), lambda total, x: total + x) for k in range(WINDOW - WIDTH + 1)]
