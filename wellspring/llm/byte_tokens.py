@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -21,6 +22,8 @@ PATTERN = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SPACES, BEFORE_SPACE = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= )")
+#: Marks that often end a word.
+MARKS = (".", ",", "!", "?", ":", ";")
 #: Distinct cuts and pre-tokens that a worker remembers; when full, it starts anew.
 REMEMBERED = 700_000
 
@@ -66,9 +69,15 @@ class ByteTokenizer:
 
     def _pre_token(self, text: str) -> bytes:
         letters = text.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        return np.array([token.id for token in self.model.tokenize(letters)], self.dtype).tobytes()
+        return array(self.dtype.char, [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def _cut(self, text: str) -> bytes:
+        """Ids of a cut; most are a word with or without a mark behind it, which need no pattern."""
+        word = text[1:] if text[:1] == " " else text
+        if word.isalpha():
+            return self.pre_tokens[text]
+        if word[-1:] in MARKS and word[:-1].isalpha():
+            return self.pre_tokens[text[:-1]] + self.pre_tokens[text[-1]]
         return b"".join(map(self.pre_tokens.__getitem__, PATTERN.findall(text)))
 
     def encode(self, text: str | None) -> np.ndarray:

@@ -84,29 +84,22 @@ def write_token_files(documents: DataFrame, folder: str, path: str | None = None
     spark.createDataFrame(codes, "id bigint, bits int").coalesce(1).write.parquet(f"{folder}/codes")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = HuffmanCode(lengths)
+        code, volume, before = HuffmanCode(lengths), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                doc_id, width, ids, ids_hash = batch.slice(first, 500).columns
+                doc_id, width, ids = batch.slice(first, 500).columns
                 flat, sizes = unpacked(width[0].as_py(), ids.to_pylist())
                 streams, blocks = code.encode(flat, sizes)
-                made = [pa.array(sizes), pa.array(streams, pa.binary()), pa.array(blocks, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([doc_id, ids_hash, *made], names=["doc_id", "ids_hash", "n_tokens", "stream", "blocks"])
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        volume, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = batch.column(1).to_numpy()
-            offsets = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            place = [pa.array(np.full(len(sizes), volume, np.int32)), pa.array(offsets)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *place], names=[*batch.schema.names, "volume", "offset"])
+                offsets = before + np.cumsum(sizes) - sizes
+                before += len(flat)
+                made = [pa.array(sizes), pa.array(streams, pa.binary()), pa.array(blocks, pa.list_(pa.int64())), pa.array(np.full(len(sizes), volume, np.int32)), pa.array(offsets)]
+                names = ["doc_id", "n_tokens", "stream", "blocks", "volume", "offset"]
+                yield pa.RecordBatch.from_arrays([doc_id, *made], names=names)
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    fields = "n_tokens bigint, stream binary, blocks array<bigint>"
-    packed = encoded.select("doc_id", "width", "ids", "ids_hash").mapInArrow(pack, f"doc_id {kind}, ids_hash bigint, {fields}")
-    ordered = packed.repartitionByRange("doc_id", "ids_hash").sortWithinPartitions("doc_id", "ids_hash").drop("ids_hash")
-    ordered.mapInArrow(number, f"doc_id {kind}, {fields}, volume int, offset bigint").write.parquet(f"{folder}/records")
+    ordered = encoded.repartitionByRange("doc_id", "ids_hash").sortWithinPartitions("doc_id", "ids_hash")
+    fields = "n_tokens bigint, stream binary, blocks array<bigint>, volume int, offset bigint"
+    ordered.select("doc_id", "width", "ids").mapInArrow(pack, f"doc_id {kind}, {fields}").write.parquet(f"{folder}/records")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
