@@ -62,7 +62,7 @@ class ByteTokenizer:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.pre_tokens = Remembered(self._pre_token)
         self.plain = Remembered(self._cut)
-        self.spaced = Remembered(lambda cut: self._cut(" " + cut))
+        self.spaced = Remembered(self._spaced)
         probe = "It's 12 é\n\n x  y字!"
         if self.encode(probe).tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -72,14 +72,16 @@ class ByteTokenizer:
         return array(self.dtype.char, [token.id for token in self.model.tokenize(letters)]).tobytes()
 
     def _cut(self, text: str) -> bytes:
-        """Ids of a cut; most are a word with or without a mark behind it, which need no pattern."""
-        word = text[1:] if text[:1] == " " else text
-        if word.isalpha():
-            return self.pre_tokens[text]
-        if word[-1:] in MARKS and word[:-1].isalpha():
-            return self.pre_tokens[text[:-1]] + self.pre_tokens[text[-1]]
         return b"".join(map(self.pre_tokens.__getitem__, PATTERN.findall(text)))
 
+    def _spaced(self, cut: str) -> bytes:
+        """Ids of a cut after a space; most are a word with or without a mark behind it, which need no pattern."""
+        if cut.isalpha():
+            return self._pre_token(" " + cut)
+        if cut[-1:] in MARKS and cut[:-1].isalpha():
+            return self.spaced[cut[:-1]] + self.pre_tokens[cut[-1]]
+        return self._cut(" " + cut)
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids that the library gives for the whole text, without added ones; none for null."""
         text = text or ""
