@@ -97,7 +97,7 @@ def test_stratified_sample_rate_and_seed(spark, data_root):
     folder = f"{data_root}/sf0.1"
     a = jobs.stratified_result_sample_job(spark, folder, seed=7)
     b = jobs.stratified_result_sample_job(spark, folder, seed=7)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     kept = {r["Contaminant"]: r["count"] for r in a.groupBy("Contaminant").count().collect()}
     rows = {r["Contaminant"]: r["count"] for r in jobs.table(spark, folder, "samples").groupBy("Contaminant").count().collect()}
     for c, n in rows.items():

@@ -181,3 +181,9 @@ def test_bounded_and_distributed_describe_agree(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert math.isclose(a[k], b[k], rel_tol=1e-12), k
+
+
+def test_a_trailing_line_break_is_not_part_of_a_number_or_zip_code(spark):
+    row = spark.createDataFrame([("1250\n", "01234\n")], "n string, ZIPCODE string").selectExpr("n", "ZIPCODE", "'A' as PWSID")
+    assert row.select(to_number("n")).first()[0] is None
+    assert zip_code_validation(row).count() == 1

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.compare import diff, duck
 from tests.tables import stamp, write
 from wellspring.plans import jobs
 from wellspring.plans.reference_sql import reference_sql
+from wellspring.schemas import REGISTRY
 from wellspring.streaming import incremental
 from wellspring.streaming import queries as streams
 
@@ -114,3 +116,51 @@ def test_incremental_system_table_equals_batch(spark, tmp_path):
     state = {(r["PWSID"], r["Contaminant"]): r["State"] for r in again.collect()}
     assert state[("C", "PFOA")] == "AL"
     assert len(pq.ParquetFile(f"{data}/samples.parquet").schema_arrow) == 17
+
+
+def test_merges_take_rows_that_arrive_late_in_any_quarter(spark, tmp_path):
+    """Invented results: more rows for a merged quarter, then an older quarter, then nothing new."""
+    steps = [[("B", "2024-05-02")], [("A", "2024-05-20")], [("C", "2024-01-15"), ("D", None)], []]
+    landed = []
+    for number, new in enumerate(steps):
+        for pwsid, day in new:
+            row = _row(len(landed), pwsid, "PFOA", "=", 2.0)
+            row["ReportedAt"] = day and dt.datetime.fromisoformat(f"{day}T00:00:00+00:00")
+            landed.append(row)
+        data = tmp_path / f"data{number}"
+        data.mkdir()
+        write(str(data), "samples", landed)
+        write(str(data), "zips", [{"PWSID": p, "ZIPCODE": "75001"} for p in "ABCD"])
+        write(str(data), "survey", [{"PWSID": "A", "AdditionalDataElement": "PFASOccurrence", "Response": "Yes"}])
+        write(str(data), "registry", [{"PWSID": "A"}])
+        write(str(data), "analytes", [])
+        samples = jobs.samples_of(spark, str(data))
+        zips, survey = jobs.table(spark, str(data), "zips"), jobs.survey_of(spark, str(data))
+        latest = incremental.merge_latest_results(spark, samples, str(tmp_path / "latest"))
+        assert sorted(r["PWSID"] for r in latest.collect()) == sorted(r["PWSID"] for r in landed)
+        table = incremental.system_table_incremental(spark, samples, zips, survey, str(tmp_path / "system"))
+        assert not diff(table, duck(str(data)), SQL["system_table"])
+
+
+def test_registry_merge_takes_any_quarter_spelling_and_late_quarters(spark, tmp_path):
+    columns = "PWSID string, SUBMISSIONYEARQUARTER string"
+    rows = [("A", "2025Q2"), ("B", "2025-Q1"), ("C", None)]
+    for new, expected in (([], "2025Q2"), ([("A", "2024Q4")], "2025Q2"), ([("A", "2025Q3")], "2025Q3")):
+        rows += new
+        registry = spark.createDataFrame(rows, columns)
+        for name in REGISTRY.fieldNames()[2:]:
+            registry = registry.withColumn(name, F.lit(None).cast("string"))
+        merged = {r["PWSID"]: r["SUBMISSIONYEARQUARTER"] for r in incremental.merge_registry(spark, registry, str(tmp_path)).collect()}
+        assert merged == {"A": expected, "B": "2025-Q1", "C": None}
+
+
+def test_ingest_keeps_old_rows_and_drops_late_repeats_of_a_table_in_parts(spark, tmp_path):
+    """Invented results in a folder of part files: an old row after newer ones, and a repeat sent months later."""
+    table, old, new = tmp_path / "in" / "samples.parquet", _row(0, "A", "PFOA", "=", 1.0), _row(1, "B", "PFOA", "=", 1.0)
+    table.mkdir(parents=True)
+    new["ReportedAt"] = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    for number, rows in enumerate([[new], [old], [old, new]]):
+        write(str(tmp_path), "samples", rows)
+        (tmp_path / "samples.parquet").rename(table / f"part-{number}.parquet")
+        found = streams.ingest_results(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+        assert found.count() == min(number + 1, 2)

@@ -22,7 +22,7 @@ from wellspring.config import (
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a leading point), and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # All characters are digits, Unicode digits included.
 ALL_DIGITS_PATTERN = r"(?U)^\d+\z"
@@ -97,8 +97,8 @@ def in_ugl(c: str | Column, units: str | Column = "Units") -> Column:
 def collection_day(c: str | Column = "CollectionDate") -> Column:
     """Parse MM/DD/YYYY or YYYY-MM-DD into a date; anything else, or an impossible date, is null."""
     s = col(c)
-    us = F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(s, "MM/dd/yyyy"))
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    us = F.when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(s, "MM/dd/yyyy"))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
     return F.coalesce(us, iso)
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from wellspring.session import remove_stage, stage
 
 
-def connected_systems(spark: SparkSession, bridge: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_systems(spark: SparkSession, bridge: DataFrame) -> DataFrame:
     """Per PWSID of the bridge: ClusterID (smallest PWSID of its component) and ClusterSize."""
     edges, edges_path = stage(spark, bridge.select("PWSID", "Zip3").distinct(), "cluster_edges")
     labels, path = stage(spark, edges.select("PWSID").distinct().withColumn("label", F.col("PWSID")), "cluster_labels")
     made = [edges_path, path]
-    for _ in range(max_rounds):
+    while True:
         area_label = edges.join(labels, "PWSID").groupBy("Zip3").agg(F.min("label").alias("label"))
         spread = edges.join(area_label, "Zip3").groupBy("PWSID").agg(F.min("label").alias("label"))
         parent = spread.select(F.col("PWSID").alias("_p"), F.col("label").alias("_pl"))

@@ -1,25 +1,26 @@
-"""Incremental jobs: merge batches of new rows into stored tables instead of rebuilding.
-
-Batches are consecutive ranges of arrival time (calendar quarters of
-``ReportedAt`` for results, submission quarters for the registry).  Each
-batch becomes one committed version of the stored table, numbered by its
-quarter, so a rerun skips batches already merged and a retried batch
-replaces its own version.
+"""Incremental jobs: merge new rows into stored tables instead of rebuilding.
+
+Rows come in batches: calendar quarters of ``ReportedAt`` for results,
+submission quarters for the registry.  The number of rows merged from each
+batch is stored, and a batch whose number has changed is merged again, so rows
+that arrive late, in any order, are never missed.  Merging a batch again
+replaces its own part and adds nothing twice, which also makes a stopped run
+repairable by a rerun.  All pending batches are merged in one pass.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.config import IMPUTATION_DIVISOR, NON_DETECT_SIGN
-from wellspring.functions.columns import detected_flag, imputed_value, is_numeric_code, utc_date
+from wellspring.functions.columns import detected_flag, imputed_value, utc_date
 from wellspring.operators.quality import latest_results
-from wellspring.operators.geography import area_bridge, area_state_lookup, attach_areas, resolve_states
 from wellspring.operators.samples import keyed_results
-from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
 from wellspring.schemas import REGISTRY, SAMPLE_COLUMNS, SUMMARY_COLUMNS, SYSTEM_COLUMNS
 from wellspring.sources.tables import ORDER
@@ -27,7 +28,7 @@ from wellspring.session import remove_stage, stage
 from wellspring.streaming.store import VersionedTable
 
 FIRSTS = ("MRL", "Units", "State")
-SYSTEM_KEY = ["PWSID", "Contaminant", "Zip3"]
+UNDATED = "undated"
 
 
 def quarter_number(ts: str | F.Column = "ReportedAt") -> F.Column:
@@ -44,14 +45,32 @@ def quarter_rows(number: int, ts: str = "ReportedAt") -> F.Column:
     return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
 
 
-def batch_numbers(df: DataFrame, column: F.Column) -> list[int]:
-    """The distinct batch numbers present, ascending (a handful of quarters)."""
-    return sorted(r[0] for r in df.select(column.alias("b")).distinct().collect() if r[0] is not None)
+def changed_batches(rows: DataFrame, batch: F.Column, merged: VersionedTable) -> tuple[list[str], dict[str, int]]:
+    """Batches whose number of rows differs from the merged one, and all current numbers (a handful of quarters)."""
+    counts = rows.groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = {r["batch"]: r["n"] for r in counts}
+    stored = merged.read()
+    done = {} if stored is None else {r["batch"]: r["n"] for r in stored.collect()}
+    return sorted(b for b, n in counts.items() if done.get(b) != n), counts
+
+
+def record_batches(merged: VersionedTable, counts: dict[str, int]) -> None:
+    merged.publish(merged.spark.createDataFrame(sorted(counts.items()), "batch string, n bigint"))
+
+
+def quarter_batch() -> F.Column:
+    """The reporting quarter as text; rows without an arrival time are a batch of their own."""
+    return F.coalesce(quarter_number().cast("string"), F.lit(UNDATED))
+
+
+def in_quarters(batches: list[str]) -> F.Column:
+    """Rows of these batches, as bounds that reach the parquet scan."""
+    return reduce(or_, [F.col("ReportedAt").isNull() if b == UNDATED else quarter_rows(int(b)) for b in batches])
 
 
 def summary_state(samples: DataFrame, order: str = ORDER, marker: str = NON_DETECT_SIGN,
-                  divisor: float = IMPUTATION_DIVISOR) -> DataFrame:
-    """Mergeable partial summary per (PWSID, Contaminant).
+                  divisor: float = IMPUTATION_DIVISOR, batch: tuple[str, ...] = ()) -> DataFrame:
+    """Mergeable partial summary per (PWSID, Contaminant), apart for each value of the ``batch`` columns.
 
     Sums and counts add, maxima take the maximum, and each first-non-null
     value keeps its input position, so partials of any batches merge into the
@@ -64,18 +83,18 @@ def summary_state(samples: DataFrame, order: str = ORDER, marker: str = NON_DETE
     for c in FIRSTS:
         o = F.when(F.col(c).isNotNull(), F.col(order))
         firsts += [F.min_by(F.col(c), o).alias(c), F.min(o).alias(f"{c}_at")]
-    return rows.groupBy("PWSID", "Contaminant").agg(
+    return rows.groupBy(*batch, "PWSID", "Contaminant").agg(
         F.sum("_v").alias("sum_v"), F.count("_v").alias("n_v"), F.max("_v").alias("max_v"),
         F.count(F.lit(1)).alias("n"), F.sum("_d").cast("bigint").alias("n_d"), *firsts,
     )
 
 
-def merge_states(state: DataFrame, partial: DataFrame) -> DataFrame:
-    """Combine two summary states over the same keys."""
+def merge_states(parts: DataFrame) -> DataFrame:
+    """Combine the partial summaries of all batches into one per (PWSID, Contaminant)."""
     firsts = []
     for c in FIRSTS:
         firsts += [F.min_by(F.col(c), F.col(f"{c}_at")).alias(c), F.min(f"{c}_at").alias(f"{c}_at")]
-    return state.unionByName(partial).groupBy("PWSID", "Contaminant").agg(
+    return parts.groupBy("PWSID", "Contaminant").agg(
         F.sum("sum_v").alias("sum_v"), F.sum("n_v").alias("n_v"), F.max("max_v").alias("max_v"),
         F.sum("n").alias("n"), F.sum("n_d").cast("bigint").alias("n_d"), *firsts,
     )
@@ -96,91 +115,58 @@ def finish_summary(state: DataFrame) -> DataFrame:
 
 def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: DataFrame, survey: DataFrame,
                              root: str) -> DataFrame:
-    """Merge each quarter of results into a stored summary state and upsert the affected system rows.
-
-    After all batches the stored system table equals the system table of all
-    results at once.  Per batch, only affected systems are rebuilt: those
-    with results in the batch, and those whose numeric region code resolves
-    through a ZIP prefix whose state lookup changed.  Their rows replace the
-    stored rows of the same PWSID.  The state holds one row per system and
-    contaminant and the lookup one row per prefix, both far smaller than the
-    results, so a batch costs its own rows plus a pass over the state.
+    """Keep the system table current from stored partial summaries, one part per quarter of results.
+
+    Only the results of changed quarters are read.  Their parts replace the
+    stored ones, and the table is rebuilt from the parts, which are far smaller
+    than the results, so it equals the system table of all results at once.
     """
-    states = VersionedTable(spark, f"{root}/summary_state")
-    lookups = VersionedTable(spark, f"{root}/state_lookup")
+    states = VersionedTable(spark, f"{root}/summary_parts")
     table = VersionedTable(spark, f"{root}/system_table")
-    pending = [b for b in batch_numbers(samples, quarter_number("ReportedAt")) if not table.is_committed(b)]
-    if not pending:
-        current = table.read()
-        return current.select(*SYSTEM_COLUMNS) if current is not None else current
-    bridge, bridge_path = stage(spark, area_bridge(zips), "incremental_bridge")
-    features, features_path = stage(spark, survey_features(survey), "incremental_features")
-    for b in pending:
-        partial = summary_state(samples.filter(quarter_rows(b)))
-        prior = states.base(b)
-        state = states.commit(partial if prior is None else merge_states(prior, partial), b)
-        located = attach_areas(finish_summary(state), bridge)
-        lookup = lookups.commit(area_state_lookup(located), b)
-        old_lookup = lookups.base(b)
-        if table.base(b) is None or old_lookup is None:
-            table.commit(pipeline.system_rows(resolve_states(located, lookup), survey, features=features), b)
-            continue
-        moved = (
-            lookup.alias("n").join(old_lookup.alias("o"), "Zip3", "full")
-            .filter(~F.col("n._area_state").eqNullSafe(F.col("o._area_state")))
-            .select("Zip3")
-        )
-        through_moved = located.filter(is_numeric_code("State")).join(moved, "Zip3", "left_semi").select("PWSID")
-        affected = partial.select("PWSID").unionByName(through_moved).distinct()
-        rows = pipeline.system_rows(
-            resolve_states(located.join(affected, "PWSID", "left_semi"), lookup), survey, features=features
-        )
-        table.upsert(rows, ["PWSID"], b, deletes=affected)
-    remove_stage(spark, bridge_path)
-    remove_stage(spark, features_path)
-    current = table.read()
-    return current.select(*SYSTEM_COLUMNS) if current is not None else current
+    merged = VersionedTable(spark, f"{root}/merged_batches")
+    pending, counts = changed_batches(samples, quarter_batch(), merged)
+    if pending or table.latest() is None:
+        rows = samples.filter(in_quarters(pending)) if pending else samples
+        parts = summary_state(rows.withColumn("batch", quarter_batch()), batch=("batch",))
+        prior = states.read()
+        if prior is not None:
+            parts = prior.filter(~F.col("batch").isin(pending)).unionByName(parts)
+        summary, path = stage(spark, finish_summary(merge_states(states.publish(parts))), "incremental_summary")
+        table.publish(pipeline.system_rows(pipeline.located_summary(summary, zips), survey))
+        remove_stage(spark, path)
+        record_batches(merged, counts)
+    return table.read().select(*SYSTEM_COLUMNS)
 
 
 def merge_latest_results(spark: SparkSession, samples: DataFrame, root: str) -> DataFrame:
-    """Merge each quarter of results into a stored current-results table keyed by (SampleID, Contaminant).
+    """Keep a stored table of current results, one per (SampleID, Contaminant).
 
-    A batch and the stored table are reduced together to the latest row per
-    key (ReportedAt, then input position), so a correction replaces the stored
-    row only when it was reported later, whatever order batches come in.
-    Each merged quarter is committed once, so a restart applies no
-    correction twice.
+    The rows of changed quarters and the stored table are reduced together to
+    the latest row per key (ReportedAt, then input position), so a correction
+    replaces the stored row only when it was reported later.
     """
     table = VersionedTable(spark, f"{root}/current_results")
-    for b in batch_numbers(samples, quarter_number("ReportedAt")):
-        if table.is_committed(b):
-            continue
-        incoming = samples.filter(quarter_rows(b)).select(*SAMPLE_COLUMNS, ORDER)
-        prior = table.base(b)
-        merged = incoming if prior is None else prior.unionByName(incoming)
-        table.commit(latest_results(merged, keep_order=True), b)
+    merged = VersionedTable(spark, f"{root}/merged_batches")
+    pending, counts = changed_batches(samples, quarter_batch(), merged)
+    if pending:
+        rows, prior = samples.filter(in_quarters(pending)).select(*SAMPLE_COLUMNS, ORDER), table.read()
+        table.publish(latest_results(rows if prior is None else prior.unionByName(rows), keep_order=True))
+        record_batches(merged, counts)
     current = table.read()
     return current.select(*SAMPLE_COLUMNS) if current is not None else samples.limit(0).select(*SAMPLE_COLUMNS)
 
 
 def merge_registry(spark: SparkSession, registry: DataFrame, root: str) -> DataFrame:
-    """Upsert each submission quarter of the registry into a stored table keyed by PWSID.
-
-    A system's row is replaced only by a row from a later quarter.
-    """
+    """Keep a stored table with each system's row of the latest submission quarter, compared as text."""
     table = VersionedTable(spark, f"{root}/registry_current")
-    q = F.col("SUBMISSIONYEARQUARTER")
-    number = (F.substring(q, 1, 4).try_cast("int") * 10 + F.substring(q, 6, 1).try_cast("int"))
-    cols = REGISTRY.fieldNames()
-    for b in batch_numbers(registry, number):
-        if table.is_committed(b):
-            continue
-        incoming = registry.filter(number == F.lit(b))
-        prior = table.base(b)
-        if prior is not None:
-            incoming = incoming.join(prior.select("PWSID", F.col("SUBMISSIONYEARQUARTER").alias("_held")), "PWSID", "left")
-            incoming = incoming.filter(F.col("_held").isNull() | (q > F.col("_held"))).drop("_held")
-        pick = incoming.groupBy("PWSID").agg(F.max_by(F.struct(*cols), q).alias("_r"))
-        table.upsert(pick.select(*[F.col(f"_r.{c}").alias(c) for c in cols]), ["PWSID"], b)
+    merged = VersionedTable(spark, f"{root}/merged_batches")
+    quarter, cols = F.coalesce("SUBMISSIONYEARQUARTER", F.lit("")), REGISTRY.fieldNames()
+    pending, counts = changed_batches(registry, quarter, merged)
+    if pending:
+        rows, prior = registry.filter(quarter.isin(pending)).select(*cols), table.read()
+        rows = rows if prior is None else prior.unionByName(rows)
+        latest = rows.groupBy("PWSID").agg(F.max_by(F.struct(*cols), quarter).alias("_r"))
+        table.publish(latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+        record_batches(merged, counts)
     current = table.read()
     return current if current is not None else registry.limit(0)

@@ -24,19 +24,15 @@ from wellspring.schemas import AREA_TABLE, SAMPLE_COLUMNS, SAMPLES
 from wellspring.sources.tables import ORDER
 from wellspring.streaming.store import VersionedTable
 
-# Re-sent lines repeat the original's ReportedAt, so duplicate-tracking state
-# older than this behind the latest arrival can be dropped.
-REPEAT_HORIZON = "30 days"
+# Files taken into one micro-batch, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1000
 LATE_AFTER_DAYS = 365
 
 
 def read_result_stream(spark: SparkSession, folder: str, pattern: str = "samples*.parquet",
-                       max_files: int | None = None) -> DataFrame:
-    """Results arriving as parquet files in ``folder``, with ``_seq`` = (ReportedAt, file, row)."""
-    reader = spark.readStream.schema(SAMPLES).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    raw = reader.parquet(folder)
+                       max_files: int = FILES_PER_BATCH) -> DataFrame:
+    """Results arriving in ``folder`` as parquet files or folders of them, with ``_seq`` = (ReportedAt, file, row)."""
+    raw = spark.readStream.schema(SAMPLES).option("maxFilesPerTrigger", max_files).parquet(f"{folder}/{pattern}")
     order = F.struct(
         F.col("ReportedAt").alias("t"),
         F.col("_metadata.file_path").alias("path"),
@@ -46,8 +42,10 @@ def read_result_stream(spark: SparkSession, folder: str, pattern: str = "samples
 
 
 def distinct_results(stream: DataFrame) -> DataFrame:
-    """Drop exact repeats, also across micro-batches, with bounded state."""
-    return stream.withWatermark("ReportedAt", REPEAT_HORIZON).dropDuplicates(list(SAMPLE_COLUMNS))
+    """Drop exact repeats, however late they come; the state holds a 128-bit hash per distinct row."""
+    values = [*SAMPLE_COLUMNS, *[F.col(c).isNull() for c in SAMPLE_COLUMNS]]
+    hashes = {"_row_hash": F.xxhash64(*values), "_row_check": F.xxhash64(F.lit(1), *values)}
+    return stream.withColumns(hashes).dropDuplicates(list(hashes)).drop(*hashes)
 
 
 def _run(writer, trigger_once: bool) -> None:
