@@ -18,7 +18,6 @@ from wellspring.operators.geography import area_bridge
 from wellspring.operators.quality import dated_results
 from wellspring.operators.registry import population_or_zero, registry_latest, system_population
 from wellspring.operators.samples import harmonized_results, keyed_results
-from wellspring.schemas import SAMPLE_COLUMNS
 
 
 def detecting_systems(samples: DataFrame) -> DataFrame:
@@ -277,9 +276,9 @@ def system_profile(samples: DataFrame, zips: DataFrame, features: DataFrame, reg
 def total_pfas_per_sample(samples: DataFrame) -> DataFrame:
     """Per sample: PWSID, detected contaminants and the sum of their highest values in µg/L.
 
-    Exact repeats count once.
+    Exact repeats change neither a contaminant's highest value nor the count.
     """
-    rows = harmonized_results(samples.dropDuplicates(list(SAMPLE_COLUMNS)))
+    rows = harmonized_results(samples)
     per_contaminant = rows.groupBy("SampleID", "Contaminant").agg(
         F.min("PWSID").alias("_pwsid"),
         F.max(F.when(F.col("_d") == 1, F.col("ValueUgL"))).alias("_max"),
@@ -303,19 +302,21 @@ def threshold_exceedances(samples: DataFrame, thresholds: Mapping[str, float] =
     ).select("SampleID", "PWSID", "Contaminant", "ValueUgL", "Threshold", "ReportedAt")
 
 
-def systems_above_limits(harmonized_summary: DataFrame, registry: DataFrame,
+def systems_above_limits(samples: DataFrame, registry: DataFrame,
                          limits: Mapping[str, float] = MAXIMUM_LEVELS) -> DataFrame:
     """Per regulated contaminant: systems whose mean concentration exceeds its limit, and the people they serve.
 
-    The mean is the system's average in µg/L with non-detects at MRL/√2, the
-    usual screening stand-in for a running annual average.  Population comes
+    The mean is the system's average in µg/L with non-detects counted as zero,
+    as compliance averages do.  Population comes
     from the system's current registry row (0 when unknown).
     """
     limit = None
     for name, value in limits.items():
         cond = F.col("Contaminant") == F.lit(name)
         limit = F.when(cond, F.lit(float(value))) if limit is None else limit.when(cond, F.lit(float(value)))
-    rows = harmonized_summary.withColumn("LimitUgL", limit).filter(F.col("LimitUgL").isNotNull())
+    rows = harmonized_results(samples).withColumn("LimitUgL", limit).filter(F.col("LimitUgL").isNotNull())
+    value = F.when(F.col("_d") == 1, F.col("ValueUgL")).otherwise(F.lit(0.0))
+    rows = rows.groupBy("PWSID", "Contaminant").agg(F.avg(value).alias("MeanConcentration"), F.max("LimitUgL").alias("LimitUgL"))
     rows = population_or_zero(rows, system_population(registry))
     above = F.col("MeanConcentration") > F.col("LimitUgL")
     return rows.groupBy("Contaminant").agg(

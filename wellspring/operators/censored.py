@@ -161,7 +161,8 @@ def kaplan_meier_mean(samples: DataFrame) -> DataFrame:
     and non-detects with MRL up to x), and the CDF below x is the product of
     (1 - detections / risk set) over larger detected values.  The mean sums
     each detected value times its probability mass; mass left below the
-    smallest detection is placed on it (the usual restricted mean).
+    smallest detection is placed on it (the usual restricted mean).  A
+    contaminant without any detection has a null mean.
     """
     rows = censored_observations(samples)
     comp = rows.groupBy("Contaminant", "x").agg(
@@ -186,11 +187,12 @@ def kaplan_meier_mean(samples: DataFrame) -> DataFrame:
     cdf_at = F.when(above_zero > 0, F.lit(0.0)).otherwise(F.exp(above_log))
     jumps = jumps.withColumn("cdf", cdf_at).withColumn("mass", F.col("cdf") * F.col("d") / F.col("risk")).withColumn(
         "below", F.when(F.col("x") == F.col("MinDetected"), F.col("cdf") * F.col("factor")).otherwise(F.lit(0.0)))
-    return jumps.groupBy("Contaminant").agg(
-        F.max("NumDetected").cast("bigint").alias("NumDetected"),
-        F.max("NumCensored").cast("bigint").alias("NumCensored"),
-        F.max("MinDetected").alias("MinDetected"),
-        (F.sum(F.col("x") * F.col("mass")) + F.max("MinDetected") * F.sum("below")).alias("KMMean"),
+    means = jumps.groupBy("Contaminant").agg(
+        (F.sum(F.col("x") * F.col("mass")) + F.max("MinDetected") * F.sum("below")).alias("KMMean")
+    )
+    return totals.join(means, "Contaminant", "left").select(
+        "Contaminant", F.col("NumDetected").cast("bigint").alias("NumDetected"),
+        F.col("NumCensored").cast("bigint").alias("NumCensored"), "MinDetected", "KMMean",
     )
 
 

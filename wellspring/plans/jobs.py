@@ -420,8 +420,7 @@ def threshold_exceedances_job(spark: SparkSession, folder: str, thresholds: dict
 
 def systems_above_limits_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per regulated PFAS: systems whose mean exceeds the maximum contaminant level, and their population."""
-    return analysis.systems_above_limits(unit_harmonized_summary(table(spark, folder, "samples")),
-                                         table(spark, folder, "registry"))
+    return analysis.systems_above_limits(table(spark, folder, "samples"), table(spark, folder, "registry"))
 
 
 def hazard_index_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -572,7 +572,11 @@ SELECT h.SampleID, h.PWSID, h.Contaminant, h.ValueUgL, CAST(l.Threshold AS DOUBL
 FROM harmonized h JOIN limits l ON h.Contaminant = l.Contaminant
 WHERE h.d = 1 AND h.ValueUgL > l.Threshold"""
 
-SYSTEMS_ABOVE_LIMITS = f"""WITH {HARMONIZED_SUMMARY},
+SYSTEMS_ABOVE_LIMITS = f"""WITH {HARMONIZED},
+hsummary AS (
+  SELECT PWSID, Contaminant, avg(CASE WHEN d = 1 THEN ValueUgL ELSE 0.0 END) AS MeanConcentration
+  FROM harmonized GROUP BY PWSID, Contaminant
+),
 {POPULATION},
 limits AS (SELECT * FROM (VALUES ('PFOA', 0.004), ('PFOS', 0.004), ('PFHxS', 0.01), ('PFNA', 0.01),
                                  ('HFPO-DA', 0.01)) AS t(Contaminant, LimitUgL))
@@ -630,12 +634,12 @@ jumps AS (
   SELECT a.*, t.MinDetected, CASE WHEN above_zero > 0 THEN 0.0 ELSE exp(above_log) END AS cdf
   FROM above a JOIN totals t ON a.Contaminant = t.Contaminant WHERE a.d > 0
 )
-SELECT j.Contaminant, CAST(max(t.NumDetected) AS BIGINT) AS NumDetected,
+SELECT t.Contaminant, CAST(max(t.NumDetected) AS BIGINT) AS NumDetected,
   CAST(max(t.NumCensored) AS BIGINT) AS NumCensored, max(t.MinDetected) AS MinDetected,
   sum(x * cdf * d / risk) + max(t.MinDetected) * sum(CASE WHEN x = j.MinDetected THEN cdf * factor ELSE 0 END)
     AS KMMean
-FROM jumps j JOIN totals t ON j.Contaminant = t.Contaminant
-GROUP BY j.Contaminant"""
+FROM totals t LEFT JOIN jumps j ON j.Contaminant = t.Contaminant
+GROUP BY t.Contaminant"""
 
 APPROX_HEAVY_SYSTEMS = """WITH counts AS (
   SELECT PWSID, count(*) AS n FROM samples WHERE PWSID IS NOT NULL GROUP BY PWSID
