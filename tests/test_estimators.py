@@ -12,6 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.tables import stamp, write
+from tests.tables import write
 from wellspring.functions.normal import normal_quantile
 from wellspring.operators import approx, censored
 from wellspring.operators.analysis import detected_values
@@ -219,7 +220,7 @@ def test_detection_risk_model_auc(spark, sf01):
 
 def test_anomaly_scores_and_unsampled_risk(spark, sf01):
     scores = jobs.system_anomaly_scores_job(spark, sf01)
-    assert scores.count() == jobs.located_summary_job(spark, sf01).filter("MeanConcentration > 0").count()
+    assert scores.count() == jobs.located_summary_job(spark, sf01).count()
     risk = jobs.unsampled_system_risk_job(spark, sf01)
     sampled = jobs.table(spark, sf01, "samples").select("PWSID").distinct()
     assert risk.join(sampled, "PWSID", "left_semi").count() == 0
@@ -242,22 +243,40 @@ def test_detection_risk_holds_up_on_held_out_systems(spark, data_root):
 
 
 def test_anomaly_scores_match_direct_robust_z(spark, sf01):
-    located = jobs.located_summary_job(spark, sf01).filter("MeanConcentration > 0").collect()
+    rows = jobs.system_anomaly_scores_job(spark, sf01).collect()
     groups = defaultdict(list)
-    for r in located:
-        groups[(r["Zip3"], r["Contaminant"])].append(math.log(r["MeanConcentration"]))
-    got = {(r["PWSID"], r["Contaminant"], r["Zip3"]): r for r in jobs.system_anomaly_scores_job(spark, sf01).collect()}
+    for r in rows:
+        if (r["MeanConcentration"] or 0) > 0:
+            groups[(r["Zip3"], r["Contaminant"], r["WaterSourceType"])].append(math.log(r["MeanConcentration"]))
     checked = 0
-    for r in located:
-        peers = groups[(r["Zip3"], r["Contaminant"])]
-        row = got[(r["PWSID"], r["Contaminant"], r["Zip3"])]
-        assert row["NumPeers"] == len(peers)
-        if len(peers) < 3:
-            assert row["AnomalyScore"] is None
+    for r in rows:
+        peers = groups[(r["Zip3"], r["Contaminant"], r["WaterSourceType"])]
+        assert r["NumPeers"] == len(peers)
+        if len(peers) < 3 or not (r["MeanConcentration"] or 0) > 0:
+            assert r["AnomalyScore"] is None
             continue
         med = statistics.median(peers)
         mad = statistics.median(abs(x - med) for x in peers)
         expected = (math.log(r["MeanConcentration"]) - med) / max(1.4826 * mad, 0.1)
-        assert math.isclose(row["AnomalyScore"], expected, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["AnomalyScore"], expected, rel_tol=1e-9, abs_tol=1e-9)
         checked += 1
     assert checked > 100
+
+
+def test_anomaly_scores_compare_like_with_like(spark, folder):
+    """The same level in ng/L is not unusual, and surface water is no peer of ground water."""
+    levels = {"A": (0.01, "µg/L", "GW"), "B": (10.0, "ng/L", "GW"), "C": (0.01, "ug/L", "GW"),
+              "D": (0.1, "µg/L", "GW"), "S": (5.0, "µg/L", "SW"), "N": (1.0, "drops", "GW")}
+    write(folder, "samples", [
+        {"PWSID": p, "Contaminant": "PFOA", "AnalyticalResultsSign": "=", "AnalyticalResultValue": v, "Units": u}
+        for p, (v, u, _) in levels.items()])
+    write(folder, "zips", [{"PWSID": p, "ZIPCODE": "01001"} for p in levels])
+    write(folder, "registry", [{"PWSID": p, "GW_SW_CODE": t, "SUBMISSIONYEARQUARTER": "2025Q1"}
+                               for p, (_, _, t) in levels.items()])
+    rows = {r["PWSID"]: r for r in jobs.system_anomaly_scores_job(spark, folder).collect()}
+    assert set(rows) == set(levels)
+    assert {rows[p]["NumPeers"] for p in "ABCDN"} == {4} and rows["S"]["NumPeers"] == 1
+    for p in "ABC":
+        assert abs(rows[p]["AnomalyScore"]) < 1e-9
+    assert math.isclose(rows["D"]["AnomalyScore"], math.log(10) / 0.1, rel_tol=1e-9)
+    assert rows["S"]["AnomalyScore"] is None and rows["N"]["AnomalyScore"] is None

@@ -7,10 +7,13 @@ import math
 import pytest
 
 from tests.tables import csv_rows, write
+from wellspring.__main__ import main
 from wellspring.config import SOURCE_COLUMNS
 from wellspring.operators.geography import detections_by_contaminant
 from wellspring.plans import jobs, pipeline
+from wellspring.schemas import AREA_TABLE
 from wellspring.sources import delimited
+from wellspring.streaming.store import VersionedTable
 
 # Made-up results, ZIP codes, survey answers and registry rows for the test.
 SAMPLES = """
@@ -179,6 +182,16 @@ def test_golden_from_delimited_files(spark, tmp_path):
     check(pipeline.area_table(system, registry).collect(), EXPECTED_AREA, ("Zip3", "Contaminant"))
 
 
+def test_import_then_run_from_the_command_line(spark, tmp_path, capsys):
+    files = [f"--{name}={_delimited(tmp_path, name, text, sep)}" for name, text, sep in (
+        ("samples", SAMPLES, ","), ("zips", ZIPS, "\t"), ("survey", SURVEY, "\t"), ("registry", REGISTRY, ","))]
+    main(["import", f"{tmp_path}/tables", *files])
+    main(["run", f"{tmp_path}/tables", f"{tmp_path}/out"])
+    assert "4 rows" in capsys.readouterr().out
+    area = VersionedTable(spark, f"{tmp_path}/out/area_table", AREA_TABLE, fmt="csv").read()
+    check(area.collect(), EXPECTED_AREA, ("Zip3", "Contaminant"))
+
+
 @pytest.mark.parametrize("change", ["second_nh", "register_u", "blank_x", "duplicate_a", "bad_numbers"])
 def test_variants(spark, folder, change):
     samples, zips, survey, registry = SAMPLES, ZIPS, SURVEY, REGISTRY

@@ -57,3 +57,13 @@ def test_area_table_round_trip_keeps_values_and_prefixes(spark, tmp_path):
     (row,) = sinks.read_area_table(spark, out).collect()
     for c, v in values.items():
         assert row[c] == v, c
+
+
+def test_stored_csv_keeps_empty_text_nulls_quotes_and_line_breaks(spark, tmp_path):
+    # Made-up texts that are easily damaged in delimited files.
+    texts = [None, "", " ", '"', 'say "no", twice', "two\nlines", "a\r\nb", "NULL", "\\", ' lead', "trail\\"]
+    df = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "id int, text string, x double")
+    out = str(tmp_path / "texts")
+    sinks.write_csv_table(df, out, ["id"])
+    stored = {r["id"]: r["text"] for r in sinks.read_csv_table(spark, out, df.schema).collect()}
+    assert stored == dict(enumerate(texts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 
 from pyspark.sql import functions as F
 
@@ -172,15 +173,18 @@ def test_rollup_scaling_populations_keeps_means(spark):
     assert math.isclose(a["MaxConcentration"], b["MaxConcentration"])
 
 
-def test_bounded_and_distributed_describe_agree(spark):
+def test_describe_matches_direct_statistics(spark):
     from wellspring.operators.profile import describe_numeric
 
-    df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 9, 2, 7, 3.5]], "x double")
-    a = describe_numeric(df, "x").first().asDict()
-    b = describe_numeric(df, "x", bounded=True).first().asDict()
-    assert a.keys() == b.keys()
-    for k in a:
-        assert math.isclose(a[k], b[k], rel_tol=1e-12), k
+    values = [5, 1, 9, 9, 2, 7, 3.5]
+    df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+    q1, median, q3 = statistics.quantiles(values, n=4, method="inclusive")
+    expected = {"Count": 7, "Mean": statistics.mean(values), "StdDev": statistics.stdev(values),
+                "Min": 1, "Q1": q1, "Median": median, "Q3": q3, "Max": 9}
+    got = describe_numeric(df, "x").first().asDict()
+    assert got.keys() == expected.keys()
+    for k in expected:
+        assert math.isclose(got[k], expected[k], rel_tol=1e-12), k
 
 
 def test_a_trailing_line_break_is_not_part_of_a_number_or_zip_code(spark):

@@ -26,11 +26,6 @@ def first_by(c: str | Column, order: str | Column) -> Column:
     return F.min_by(col(c), col(order))
 
 
-def last_by(c: str | Column, order: str | Column) -> Column:
-    """The value of ``c`` on the row with the greatest ``order``."""
-    return F.max_by(col(c), col(order))
-
-
 def weighted_mean(c: str | Column, weight: str | Column) -> Column:
     """sum(w * x) / sum(w), or null when any ``x`` in the group is null.
 

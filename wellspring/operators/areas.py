@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspring.config import SOURCE_COLUMNS
-from wellspring.functions.aggregates import any_flag, count_systems, first_by, rollup_response, total, weighted_mean
+from wellspring.functions.aggregates import (
+    any_flag,
+    count_systems,
+    first_by,
+    modal_value,
+    rollup_response,
+    total,
+    weighted_mean,
+)
 from wellspring.operators.registry import registry_weights
 from wellspring.schemas import AREA_COLUMNS
 
@@ -49,16 +55,6 @@ def attach_registry(system_table: DataFrame, registry: DataFrame) -> DataFrame:
     return system_table.join(usable_weights(registry), "PWSID", "inner")
 
 
-def modes(df: DataFrame, keys: Sequence[str], c: str) -> DataFrame:
-    """Per group, the most frequent non-null value of ``c``; ties go to the smallest.
-
-    Counted per (group, value) first, so the choice runs on one row per
-    distinct value and no per-group map of values is kept.
-    """
-    counts = df.filter(F.col(c).isNotNull()).groupBy(*keys, c).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(*keys).agg(F.min_by(F.col(c), F.struct(-F.col("_n"), F.col(c))).alias(c))
-
-
 def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
     """One row per (Zip3, Contaminant).
 
@@ -86,14 +82,11 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
         rollup_response("PriorPFAS").alias("PriorPFAS"),
         rollup_response("KnownPFASSources").alias("KnownPFASSources"),
         any_flag("HasPFASTreatment").cast("int").alias("HasPFASTreatment"),
+        modal_value("State").alias("State"),
+        modal_value("WaterSourceType").alias("WaterSourceType"),
         *weighted_shares(SOURCE_COLUMNS, weight),
     ]
-    rolled = weighted.groupBy(*keys).agg(*aggs)
-    return (
-        rolled.join(modes(weighted, keys, "State"), keys, "left")
-        .join(modes(weighted, keys, "WaterSourceType"), keys, "left")
-        .select(*AREA_COLUMNS)
-    )
+    return weighted.groupBy(*keys).agg(*aggs).select(*AREA_COLUMNS)
 
 
 def weighted_area_concentration(located: DataFrame, registry: DataFrame) -> DataFrame:

@@ -31,19 +31,10 @@ def area_bridge(zips: DataFrame, length: int = AREA_PREFIX_LENGTH) -> DataFrame:
 
 
 def attach_areas(summary: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Copy each summary row once per prefix its system serves; unserved systems drop out.
-
-    The inner join is the reference's left join followed by dropping rows
-    with no prefix.
-    """
+    """Copy each summary row once per prefix its system serves; unserved systems drop out."""
     return summary.join(bridge, "PWSID", "inner")
 
 
-def drop_unlocated(df: DataFrame) -> DataFrame:
-    """Drop rows with no ZIP prefix (after a left join to the bridge)."""
-    return df.filter(F.col("Zip3").isNotNull())
-
-
 def area_state_lookup(located: DataFrame) -> DataFrame:
     """Per Zip3, the code-point-smallest real (non-null, non-digit) State seen in it.
 
@@ -128,11 +119,6 @@ def detections_by_contaminant(located: DataFrame) -> DataFrame:
     )
 
 
-def rank_contaminants(totals: DataFrame) -> DataFrame:
-    """Detection totals in descending order, ties by contaminant name."""
-    return totals.orderBy(F.col("NumDetections").desc(), F.col("Contaminant").asc())
-
-
 def drop_rare_contaminants(df: DataFrame, totals: DataFrame, min_detections: int = MIN_DETECTIONS) -> DataFrame:
     """Keep rows of contaminants whose detection total is at least ``min_detections``."""
     keep = totals.filter(F.col("NumDetections") >= F.lit(min_detections)).select("Contaminant")

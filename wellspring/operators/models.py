@@ -139,30 +139,34 @@ def unsampled_system_risk(samples: DataFrame, registry: DataFrame, model_path: s
 
 def system_anomaly_scores(located: DataFrame, registry: DataFrame, min_peers: int = 3,
                           floor: float = 0.1) -> DataFrame:
-    """Per (PWSID, Contaminant, Zip3): how far a system's mean sits from its ZIP-prefix peers.
+    """Per (PWSID, Contaminant, Zip3): how far a system's mean in µg/L sits from similar systems nearby.
 
-    Peers are the systems with results for the same contaminant in the same
-    ZIP prefix.  The score is a robust z-score of ln(MeanConcentration):
+    Peers have results for the same contaminant in the same ZIP prefix and the
+    same water source type in the registry; systems without a type are peers
+    of each other.  The score is a robust z-score of ln(MeanConcentration):
     (value - peer median) / (1.4826 * peer MAD), with the scale floored at
     ``floor`` (in natural-log units) so identical peers do not divide by
-    zero.  Medians and MADs are exact and distributed.  Null with fewer than
-    ``min_peers`` peers.  The system's water source type and population come
-    from the registry, for context.
+    zero.  Medians and MADs are exact and distributed.  Every row of
+    ``located`` is returned; the score is null where the mean is null or not
+    positive, or with fewer than ``min_peers`` peers.
     """
-    keys = ["Zip3", "Contaminant"]
-    rows = located.filter(F.col("MeanConcentration") > 0).withColumn("lx", F.log("MeanConcentration"))
-    med = exact_quantiles(rows, keys, "lx", [0.5]).select(*keys, F.col("n").alias("NumPeers"),
-                                                         F.col("q")[0].alias("_med"))
-    dev = rows.join(med, keys).withColumn("_ad", F.abs(F.col("lx") - F.col("_med")))
-    mad = exact_quantiles(dev, keys, "_ad", [0.5]).select(*keys, F.col("q")[0].alias("_mad"))
+    keys = ["Zip3", "Contaminant", "_type"]
     reg = registry_latest(registry).select(
         "PWSID", F.col("GW_SW_CODE").alias("WaterSourceType"),
         to_number("POPULATION_SERVED_COUNT").alias("PopulationServed"))
-    scored = dev.join(mad, keys).join(reg, "PWSID", "left")
+    mean = F.col("MeanConcentration")
+    rows = (
+        located.join(reg, "PWSID", "left")
+        .withColumn("_type", F.coalesce("WaterSourceType", F.lit("")))
+        .withColumn("_log", F.when(mean > 0, F.log(mean)))
+    )
+    med = exact_quantiles(rows, keys, "_log", [0.5]).select(*keys, F.col("n").alias("_n"), F.col("q")[0].alias("_med"))
+    dev = rows.join(med, keys, "left").withColumn("_ad", F.abs(F.col("_log") - F.col("_med")))
+    mad = exact_quantiles(dev, keys, "_ad", [0.5]).select(*keys, F.col("q")[0].alias("_mad"))
     scale = F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(floor))
-    return scored.select(
+    return dev.join(mad, keys, "left").select(
         "PWSID", "Contaminant", "Zip3", "MeanConcentration",
-        F.exp("_med").alias("PeerMedian"), "NumPeers",
-        F.when(F.col("NumPeers") >= min_peers, (F.col("lx") - F.col("_med")) / scale).alias("AnomalyScore"),
+        F.exp("_med").alias("PeerMedian"), F.coalesce("_n", F.lit(0)).alias("NumPeers"),
+        F.when(F.col("_n") >= min_peers, (F.col("_log") - F.col("_med")) / scale).alias("AnomalyScore"),
         "WaterSourceType", "PopulationServed",
     )

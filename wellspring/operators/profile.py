@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspring.functions.ordered import exact_quantiles
-
 
 def table_shape(df: DataFrame) -> DataFrame:
     """Row and column counts."""
@@ -25,11 +21,6 @@ def null_counts(df: DataFrame) -> DataFrame:
     return long.filter(F.col("NullCount") > 0)
 
 
-def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct non-null values of each listed column."""
-    return df.agg(*[F.count_distinct(c).alias(f"Distinct{c}") for c in cols])
-
-
 def cardinality(df: DataFrame, num_columns: int | None = None) -> DataFrame:
     """Rows, columns, distinct ZIP prefixes and distinct contaminants of an area table."""
     return df.agg(
@@ -40,43 +31,20 @@ def cardinality(df: DataFrame, num_columns: int | None = None) -> DataFrame:
     )
 
 
-def describe_numeric(df: DataFrame, c: str, bounded: bool = False) -> DataFrame:
+def describe_numeric(df: DataFrame, c: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of a column.
 
-    ``bounded=True`` is for tables whose size is bounded by construction
-    (such as the area table, one row per prefix and contaminant): quartiles
-    then come from Spark's exact ``percentile`` in one aggregate.  Otherwise
-    they come from the distributed exact quantiles, which never gather the
-    column into one task.
+    The quartiles are Spark's exact ``percentile``, which keeps one counter per
+    distinct value.  That suits profiles of the output tables, which have one
+    row per prefix and contaminant; use ``functions.ordered.exact_quantiles``
+    for columns of raw results.
     """
-    values = df.select(F.col(c).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    if bounded:
-        q = F.percentile(F.col("_x"), [0.25, 0.5, 0.75])
-        out = values.agg(
-            F.count(F.lit(1)).alias("Count"), F.avg("_x").alias("Mean"), F.stddev_samp("_x").alias("StdDev"),
-            F.min("_x").alias("Min"), q.alias("_q"), F.max("_x").alias("Max"),
-        )
-        return out.select(
-            "Count", "Mean", F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"), "Min",
-            F.col("_q")[0].alias("Q1"), F.col("_q")[1].alias("Median"), F.col("_q")[2].alias("Q3"), "Max",
-        )
-    stats = values.agg(
-        F.count(F.lit(1)).alias("Count"),
-        F.avg("_x").alias("Mean"),
-        F.stddev_samp("_x").alias("StdDev"),
-        F.min("_x").alias("Min"),
-        F.max("_x").alias("Max"),
-    )
-    q = exact_quantiles(values.withColumn("_k", F.lit(0)), ["_k"], "_x", [0.25, 0.5, 0.75])
-    stat_cols = ["Count", "Mean", "StdDev", "Min", "Max"]
-    quartiles = ["Q1", "Median", "Q3"]
-    # Both parts are single rows; a union and one aggregate combine them without a join.
-    left = stats.select(*stat_cols, *[F.lit(None).cast("double").alias(c) for c in quartiles])
-    right = q.select(*[F.lit(None).cast("bigint" if c == "Count" else "double").alias(c) for c in stat_cols],
-                     *[F.col("q")[i].alias(c) for i, c in enumerate(quartiles)])
-    out = left.unionByName(right).agg(*[F.max(c).alias(c) for c in stat_cols + quartiles])
-    return out.select(
-        "Count", "Mean",
-        F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"),
-        "Min", "Q1", "Median", "Q3", "Max",
+    x = F.col(c).cast("double")
+    quartiles = F.percentile(x, [0.25, 0.5, 0.75])
+    return df.agg(
+        F.count(x).alias("Count"), F.avg(x).alias("Mean"), F.stddev_samp(x).alias("StdDev"),
+        F.min(x).alias("Min"), quartiles.alias("_q"), F.max(x).alias("Max"),
+    ).select(
+        "Count", "Mean", F.when(F.col("Count") >= 2, F.col("StdDev")).alias("StdDev"), "Min",
+        F.col("_q")[0].alias("Q1"), F.col("_q")[1].alias("Median"), F.col("_q")[2].alias("Q3"), "Max",
     )

@@ -30,11 +30,6 @@ def impute_non_detects(samples: DataFrame, marker: str = NON_DETECT_SIGN,
     )
 
 
-def flag_detections(samples: DataFrame, marker: str = NON_DETECT_SIGN) -> DataFrame:
-    """Add ``Detected``: 0 for a non-detect (exactly the marker), else 1."""
-    return samples.withColumn("Detected", detected_flag(marker=marker))
-
-
 def summarize_samples(samples: DataFrame, order: str = ORDER,
                       marker: str = NON_DETECT_SIGN, divisor: float = IMPUTATION_DIVISOR) -> DataFrame:
     """One row per water system and contaminant.
@@ -92,6 +87,12 @@ def unit_harmonized_summary(samples: DataFrame) -> DataFrame:
     )
 
 
+def mean_in_ugl(samples: DataFrame) -> DataFrame:
+    """Per system and contaminant, the imputed mean in µg/L; null when no result has a value in known units."""
+    return keyed_results(samples).groupBy("PWSID", "Contaminant").agg(
+        F.avg(in_ugl(imputed_value())).alias("MeanConcentration"))
+
+
 def sample_point_summary(samples: DataFrame) -> DataFrame:
     """Per sample point and contaminant: imputed mean and max, counts and detection rate."""
     rows = keyed_results(samples).select(

@@ -27,11 +27,6 @@ from wellspring.sources.tables import ORDER
 FEATURE_FLAGS = (*SOURCE_COLUMNS, "HasPFASTreatment")
 
 
-def survey_answers(survey: DataFrame, question: str) -> DataFrame:
-    """The answers to one question (exact match on the question name)."""
-    return survey.filter(F.col("AdditionalDataElement") == F.lit(question))
-
-
 def best_response(question: str, ranks: Mapping[str, int] = ANSWER_RANKS, order: str = ORDER) -> F.Column:
     """Highest-ranked answer to ``question``; the earliest in input order wins a tie.
 

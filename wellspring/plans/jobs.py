@@ -24,9 +24,10 @@ from wellspring.operators.geography import (
     detections_by_contaminant,
     drop_unresolved,
 )
-from wellspring.operators.registry import registry_latest, registry_weights
+from wellspring.operators.registry import registry_weights
 from wellspring.operators.samples import (
     impute_non_detects,
+    mean_in_ugl,
     sample_point_summary,
     summarize_samples,
     unit_harmonized_summary,
@@ -133,7 +134,7 @@ def system_table_rows(spark: SparkSession, folder: str, summary: DataFrame | Non
     return pipeline.system_rows(located_of(spark, folder, summary), survey_of(spark, folder), **options)
 
 
-def published(spark: SparkSession, path: str, schema, keys, fmt: str = "csv") -> VersionedTable:
+def published(spark: SparkSession, path: str, schema, keys, fmt: str = "parquet") -> VersionedTable:
     """An output folder where each run publishes a new committed version."""
     return VersionedTable(spark, path, schema, fmt=fmt, keys=keys)
 
@@ -168,6 +169,8 @@ def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFr
                  fmt: str = "csv") -> DataFrame:
     """The whole job: publish the system table, then the area table, then its profile.
 
+    The system table is stored as parquet, the area table in ``fmt``.
+
     Each output folder under ``out`` gets a new committed version per run, so
     a rerun after a stop supersedes both tables whole and nothing is deleted.
     The area table is computed from the system table as stored, which cuts
@@ -179,7 +182,7 @@ def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFr
         summary, staged = staged_summary(spark, folder)
         system = system_table_rows(spark, folder, summary)
     registry = table(spark, folder, "registry")
-    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY, fmt).publish(system)
+    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY).publish(system)
     if staged:
         remove_stage(spark, staged)
     area = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, fmt).publish(
@@ -194,7 +197,7 @@ def write_profile(spark: SparkSession, area: DataFrame, out: str) -> None:
         "shape": profile.table_shape(area),
         "null_counts": profile.null_counts(area),
         "cardinality": profile.cardinality(area, len(AREA_COLUMNS)),
-        "population_summary": profile.describe_numeric(area, "PopulationServed", bounded=True),
+        "population_summary": profile.describe_numeric(area, "PopulationServed"),
     }
     for name, df in parts.items():
         VersionedTable(spark, f"{out}/{name}").publish(df)
@@ -238,7 +241,7 @@ def area_cardinality_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_population_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of PopulationServed over area rows."""
-    return profile.describe_numeric(area_rows(spark, folder), "PopulationServed", bounded=True)
+    return profile.describe_numeric(area_rows(spark, folder), "PopulationServed")
 
 
 def weighted_area_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,10 +431,6 @@ def hazard_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.hazard_index(table(spark, folder, "samples"))
 
 
-def registry_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return registry_latest(table(spark, folder, "registry"))
-
-
 # Stored tables kept current batch by batch
 
 def stream_root(spark: SparkSession, folder: str, name: str) -> str:
@@ -547,5 +546,6 @@ def unsampled_system_risk_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def system_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Robust z-scores of each system's mean against its ZIP-prefix peers."""
-    return models.system_anomaly_scores(located_of(spark, folder), table(spark, folder, "registry"))
+    """Robust z-scores of each system's mean against similar systems in its ZIP prefix."""
+    located = attach_areas(mean_in_ugl(table(spark, folder, "samples")), area_bridge(table(spark, folder, "zips")))
+    return models.system_anomaly_scores(located, table(spark, folder, "registry"))

@@ -9,7 +9,7 @@ opt-in because it stops Spark from splitting large files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from wellspring.config import NULL_TOKENS
 from wellspring.functions.columns import to_number
 from wellspring.schemas import REGISTRY, SAMPLES, SURVEY, ZIPS
-from wellspring.sources.tables import ORDER
+from wellspring.sources.tables import ORDER, table_path
 
 REGISTRY_COLUMNS = ("PWSID", "POPULATION_SERVED_COUNT", "GW_SW_CODE", "SERVICE_CONNECTIONS_COUNT")
 
@@ -105,3 +105,18 @@ def read_registry(spark: SparkSession, path: str, *, sep: str = ",", encoding: s
     """Registry extract as text; by default every registry column the schema knows."""
     raw = _read_text(spark, path, sep, encoding, False)
     return raw.select(*_typed(raw, REGISTRY, null_tokens, columns))
+
+
+def import_files(spark: SparkSession, files: Mapping[str, str], folder: str, encoding: str = "UTF-8") -> None:
+    """Convert the programme's files once into the parquet tables that every job reads.
+
+    ``files`` maps ``samples``, ``zips``, ``survey`` and ``registry`` to paths.
+    Results and answers keep their input order, which "first" values depend
+    on.  An existing table is never replaced.
+    """
+    readers = {"samples": read_samples, "zips": read_zips, "survey": read_survey, "registry": read_registry}
+    for name, path in files.items():
+        rows = readers[name](spark, path, encoding=encoding)
+        if ORDER in rows.columns:
+            rows = rows.orderBy(ORDER).drop(ORDER)
+        rows.write.parquet(table_path(folder, name))

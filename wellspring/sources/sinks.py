@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellspring.schemas import AREA_TABLE, SYSTEM_TABLE
+from wellspring.schemas import AREA_TABLE
 from wellspring.sources.tables import conform
 
 SYSTEM_KEY = ("PWSID", "Contaminant", "Zip3")
@@ -35,7 +35,6 @@ def write_csv_table(df: DataFrame, path: str, keys: Sequence[str], mode: str = "
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -47,21 +46,25 @@ def write_parquet_table(df: DataFrame, path: str, keys: Sequence[str] = (), mode
     order_by_key(df, keys).write.mode(mode).parquet(path)
 
 
-def write_system_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
-    (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, SYSTEM_KEY, mode)
-
-
 def write_area_table(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
     (write_csv_table if fmt == "csv" else write_parquet_table)(df, path, AREA_KEY, mode)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a written CSV table by header name, casting to ``schema``; text stays text."""
+    """Read a written CSV table by header name, casting to ``schema``; text stays text.
+
+    Nulls are stored as nothing and empty text as ``""``.  A null marker that the
+    files never hold keeps the two apart, and quoted text may span lines.
+    """
     raw = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("nullValue", "\u0001")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return raw.select(*conform(raw, schema, safe=True))
@@ -75,23 +78,11 @@ def read_area_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
     return raw.select(*conform(raw, AREA_TABLE))
 
 
-def read_system_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    if fmt == "csv":
-        return read_csv_table(spark, path, SYSTEM_TABLE)
-    raw = spark.read.parquet(path)
-    return raw.select(*conform(raw, SYSTEM_TABLE))
-
-
 def first_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows in key order (a top-k, no full sort)."""
     return order_by_key(df, keys).limit(n)
 
 
-PREVIEW_COLUMNS = ("Zip3", "Contaminant", "MeanConcentration", "MaxConcentration", "State", "NumSystems",
-                   "PopulationServed")
-
-
-def preview(df: DataFrame, n: int = 50, cols: Sequence[str] | None = None, keys: Sequence[str] = AREA_KEY) -> DataFrame:
-    """The first ``n`` area rows in key order, all columns or the listed core ones."""
-    rows = first_rows(df, keys, n)
-    return rows.select(*cols) if cols else rows
+def preview(df: DataFrame, n: int = 50, keys: Sequence[str] = AREA_KEY) -> DataFrame:
+    """The first ``n`` area rows in key order."""
+    return first_rows(df, keys, n)
