@@ -55,6 +55,18 @@ def attach_registry(system_table: DataFrame, registry: DataFrame) -> DataFrame:
     return system_table.join(usable_weights(registry), "PWSID", "inner")
 
 
+def area_measures(weighted: DataFrame, weight: str = WEIGHT) -> list:
+    """Weighted mean and detection rate, and the numbers of results, detections and systems of an area."""
+    systems = F.sum(ONCE) if ONCE in weighted.columns else count_systems("PWSID")
+    return [
+        weighted_mean("MeanConcentration", weight).alias("MeanConcentration"),
+        weighted_mean("DetectionRate", weight).alias("DetectionRate"),
+        total("NumSamples").cast("bigint").alias("NumSamples"),
+        total("NumDetections").cast("bigint").alias("NumDetections"),
+        systems.cast("bigint").alias("NumSystems"),
+    ]
+
+
 def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
     """One row per (Zip3, Contaminant).
 
@@ -67,16 +79,11 @@ def rollup_areas(weighted: DataFrame, weight: str = WEIGHT) -> DataFrame:
     any-flag.
     """
     keys = ["Zip3", "Contaminant"]
-    systems = (F.sum(ONCE) if ONCE in weighted.columns else count_systems("PWSID")).cast("bigint")
     aggs = [
-        weighted_mean("MeanConcentration", weight).alias("MeanConcentration"),
+        *area_measures(weighted, weight),
         weighted_mean("MaxConcentration", weight).alias("MaxConcentration"),
         first_by("MRL", "PWSID").alias("MRL"),
         first_by("Units", "PWSID").alias("Units"),
-        weighted_mean("DetectionRate", weight).alias("DetectionRate"),
-        total("NumSamples").cast("bigint").alias("NumSamples"),
-        total("NumDetections").cast("bigint").alias("NumDetections"),
-        systems.alias("NumSystems"),
         total(weight).cast("double").alias("PopulationServed"),
         total("ServiceConnections").cast("double").alias("ServiceConnections"),
         rollup_response("PriorPFAS").alias("PriorPFAS"),

@@ -33,11 +33,11 @@ def registry_latest(registry: DataFrame) -> DataFrame:
     )
 
 
-def system_population(registry: DataFrame) -> DataFrame:
-    """Per registered PWSID, the population of its latest row, 0 unless parsed and above 0."""
+def system_population(registry: DataFrame, *carry: str) -> DataFrame:
+    """Per registered PWSID, the population of its latest row, 0 unless parsed and above 0; ``carry`` keeps columns."""
     pop = to_number("POPULATION_SERVED_COUNT")
     return registry_latest(registry).select(
-        "PWSID", F.when(pop > 0, pop).otherwise(F.lit(0.0)).alias("Population")
+        "PWSID", *carry, F.when(pop > 0, pop).otherwise(F.lit(0.0)).alias("Population")
     )
 
 

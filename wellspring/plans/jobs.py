@@ -9,12 +9,28 @@ return the table read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.operators import analysis, approx, censored, graph, models, profile, quality
+from wellspring.config import MAXIMUM_LEVELS
+from wellspring.operators import (
+    accounting,
+    analysis,
+    approx,
+    censored,
+    compliance,
+    curation,
+    effects,
+    exposure,
+    fingerprints,
+    graph,
+    models,
+    profile,
+    quality,
+)
 from wellspring.operators.areas import weighted_area_concentration
 from wellspring.operators.geography import (
     area_bridge,
@@ -33,8 +49,8 @@ from wellspring.operators.samples import (
     unit_harmonized_summary,
 )
 from wellspring.operators.survey import survey_features
-from wellspring.plans import pipeline
-from wellspring.schemas import AREA_COLUMNS, AREA_TABLE, SYSTEM_TABLE
+from wellspring.plans import pipeline, releases
+from wellspring.schemas import AREA_COLUMNS, AREA_TABLE, SAMPLE_COLUMNS, SYSTEM_TABLE
 from wellspring.session import remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.tables import read_table
@@ -166,10 +182,10 @@ def drop_unresolved_states_job(spark: SparkSession, folder: str) -> DataFrame:
 # Area table, its profile and variants
 
 def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFrame | None = None,
-                 fmt: str = "csv") -> DataFrame:
+                 fmt: str = "csv", system_fmt: str = "parquet") -> DataFrame:
     """The whole job: publish the system table, then the area table, then its profile.
 
-    The system table is stored as parquet, the area table in ``fmt``.
+    The system table is stored in ``system_fmt``, the area table in ``fmt``.
 
     Each output folder under ``out`` gets a new committed version per run, so
     a rerun after a stop supersedes both tables whole and nothing is deleted.
@@ -182,7 +198,7 @@ def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFr
         summary, staged = staged_summary(spark, folder)
         system = system_table_rows(spark, folder, summary)
     registry = table(spark, folder, "registry")
-    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY).publish(system)
+    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY, system_fmt).publish(system)
     if staged:
         remove_stage(spark, staged)
     area = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, fmt).publish(
@@ -214,8 +230,10 @@ def area_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_table_preview_job(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
-    """The written area table read back with its fixed schema: first ``n`` rows in key order."""
-    area = run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
+    """The saved area table read back with its fixed schema: first ``n`` rows in key order; built only if absent."""
+    out = output_path(spark, folder, "area_job")
+    saved = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, "csv")
+    area = run_area_pipeline(spark, folder, out) if saved.latest() is None else saved.read()
     return sinks.preview(area, n)
 
 
@@ -244,6 +262,19 @@ def area_population_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.describe_numeric(area_rows(spark, folder), "PopulationServed")
 
 
+def row_loss_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and water systems that each exclusion step of the area table removes."""
+    return accounting.row_loss_report(
+        summarize_samples(samples_of(spark, folder)), table(spark, folder, "zips"), table(spark, folder, "registry"))
+
+
+def release_comparison_job(spark: SparkSession, folder: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """What results since ``cutoff`` (default: the newest quarter) changed in the area table."""
+    return releases.release_comparison(
+        spark, samples_of(spark, folder), table(spark, folder, "zips"), table(spark, folder, "registry"),
+        output_path(spark, folder, "release_comparison"), cutoff)
+
+
 def weighted_area_concentration_job(spark: SparkSession, folder: str) -> DataFrame:
     """Population-weighted mean concentration per (Zip3, Contaminant), no exclusions."""
     return weighted_area_concentration(located_of(spark, folder), table(spark, folder, "registry"))
@@ -317,6 +348,23 @@ def sample_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean.unionByName(held).select("SampleID", "PWSID", "Contaminant", "ReportedAt", "Reason")
 
 
+def curated_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one current result per sample and analyte, the rejected rows, and the count of each outcome.
+
+    Every input row is kept, superseded by a later one or rejected.
+    """
+    out = output_path(spark, folder, "curated_results")
+    samples = samples_of(spark, folder)
+    checked = curation.checked_results(samples, table(spark, folder, "analytes"))
+    clean = VersionedTable(spark, f"{out}/clean").publish(curation.curate_results(checked))
+    rejected = VersionedTable(spark, f"{out}/rejected").publish(
+        checked.filter(F.col("Reason").isNotNull()).select(*SAMPLE_COLUMNS, "Reason"))
+    total, kept, refused = samples.count(), clean.count(), rejected.count()
+    counts = [("kept", kept), ("superseded", total - kept - refused), ("rejected", refused)]
+    VersionedTable(spark, f"{out}/counts").publish(spark.createDataFrame(counts, "Outcome string, NumRows bigint"))
+    return clean
+
+
 # Analyses
 
 def population_exposed_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,6 +474,37 @@ def systems_above_limits_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.systems_above_limits(table(spark, folder, "samples"), table(spark, folder, "registry"))
 
 
+def exposure_by_area_and_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, and per ZIP prefix within it, the share of people served by systems detecting each contaminant."""
+    return exposure.exposure_by_area_and_state(located_of(spark, folder), table(spark, folder, "registry"))
+
+
+def national_exposure_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contaminant, the people nationwide served by systems that would detect it, with standard errors."""
+    return exposure.national_exposure_estimate(table(spark, folder, "samples"), table(spark, folder, "registry"))
+
+
+def running_annual_averages_job(spark: SparkSession, folder: str, limits: dict | None = None) -> DataFrame:
+    """Every sampling point's running annual average per quarter, judged against ``limits`` in µg/L."""
+    return compliance.running_annual_averages(samples_of(spark, folder), limits or MAXIMUM_LEVELS)
+
+
+def adjusted_source_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source type and contaminant, the odds ratio of detection adjusted for all other source types."""
+    return effects.adjusted_source_effects(table(spark, folder, "samples"), survey_features(survey_of(spark, folder)))
+
+
+def pfas_fingerprints_job(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Water systems grouped by their mix of PFAS; each group's mean profile is published."""
+    names = [r[0] for r in table(spark, folder, "analytes").select("Contaminant").dropna().distinct().collect()]
+    profiles, staged = stage(spark, fingerprints.pfas_profiles(table(spark, folder, "samples"), names), "profiles")
+    out = output_path(spark, folder, "pfas_fingerprints")
+    clustered = VersionedTable(spark, f"{out}/systems").publish(fingerprints.cluster_profiles(profiles, k))
+    remove_stage(spark, staged)
+    VersionedTable(spark, f"{out}/mean_profiles").publish(fingerprints.mean_profiles(clustered, names))
+    return clustered.select("PWSID", "TotalPFAS", "TopContaminant", "Cluster")
+
+
 def hazard_index_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per system, the PFAS mixture Hazard Index and whether it exceeds 1."""
     return analysis.hazard_index(table(spark, folder, "samples"))

@@ -708,6 +708,129 @@ LATEST_RESULTS = f"""SELECT {ALL_SAMPLE_COLUMNS} FROM (
 ) WHERE rn = 1"""
 
 
+ROW_LOSS_REPORT = f"""WITH {LOCATED},
+{WEIGHTS},
+step0 AS (SELECT s.PWSID, b.Zip3 FROM summary s LEFT JOIN bridge b ON s.PWSID = b.PWSID),
+step2 AS (SELECT * FROM located WHERE {EXCLUDED}),
+step3 AS (SELECT * FROM step2 WHERE {TERRITORY_KEPT}),
+joined AS (SELECT s.PWSID, w.PopulationServed FROM step3 s LEFT JOIN weights w ON s.PWSID = w.PWSID),
+step4 AS (SELECT * FROM joined WHERE PopulationServed > 0),
+moves AS (
+  SELECT 1 AS StepNo, 'no_zip' AS Step, PWSID, 1 AS before, 0 AS after FROM step0
+  UNION ALL SELECT 1, 'no_zip', PWSID, 0, 1 FROM located
+  UNION ALL SELECT 2, 'contaminant', PWSID, 1, 0 FROM located
+  UNION ALL SELECT 2, 'contaminant', PWSID, 0, 1 FROM step2
+  UNION ALL SELECT 3, 'territory', PWSID, 1, 0 FROM step2
+  UNION ALL SELECT 3, 'territory', PWSID, 0, 1 FROM step3
+  UNION ALL SELECT 4, 'no_population', PWSID, 1, 0 FROM joined
+  UNION ALL SELECT 4, 'no_population', PWSID, 0, 1 FROM step4
+),
+systems AS (
+  SELECT StepNo, Step, PWSID, sum(before) AS before, sum(after) AS after FROM moves GROUP BY ALL
+)
+SELECT StepNo, Step, CAST(sum(before) AS BIGINT) AS RowsIn, CAST(sum(before - after) AS BIGINT) AS RowsDropped,
+  CAST(count(*) FILTER (WHERE before > 0 AND after = 0) AS BIGINT) AS SystemsLost
+FROM systems GROUP BY StepNo, Step"""
+
+EXPOSURE_BY_AREA_AND_STATE = f"""WITH {LOCATED},
+{POPULATION},
+rows AS (
+  SELECT State, Zip3, Contaminant, PWSID, NumDetections FROM located
+  UNION ALL SELECT State, NULL, Contaminant, PWSID, NumDetections FROM located
+),
+systems AS (
+  SELECT State, Zip3, Contaminant, PWSID, max(CASE WHEN NumDetections > 0 THEN 1 ELSE 0 END) AS d
+  FROM rows GROUP BY ALL
+)
+SELECT State, Zip3, Contaminant, CAST(count(*) AS BIGINT) AS NumSystems, CAST(sum(d) AS BIGINT) AS NumDetectingSystems,
+  sum(coalesce(Population, 0)) AS PopulationTested, sum(d * coalesce(Population, 0)) AS PopulationDetecting,
+  CASE WHEN sum(coalesce(Population, 0)) > 0
+       THEN sum(d * coalesce(Population, 0)) / sum(coalesce(Population, 0)) END AS ExposedShare
+FROM systems s LEFT JOIN population p ON s.PWSID = p.PWSID GROUP BY State, Zip3, Contaminant"""
+
+FOLDED = "translate(trim({c}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CURATED_RESULTS = f"""WITH named AS (
+  SELECT s.*, row_number() OVER () AS _pos, coalesce(
+    (SELECT min(a.Contaminant) FROM analytes a WHERE a.Contaminant = s.Contaminant),
+    (SELECT min(a.Contaminant) FROM analytes a
+     WHERE {FOLDED.format(c='a.Contaminant')} = {FOLDED.format(c='s.Contaminant')})) AS Analyte
+  FROM samples s
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY SampleID, Analyte ORDER BY ReportedAt DESC, _pos DESC) AS rn
+  FROM named WHERE PWSID IS NOT NULL AND Analyte IS NOT NULL AND ({UGL}) IS NOT NULL
+)
+SELECT SampleID, Analyte AS Contaminant, PWSID, FacilityID, SamplePointID, SampleEventCode,
+  {COLLECTION_DAY} AS CollectionDay, CASE WHEN {ND} THEN 0 ELSE 1 END AS Detected,
+  CASE WHEN {ND} THEN NULL ELSE AnalyticalResultValue / ({UGL}) END AS ValueUgL, MRL / ({UGL}) AS MRLUgL,
+  translate(State, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS State, ReportedAt
+FROM latest WHERE rn = 1"""
+
+RUNNING_ANNUAL_AVERAGES = f"""WITH current AS ({LATEST_RESULTS}),
+limits(name, level) AS (VALUES ('PFOA', 0.004), ('PFOS', 0.004), ('PFHxS', 0.01), ('PFNA', 0.01), ('HFPO-DA', 0.01)),
+judged AS (
+  SELECT PWSID, FacilityID, SamplePointID, Contaminant, level,
+    CAST(date_trunc('quarter', {COLLECTION_DAY}) AS DATE) AS Quarter,
+    CASE WHEN {ND} THEN 0.0 ELSE AnalyticalResultValue / ({UGL}) END AS v
+  FROM current JOIN limits ON Contaminant = name WHERE PWSID IS NOT NULL
+), quarters AS (
+  SELECT PWSID, FacilityID, SamplePointID, Contaminant, level, Quarter, avg(v) AS QuarterMean
+  FROM judged WHERE v IS NOT NULL AND Quarter IS NOT NULL GROUP BY ALL
+)
+SELECT q.PWSID, q.FacilityID, q.SamplePointID, q.Contaminant, q.Quarter, any_value(q.QuarterMean) AS QuarterMean,
+  avg(p.QuarterMean) AS RunningAverage, CAST(count(*) AS INTEGER) AS NumQuarters,
+  CASE WHEN avg(p.QuarterMean) > any_value(q.level) * (1 + 1e-9) THEN 1 ELSE 0 END AS Exceeds
+FROM quarters q JOIN quarters p
+  ON q.PWSID = p.PWSID AND q.FacilityID IS NOT DISTINCT FROM p.FacilityID
+  AND q.SamplePointID IS NOT DISTINCT FROM p.SamplePointID AND q.Contaminant = p.Contaminant
+  AND p.Quarter BETWEEN q.Quarter - INTERVAL 9 MONTH AND q.Quarter
+GROUP BY q.PWSID, q.FacilityID, q.SamplePointID, q.Contaminant, q.Quarter"""
+
+NATIONAL_EXPOSURE_ESTIMATE = f"""WITH {RESULTS},
+{POPULATION},
+systems AS (
+  SELECT p.PWSID, coalesce('=' || r.GW_SW_CODE, '') || (p.Population > 10000) AS stratum, p.Population AS pop
+  FROM population p JOIN registry_latest r ON p.PWSID = r.PWSID WHERE p.Population > 0
+),
+strata AS (SELECT stratum, count(*) AS n_all, sum(pop) AS pop_all FROM systems GROUP BY stratum),
+tested AS (
+  SELECT r.Contaminant, s.PWSID, s.stratum, s.pop, max(r.d) AS d
+  FROM results r JOIN systems s ON r.PWSID = s.PWSID GROUP BY ALL
+),
+ratios AS (
+  SELECT *, sum(pop * d) OVER w / sum(pop) OVER w AS r FROM tested WINDOW w AS (PARTITION BY Contaminant, stratum)
+),
+parts AS (
+  SELECT Contaminant, stratum, count(*) AS n, sum(pop) AS p, any_value(r) AS r, sum((pop * (d - r)) ** 2) AS e2
+  FROM ratios GROUP BY Contaminant, stratum
+),
+terms AS (
+  SELECT Contaminant, n, pop_all, pop_all * r AS estimate,
+    CASE WHEN n = n_all THEN 0 WHEN n > 1 THEN (pop_all / p) ** 2 * (1 - n / n_all) * n / (n - 1) * e2 END AS variance
+  FROM parts JOIN strata USING (stratum)
+)
+SELECT Contaminant, CAST(sum(n) AS BIGINT) AS NumTested, sum(estimate) AS EstimatedPopulation,
+  sum(pop_all) AS CoveredPopulation, sum(estimate) / sum(pop_all) AS EstimatedShare,
+  CASE WHEN count(variance) = count(*) THEN sqrt(sum(variance)) END AS StandardError
+FROM terms GROUP BY Contaminant"""
+
+# The area table of the results before the newest quarter, in the place of all results.
+OLD_SAMPLES = f"""(SELECT * FROM samples WHERE {UTC_DAY} < (SELECT date_trunc('quarter', max({UTC_DAY})) FROM samples))"""
+OLD_AREA = AREA.replace("FROM samples", f"FROM {OLD_SAMPLES}")
+
+RELEASE_COMPARISON = f"""WITH old AS (WITH {OLD_AREA} SELECT * FROM area),
+new AS (WITH {AREA} SELECT * FROM area)
+SELECT coalesce(n.Zip3, o.Zip3) AS Zip3, coalesce(n.Contaminant, o.Contaminant) AS Contaminant,
+  CASE WHEN o.Zip3 IS NULL THEN 'added' WHEN n.Zip3 IS NULL THEN 'removed' ELSE 'changed' END AS Change,
+  o.NumSamples AS OldNumSamples, n.NumSamples AS NewNumSamples,
+  o.NumDetections AS OldNumDetections, n.NumDetections AS NewNumDetections,
+  o.NumSystems AS OldNumSystems, n.NumSystems AS NewNumSystems,
+  o.DetectionRate AS OldDetectionRate, n.DetectionRate AS NewDetectionRate,
+  o.MeanConcentration AS OldMeanConcentration, n.MeanConcentration AS NewMeanConcentration
+FROM old o FULL JOIN new n ON o.Zip3 = n.Zip3 AND o.Contaminant = n.Contaminant
+WHERE (o.NumSamples, o.NumDetections, o.NumSystems) IS DISTINCT FROM (n.NumSamples, n.NumDetections, n.NumSystems)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     names = [
@@ -726,7 +849,8 @@ def reference_sql() -> dict[str, str]:
         "total_pfas_per_sample", "threshold_exceedances", "system_table_incremental", "latest_results",
         "stream_ingest_samples", "stream_running_summary", "stream_weekly_detections", "stream_new_detections",
         "stream_area_refresh", "system_zip_clusters", "systems_above_limits",
-        "hazard_index", "kaplan_meier_mean", "approx_heavy_systems",
+        "hazard_index", "kaplan_meier_mean", "approx_heavy_systems", "row_loss_report", "exposure_by_area_and_state",
+        "curated_results", "running_annual_averages", "national_exposure_estimate", "release_comparison",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL
