@@ -1,6 +1,6 @@
 """Command line: import delimited files, then run the whole job or one named job over the folder.
 
-    python -m wellspring import FOLDER --samples CSV --zips TSV --survey TSV --registry CSV [--encoding NAME]
+    python -m wellspring import FOLDER --samples CSV --zips TSV --survey TSV --registry CSV [--encoding NAME] [--multi-line]
     python -m wellspring run INPUT OUTPUT [--format csv|parquet]
     python -m wellspring show NAME INPUT [--rows N]
 """
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in TABLES:
         load.add_argument(f"--{name}", required=True)
     load.add_argument("--encoding", default="UTF-8")
+    load.add_argument("--multi-line", action="store_true", help="quoted text may hold line breaks")
     run = sub.add_parser("run", help="write the system table, area table and profile")
     run.add_argument("input")
     run.add_argument("output")
@@ -35,7 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "import":
-        delimited.import_files(spark, {name: getattr(args, name) for name in TABLES}, args.folder, args.encoding)
+        files = {name: getattr(args, name) for name in TABLES}
+        delimited.import_files(spark, files, args.folder, args.encoding, args.multi_line)
     elif args.command == "run":
         area = jobs.run_area_pipeline(spark, args.input, args.output, fmt=args.format)
         print(f"area table: {area.count()} rows in {args.output}/area_table")

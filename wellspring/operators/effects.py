@@ -82,11 +82,13 @@ def adjusted_source_effects(samples: DataFrame, features: DataFrame,
         group = group.sort_values("pattern")
         patterns, systems, hits = (group[c].to_numpy() for c in ("pattern", "systems", "hits"))
         if not 0 < hits.sum() < systems.sum():
-            return pd.DataFrame({"SourceCode": [], "Contaminant": [], "NumWithSource": [], "OddsRatio": []})
+            return pd.DataFrame(columns=["SourceCode", "Contaminant", "NumWithSource", "OddsRatio"])
         weights = fit_ridge_logistic(patterns, systems, hits, width)
         having = [int(systems[(patterns >> i) & 1 == 1].sum()) for i in range(width)]
         return pd.DataFrame({
-            "SourceCode": names, "Contaminant": group["Contaminant"].iloc[0], "NumWithSource": having,
+            "SourceCode": pd.Series(names, dtype=object),
+            "Contaminant": pd.Series([group["Contaminant"].iloc[0]] * width, dtype=object),
+            "NumWithSource": having,
             "OddsRatio": np.where(np.array(having) > 0, np.exp(weights[1:]), 1.0),
         })
 

@@ -51,8 +51,9 @@ from wellspring.operators.samples import (
 from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline, releases
 from wellspring.schemas import AREA_COLUMNS, AREA_TABLE, SAMPLE_COLUMNS, SYSTEM_TABLE
-from wellspring.session import remove_stage, stage, work_path
+from wellspring.session import fresh_path, remove_stage, stage, work_path
 from wellspring.sources import sinks
+from wellspring.sources.delimited import import_files
 from wellspring.sources.tables import read_table
 from wellspring.streaming import incremental
 from wellspring.streaming import queries as streams
@@ -224,6 +225,15 @@ def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
 
 
+def area_table_from_files(spark: SparkSession, files: dict[str, str], out: str) -> DataFrame:
+    """The whole job on the programme's delimited files; system and area table are written with a header under ``out``."""
+    imported = fresh_path(spark, "imported")
+    import_files(spark, files, imported, multi_line=True)
+    area = run_area_pipeline(spark, imported, out, system_fmt="csv")
+    remove_stage(spark, imported)
+    return area
+
+
 def area_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The area table as a lazy plan, for queries built on top of it."""
     return pipeline.area_table(system_table_rows(spark, folder), table(spark, folder, "registry"))

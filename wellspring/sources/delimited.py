@@ -83,16 +83,17 @@ def read_samples(spark: SparkSession, path: str, *, sep: str = ",", encoding: st
 
 
 def read_zips(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
-                  null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                  multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """ZIP codes served by each system, all text."""
-    raw = _read_text(spark, path, sep, encoding, False)
+    raw = _read_text(spark, path, sep, encoding, multi_line)
     return raw.select(*_typed(raw, ZIPS, null_tokens, None))
 
 
 def read_survey(spark: SparkSession, path: str, *, sep: str = "\t", encoding: str = "UTF-8",
-                    null_tokens: Sequence[str] = NULL_TOKENS, with_order: bool = True) -> DataFrame:
+                    multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS,
+                    with_order: bool = True) -> DataFrame:
     """Survey answers, one row per answer, with ``_seq`` for first-answer ties."""
-    raw = _read_text(spark, path, sep, encoding, False)
+    raw = _read_text(spark, path, sep, encoding, multi_line)
     cols = _typed(raw, SURVEY, null_tokens, None)
     if with_order:
         cols.append(_csv_order())
@@ -100,23 +101,26 @@ def read_survey(spark: SparkSession, path: str, *, sep: str = "\t", encoding: st
 
 
 def read_registry(spark: SparkSession, path: str, *, sep: str = ",", encoding: str = "UTF-8",
-                      null_tokens: Sequence[str] = NULL_TOKENS,
+                      multi_line: bool = False, null_tokens: Sequence[str] = NULL_TOKENS,
                       columns: Sequence[str] | None = None) -> DataFrame:
     """Registry extract as text; by default every registry column the schema knows."""
-    raw = _read_text(spark, path, sep, encoding, False)
+    raw = _read_text(spark, path, sep, encoding, multi_line)
     return raw.select(*_typed(raw, REGISTRY, null_tokens, columns))
 
 
-def import_files(spark: SparkSession, files: Mapping[str, str], folder: str, encoding: str = "UTF-8") -> None:
+def import_files(spark: SparkSession, files: Mapping[str, str], folder: str, encoding: str = "UTF-8",
+                 multi_line: bool = False) -> None:
     """Convert the programme's files once into the parquet tables that every job reads.
 
     ``files`` maps ``samples``, ``zips``, ``survey`` and ``registry`` to paths.
+    Set ``multi_line`` when quoted text may hold line breaks; each file is then
+    read by one task.
     Results and answers keep their input order, which "first" values depend
     on.  An existing table is never replaced.
     """
     readers = {"samples": read_samples, "zips": read_zips, "survey": read_survey, "registry": read_registry}
     for name, path in files.items():
-        rows = readers[name](spark, path, encoding=encoding)
+        rows = readers[name](spark, path, encoding=encoding, multi_line=multi_line)
         if ORDER in rows.columns:
             rows = rows.orderBy(ORDER).drop(ORDER)
         rows.write.parquet(table_path(folder, name))
