@@ -166,6 +166,18 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("length", [1e4, 1e12])
+def test_one_long_vector_hides_no_neighbours(spark, length):
+    vectors = np.random.default_rng(6).normal(size=(1000, 8))
+    vectors[3] *= length
+    frame = spark.createDataFrame([(k, own.tolist()) for k, own in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).toPandas().groupby("query_id")["vec_id"].apply(set)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(set(np.argsort(-scores[query])[:20]) & own) for query, own in found.items()]
+    assert len(hits) == 50 and set(map(len, found)) == {20} and np.mean(hits) / 20 > 0.95
+
+
 def test_near_duplicate_groups_equal_a_plain_search(spark):
     chance = random.Random(3)
     base = words(chance, 300)

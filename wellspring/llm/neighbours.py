@@ -8,6 +8,8 @@ shard's graph with a beam; the nearest of all shards are its answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -20,20 +22,52 @@ from wellspring.session import stage
 SHARD_SIZE, QUERY_BLOCK, LINKS, BEAM, RELAX = 4000, 2000, 32, 64, 1.2
 
 
-def beam_search(vectors: np.ndarray, links: np.ndarray, entry: int, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all queries side by side: the ``beam`` nearest nodes found (-1: none), nearest first, and their squared distances.
+class Sphere:
+    """Vectors with one more component that gives all the same length, so that the nearest has the largest inner product.
 
-    ``links`` has one row of node numbers per node, filled up with -1.
+    Where one vector is far longer than the rest, their extra components are
+    huge and almost equal.  Differences are therefore taken first and squared
+    then, the extra one from the squared lengths.
+    """
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, self.squares = vectors, (vectors**2).sum(axis=1)
+        self.rest = np.sqrt(self.squares.max() - self.squares)
+
+    def steps(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The differences between each of ``points`` and the nodes in its row of ``others``."""
+        both = self.rest[others] + self.rest[points][:, None]
+        extra = (self.squares[points][:, None] - self.squares[others]) / np.where(both > 0, both, 1)
+        found = np.empty((*others.shape, self.vectors.shape[1] + 1))
+        np.subtract(self.vectors[others], self.vectors[points][:, None], out=found[:, :, :-1])
+        found[:, :, -1] = extra
+        return found
+
+    def apart(self, points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The squared lengths of these differences."""
+        steps = self.steps(points, others)
+        return np.einsum("pod,pod->po", steps, steps)
+
+    def middle(self) -> int:
+        """The node nearest to the mean."""
+        return int((((self.vectors - self.vectors.mean(axis=0)) ** 2).sum(axis=1) + (self.rest - self.rest.mean()) ** 2).argmin())
+
+
+def beam_search(far_from: Callable[[np.ndarray, np.ndarray], np.ndarray], count: int, links: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+    """For ``count`` queries side by side: the ``beam`` nearest nodes found (-1: none), nearest first.
+
+    ``far_from`` gives, for some query numbers and a row of nodes for each,
+    values that grow with the distance.  ``links`` has one row of node numbers
+    per node, filled up with -1.  Walks start from all ``entries``, at most ``beam``.
     """
-    count = len(queries)
     lines = np.arange(count)
-    seen = np.zeros((count, len(vectors) + 1), bool)
-    seen[:, [entry, -1]] = True
+    seen = np.zeros((count, len(links) + 1), bool)
+    seen[:, [*entries, -1]] = True
     nodes = np.full((count, beam), -1)
-    far = np.full((count, beam), np.inf, np.float32)
+    far = np.full((count, beam), np.inf)
     opened = np.ones((count, beam), bool)
-    nodes[:, 0], far[:, 0], opened[:, 0] = entry, ((queries - vectors[entry]) ** 2).sum(axis=1), False
-    norms, own = (vectors**2).sum(axis=1), (queries**2).sum(axis=1)
+    nodes[:, : len(entries)], opened[:, : len(entries)] = entries, False
+    far[:, : len(entries)] = far_from(lines, nodes[:, : len(entries)])
     while len(lines):
         best = np.where(opened[lines], np.inf, far[lines]).argmin(axis=1)
         going = ~opened[lines, best]
@@ -44,26 +78,23 @@ def beam_search(vectors: np.ndarray, links: np.ndarray, entry: int, queries: np.
         near = links[nodes[lines, best]]
         fresh = ~seen[lines[:, None], near]
         seen[lines[:, None], near] = True
-        distance = norms[near] + own[lines, None] - 2 * np.matmul(vectors[near], queries[lines, :, None])[:, :, 0]
-        all_far = np.concatenate([far[lines], np.where(fresh, distance, np.inf)], axis=1)
+        all_far = np.concatenate([far[lines], np.where(fresh, far_from(lines, near), np.inf)], axis=1)
         order = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
         far[lines] = np.take_along_axis(all_far, order, axis=1)
         nodes[lines] = np.take_along_axis(np.concatenate([nodes[lines], near], axis=1), order, axis=1)
         marks = np.concatenate([opened[lines], ~fresh], axis=1)
         opened[lines] = np.take_along_axis(marks, order, axis=1) | np.isinf(far[lines])
-    return np.where(np.isinf(far), -1, nodes), far
+    return np.where(np.isinf(far), -1, nodes)
 
 
-def robust_prune(vectors: np.ndarray, points: np.ndarray, proposed: np.ndarray, links: int) -> np.ndarray:
+def robust_prune(sphere: Sphere, points: np.ndarray, proposed: np.ndarray, links: int) -> np.ndarray:
     """For each point, up to ``links`` proposals, nearest first, none of them much nearer to a kept one than to the point."""
     proposed = np.where(proposed == points[:, None], -1, proposed)
     order = np.sort(proposed, axis=1)
     order[:, 1:][order[:, 1:] == order[:, :-1]] = -1
-    there = vectors[order]
-    to_point = ((there - vectors[points][:, None]) ** 2).sum(axis=2)
-    to_point[order < 0] = np.inf
-    norms = (there**2).sum(axis=2)
-    between = norms[:, :, None] + norms[:, None, :] - 2 * np.matmul(there, there.transpose(0, 2, 1))
+    there = sphere.steps(points, order)
+    squares = np.einsum("pod,pod->po", there, there)
+    to_point = np.where(order < 0, np.inf, squares)
     kept, lines, left = np.full((len(points), links), -1), np.arange(len(points)), to_point.copy()
     for place in range(links):
         nearest = left.argmin(axis=1)
@@ -71,15 +102,17 @@ def robust_prune(vectors: np.ndarray, points: np.ndarray, proposed: np.ndarray,
         if not found.any():
             break
         kept[found, place] = order[lines, nearest][found]
-        left[RELAX * between[lines, nearest] <= to_point] = np.inf
+        # seen from the point, rounding is small beside the distances that are compared
+        between = squares + squares[lines, nearest][:, None] - 2 * np.matmul(there, there[lines, nearest][:, :, None])[:, :, 0]
+        left[RELAX * between <= to_point] = np.inf
         left[lines, nearest] = np.inf
     return kept
 
 
 def build_graph(vectors: np.ndarray, links: int = LINKS, beam: int = BEAM, batch: int = 256) -> tuple[np.ndarray, int]:
     """Links of every vector, and the node nearest to the mean, where searches start."""
-    count = len(vectors)
-    entry = int(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1).argmin())
+    count, sphere = len(vectors), Sphere(vectors)
+    entry = sphere.middle()
     graph = np.full((count, links), -1)
     if count <= links + 1:  # everything can be linked
         return np.array([[k for k in range(count) if k != own] + [-1] * (links + 1 - count) for own in range(count)], int).reshape(count, links), entry
@@ -88,8 +121,8 @@ def build_graph(vectors: np.ndarray, links: int = LINKS, beam: int = BEAM, batch
     at, size = 1, 1
     while at < count:
         points = order[at : at + size]
-        found, _ = beam_search(vectors, graph, entry, vectors[points], beam)
-        graph[points] = robust_prune(vectors, points, np.concatenate([found, graph[points]], axis=1), links)
+        found = beam_search(lambda lines, nodes: sphere.apart(points[lines], nodes), len(points), graph, np.array([entry]), beam)
+        graph[points] = robust_prune(sphere, points, np.concatenate([found, graph[points]], axis=1), links)
         source, place = np.nonzero(graph[points] >= 0)
         target, source = graph[points][source, place], points[source]
         by_target = np.argsort(target, kind="stable")
@@ -101,25 +134,18 @@ def build_graph(vectors: np.ndarray, links: int = LINKS, beam: int = BEAM, batch
             own = slice(first, first + batch)
             width = counts[own].max()
             merged = np.concatenate([graph[touched[own]], back[own, :width]], axis=1)
-            graph[touched[own]] = robust_prune(vectors, touched[own], merged, links)
+            graph[touched[own]] = robust_prune(sphere, touched[own], merged, links)
         at += size
         size = min(2 * size, batch)
     return graph, entry
 
 
-def on_one_sphere(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Vectors with one more component that gives all the same length, so that the nearest has the largest inner product."""
-    rest = np.sqrt(np.maximum(longest**2 - (vectors.astype(np.float64) ** 2).sum(axis=1), 0))
-    return np.concatenate([vectors, rest[:, None]], axis=1).astype(np.float32)
-
-
 def build_shard(index: pd.DataFrame) -> pd.DataFrame:
     """One row with the packed vectors and graph of a shard."""
     vectors = np.stack(index["embedding"].to_numpy()).astype(np.float64)
-    longest = float(np.sqrt((vectors**2).sum(axis=1).max()))
-    graph, entry = build_graph(on_one_sphere(vectors, longest))
+    graph, entry = build_graph(vectors)
     packed = [index["member"].to_numpy(np.int64).tobytes(), vectors.tobytes(), graph.astype(np.int32).tobytes()]
-    return pd.DataFrame([[index["shard"].iloc[0], entry, longest, *packed]], columns=["shard", "entry", "longest", "members", "vectors", "links"])
+    return pd.DataFrame([[index["shard"].iloc[0], entry, *packed]], columns=["shard", "entry", "members", "vectors", "links"])
 
 
 def search_shard(shards: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> pd.DataFrame:
@@ -129,12 +155,15 @@ def search_shard(shards: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> p
         members = np.frombuffer(shard.members, np.int64)
         vectors = np.frombuffer(shard.vectors).reshape(len(members), -1)
         links = np.frombuffer(shard.links, np.int32).reshape(len(members), -1)
-        sphere = on_one_sphere(vectors, shard.longest)
+        # few links lead to vectors that are much longer than the rest, yet they are the answers of many queries
+        longest = np.argsort(-(vectors**2).sum(axis=1), kind="stable")[: BEAM - 1]
+        entries = np.union1d(longest, [shard.entry])
         for first in range(0, len(queries), 500):
             own = queries.iloc[first : first + 500]
             wanted = np.stack(own["embedding"].to_numpy())
-            scaled = wanted * (shard.longest / np.sqrt((wanted**2).sum(axis=1, keepdims=True)))
-            found, _ = beam_search(sphere, links, shard.entry, np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32), max(BEAM, 2 * nearest))
+            found = beam_search(
+                lambda lines, nodes: -np.matmul(vectors[nodes], wanted[lines, :, None])[:, :, 0], len(own), links, entries, max(BEAM, 2 * nearest)
+            )
             line, place = np.nonzero(found >= 0)
             node = found[line, place]
             scores = np.einsum("nd,nd->n", wanted[line], vectors[node])
@@ -172,7 +201,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 20, s
     wanted = rows.where(queries)
     blocks = max(1, -(-wanted.count() // QUERY_BLOCK))
 
-    kind = "shard int, entry int, longest double, members binary, vectors binary, links binary"
+    kind = "shard int, entry int, members binary, vectors binary, links binary"
     dealt = index.withColumn("shard", F.pmod("member", F.lit(shards)).cast("int"))
     graphs, _ = stage(spark, dealt.groupBy("shard").applyInPandas(build_shard, kind), "graphs")
     each_block = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
