@@ -133,6 +133,15 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert quality.score_quality(odd(spark), model).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_quality_threshold_follows_all_labels(spark):
+    # made-up documents: one in ten is bad, and a third of the bad ones read like good ones; no two of these have the same length
+    chance = random.Random(2)
+    rows = [(k, "BUY BUY NOW !! " * 9 if k % 10 == 0 and k % 30 else " ".join(words(chance, 20 + k)), int(k % 10 > 0)) for k in range(1200)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.fit_quality(frame.select("doc_id", "text"), frame.select("doc_id", "quality"), per_label=100)
+    assert quality.score_quality(frame, model).where("predicted = 0").count() == 120
+
+
 def test_shards(spark):
     rows = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text")).union(odd(spark).select("doc_id", "text"))
     found = hash_tree.shard_documents(rows, parts=8).toPandas()

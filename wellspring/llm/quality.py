@@ -9,8 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.functions.ordered import exact_quantiles
 from wellspring.llm.samples import sampled_ids
 from wellspring.llm.texts import scan_texts
+from wellspring.session import remove_stage, stage
 
 WORD = re.compile(r"\w+")
 #: Scores from here on mean good quality.
@@ -50,7 +52,7 @@ class PreferenceModel:
 
 
 def train_preferences(features: np.ndarray, labels: np.ndarray, pairs: int = 40_000, steps: int = 300) -> PreferenceModel:
-    """Logistic loss on the feature differences of random (better, worse) pairs."""
+    """Logistic loss on the feature differences of random (better, worse) pairs; the threshold is still open."""
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
     better, worse = features[labels == 1], features[labels == 0]
     chance = np.random.default_rng(5)
@@ -60,14 +62,34 @@ def train_preferences(features: np.ndarray, labels: np.ndarray, pairs: int = 40_
         for _ in range(steps):
             miss = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
             weights += 1.0 * (gaps.T @ miss / pairs - 0.001 * weights)
-    model = PreferenceModel(weights, centre, scale, 0.0)
-    strengths = np.sort(model.strengths(features))
-    model.threshold = float(np.quantile(strengths, np.mean(labels == 0), method="midpoint")) if len(better) else np.inf
-    return model
+    return PreferenceModel(weights, centre, scale, np.inf)
+
+
+def separating_strength(documents: DataFrame, labels: DataFrame, model: PreferenceModel) -> float:
+    """The strength below which as many labelled documents lie as have label 0; infinite without any of label 1.
+
+    It is taken over all labelled documents, since a sample with a bound for
+    each label has other shares of them.
+    """
+
+    def make():
+        return lambda texts: [model.strengths(np.array(list(map(text_features, texts))))]
+
+    label_of = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    found = scan_texts(documents.where(F.col("doc_id").isNotNull()), {"strength": "double"}, make).join(label_of, "doc_id")
+    strengths, staged = stage(documents.sparkSession, found.select("strength", "quality"), "strengths")
+    good = strengths.agg(F.avg("quality")).first()[0]
+    threshold = exact_quantiles(strengths, [], "strength", [1 - good]).first()["q"][0] if good else np.inf
+    remove_stage(documents.sparkSession, staged)
+    return threshold
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> PreferenceModel | None:
-    """Train on at most ``per_label`` documents with each value of ``labels.quality``; None without any."""
+    """A model for ``labels.quality``; None without any labelled document.
+
+    Weights are trained on at most ``per_label`` documents with each label, the
+    threshold is taken from all labelled ones.
+    """
     wanted = sampled_ids(labels.where(F.col("quality").isin(0, 1)), "quality", per_label)
     if not wanted:
         return None
@@ -76,7 +98,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500)
     found = sorted((row["doc_id"], row["features"]) for row in found.collect())
     if not found:
         return None
-    return train_preferences(np.array([own for _, own in found]), np.array([wanted[doc_id] for doc_id, _ in found]))
+    model = train_preferences(np.array([own for _, own in found]), np.array([wanted[doc_id] for doc_id, _ in found]))
+    model.threshold = separating_strength(documents, labels, model)
+    return model
 
 
 def score_quality(documents: DataFrame, model: PreferenceModel | None, carry=("doc_id",)) -> DataFrame:
