@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wellspring.config import NULL_TOKENS
+from wellspring.plans import jobs
 from wellspring.schemas import AREA_COLUMNS
 from wellspring.sources import delimited, sinks
 
@@ -67,3 +68,12 @@ def test_stored_csv_keeps_empty_text_nulls_quotes_and_line_breaks(spark, tmp_pat
     sinks.write_csv_table(df, out, ["id"])
     stored = {r["id"]: r["text"] for r in sinks.read_csv_table(spark, out, df.schema).collect()}
     assert stored == dict(enumerate(texts))
+
+
+@pytest.mark.parametrize("options, expected", [({}, True), ({"multi_line": False}, False)])
+def test_files_without_line_breaks_can_be_split(spark, monkeypatch, options, expected):
+    read = []
+    monkeypatch.setattr(jobs, "import_files", lambda *args, multi_line: read.append(multi_line))
+    monkeypatch.setattr(jobs, "run_area_pipeline", lambda *args, **kwargs: None)
+    jobs.area_table_from_files(spark, {}, "unused", **options)
+    assert read == [expected]

@@ -225,10 +225,14 @@ def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_area_pipeline(spark, folder, output_path(spark, folder, "area_job"))
 
 
-def area_table_from_files(spark: SparkSession, files: dict[str, str], out: str) -> DataFrame:
-    """The whole job on the programme's delimited files; system and area table are written with a header under ``out``."""
+def area_table_from_files(spark: SparkSession, files: dict[str, str], out: str, multi_line: bool = True) -> DataFrame:
+    """The whole job on the programme's delimited files; system and area table are written with a header under ``out``.
+
+    Turn ``multi_line`` off for files without line breaks in quoted text: a
+    large file is then read by many tasks instead of one.
+    """
     imported = fresh_path(spark, "imported")
-    import_files(spark, files, imported, multi_line=True)
+    import_files(spark, files, imported, multi_line=multi_line)
     area = run_area_pipeline(spark, imported, out, system_fmt="csv")
     remove_stage(spark, imported)
     return area
