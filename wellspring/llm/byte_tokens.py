@@ -55,11 +55,14 @@ class Remembered(dict):
 
 
 class ByteTokenizer:
-    def __init__(self, path: str):
+    """Ids of a byte-level BPE file; without ``find_special``, names of special tokens in a text are plain text."""
+
+    def __init__(self, path: str, find_special: bool = True):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not find_special
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if find_special else []
         self.pre_tokens = Remembered(self._pre_token)
         self.plain = Remembered(self._cut)
         self.spaced = Remembered(self._spaced)

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.llm import decontamination, hash_tree, languages, licenses, neighbours, quality, simhash, token_counts, token_files, transducer
+from wellspring.llm import (
+    alignment,
+    centroids,
+    decontamination,
+    hash_tree,
+    languages,
+    licenses,
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    token_files,
+    transducer,
+)
 from wellspring.llm.samples import id_remainder
 from wellspring.llm.texts import read_documents
 from wellspring.session import fresh_path
@@ -68,3 +82,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every document."""
     return decontamination.find_leaks(read_documents(spark, folder), read_documents(spark, folder, "benchmark"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 16 clusters, with the spread of each."""
+    return centroids.cluster_vectors(read_documents(spark, folder, "embeddings"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, as places, and how many of them belong to few sources."""
+    found = secrets.scan_secrets(read_documents(spark, folder))
+    digest = F.sha2(secrets.told(F.col("plain")), 256)
+    return found.select("doc_id", *secrets.count_kinds("plain"), digest.alias("base_sha256"), secrets.told(F.col("spans")).alias("spans"), "n_specific", "n_copied")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    return alignment.align_tokenizers(read_documents(spark, folder))
