@@ -11,9 +11,7 @@ from wellspring.__main__ import main
 from wellspring.config import SOURCE_COLUMNS
 from wellspring.operators.geography import detections_by_contaminant
 from wellspring.plans import jobs, pipeline
-from wellspring.schemas import AREA_TABLE
-from wellspring.sources import delimited
-from wellspring.streaming.store import VersionedTable
+from wellspring.sources import delimited, sinks
 
 # Made-up results, ZIP codes, survey answers and registry rows for the test.
 SAMPLES = """
@@ -188,7 +186,7 @@ def test_import_then_run_from_the_command_line(spark, tmp_path, capsys):
     main(["import", f"{tmp_path}/tables", *files])
     main(["run", f"{tmp_path}/tables", f"{tmp_path}/out"])
     assert "4 rows" in capsys.readouterr().out
-    area = VersionedTable(spark, f"{tmp_path}/out/area_table", AREA_TABLE, fmt="csv").read()
+    area = sinks.read_area_table(spark, f"{tmp_path}/out/area_table")
     check(area.collect(), EXPECTED_AREA, ("Zip3", "Contaminant"))
 
 

@@ -70,6 +70,48 @@ def test_stored_csv_keeps_empty_text_nulls_quotes_and_line_breaks(spark, tmp_pat
     assert stored == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_replaced_tables_are_whole_after_reruns_and_stops(spark, tmp_path, monkeypatch, fmt):
+    out = f"{tmp_path}/table"
+
+    def write_and_read(first: int) -> None:
+        df = spark.range(first, first + 5, numPartitions=2).selectExpr("id", "'x' AS text")
+        stored = sinks.replace_table(df, out, schema=df.schema, fmt=fmt)
+        plain = spark.read.option("header", True).format(fmt).load(out)
+        for found in (stored, plain):
+            assert found.columns == ["id", "text"] and sorted(int(r["id"]) for r in found.collect()) == list(range(first, first + 5))
+
+    write_and_read(0)
+    write_and_read(10)
+    moves = []
+
+    def stop_at_second_move(*args, **kwargs):
+        if moves:
+            raise KeyboardInterrupt
+        moves.append(args)
+        move(*args, **kwargs)
+
+    move = sinks._move_parts
+    monkeypatch.setattr(sinks, "_move_parts", stop_at_second_move)
+    with pytest.raises(KeyboardInterrupt):
+        write_and_read(20)
+    assert not sinks.is_complete(spark, out)
+    monkeypatch.undo()
+    write_and_read(30)
+    assert sinks.is_complete(spark, out)
+
+
+def test_area_jobs_leave_one_table_in_their_folders(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for job, name in ((jobs.system_table_job, "system_table"), (jobs.area_table_job, "area_job/area_table")):
+        job(spark, folder)
+        rows = job(spark, folder).count()
+        plain = spark.read.format("csv" if "area" in name else "parquet").option("header", True).load(jobs.output_path(spark, folder, name))
+        assert plain.count() == rows > 0
+    core = jobs.area_table_preview_job(spark, folder, n=5, columns=sinks.CORE_COLUMNS)
+    assert core.columns == list(sinks.CORE_COLUMNS) and core.count() == 5
+
+
 @pytest.mark.parametrize("options, expected", [({}, True), ({"multi_line": False}, False)])
 def test_files_without_line_breaks_can_be_split(spark, monkeypatch, options, expected):
     read = []

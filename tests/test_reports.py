@@ -11,7 +11,6 @@ from tests.tables import stamp, write
 from wellspring.operators.effects import fit_ridge_logistic
 from wellspring.operators.fingerprints import pfas_profiles
 from wellspring.plans import jobs
-from wellspring.streaming.store import VersionedTable
 
 
 def test_row_losses_follow_the_steps(spark, folder):
@@ -60,9 +59,9 @@ def test_curated_results_account_for_every_row(spark, folder):
     assert (rows["PFOA"]["ValueUgL"], rows["PFOA"]["CollectionDay"], rows["PFOA"]["State"]) == (0.008, None, "TX")
     assert (rows["PFOS"]["ValueUgL"], rows["PFOS"]["MRLUgL"], rows["PFOS"]["Detected"]) == (None, 0.004, 0)
     out = jobs.output_path(spark, folder, "curated_results")
-    counts = dict(map(tuple, VersionedTable(spark, f"{out}/counts").read().collect()))
+    counts = dict(map(tuple, spark.read.parquet(f"{out}/counts").collect()))
     assert counts == {"kept": 2, "superseded": 1, "rejected": 3}
-    reasons = {r["Reason"] for r in VersionedTable(spark, f"{out}/rejected").read().collect()}
+    reasons = {r["Reason"] for r in spark.read.parquet(f"{out}/rejected").collect()}
     assert reasons == {"missing_pwsid", "unknown_contaminant", "bad_units"}
 
 
@@ -136,7 +135,7 @@ def test_no_system_is_nearer_to_another_fingerprint(spark, data_root):
     to_own = distances[np.arange(len(own)), np.searchsorted(labels, own)]
     assert (to_own - distances.min(axis=1)).max() < 1e-6
     assert (to_own**2).sum() < 0.58 * ((points - points.mean(axis=0)) ** 2).sum()
-    stored = VersionedTable(spark, jobs.output_path(spark, folder, "pfas_fingerprints") + "/mean_profiles").read()
+    stored = spark.read.parquet(jobs.output_path(spark, folder, "pfas_fingerprints") + "/mean_profiles")
     assert stored.count() == len(labels) * len(names)
 
 

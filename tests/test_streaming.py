@@ -164,3 +164,46 @@ def test_ingest_keeps_old_rows_and_drops_late_repeats_of_a_table_in_parts(spark,
         (tmp_path / "samples.parquet").rename(table / f"part-{number}.parquet")
         found = streams.ingest_results(spark, str(tmp_path / "in"), str(tmp_path / "store"))
         assert found.count() == min(number + 1, 2)
+
+
+def test_alerts_take_the_earliest_detection_of_all_waiting_files(spark, tmp_path):
+    """Invented results: the file read last holds the detection reported first."""
+    source = tmp_path / "landing"
+    source.mkdir()
+    for number, rows in enumerate([[_row(5, "A", "PFOA", "=", 1.0)], [_row(2, "A", "PFOA", "=", 2.0)]]):
+        write(str(tmp_path), "samples", rows)
+        (tmp_path / "samples.parquet").rename(source / f"samples-{number}.parquet")
+    found = {
+        files: streams.new_detection_alerts(spark, str(source), f"{tmp_path}/{files}", max_files=files).first()["SampleID"]
+        for files in (None, 1)
+    }
+    assert found == {None: "S2", 1: "S5"}  # one file a batch shows what a split backlog would do
+
+
+def test_stored_tables_follow_changes_that_keep_the_number_of_rows(spark, tmp_path):
+    """Invented rows of which one changes or moves at a time; every stored table must equal a rebuild."""
+    rows = [_row(1, "A", "PFOA", "=", 1.0), _row(2, "B", "PFOA", "=", 2.0), _row(1, "A", "PFOA", "=", 5.0, sample="S1")]
+    rows[2]["ReportedAt"] = dt.datetime(2025, 5, 1, tzinfo=dt.timezone.utc)
+    tables = {
+        "samples": rows, "zips": [{"PWSID": "A", "ZIPCODE": "75001"}, {"PWSID": "B", "ZIPCODE": "76001"}],
+        "survey": [{"PWSID": "A", "AdditionalDataElement": "PFASOccurrence", "Response": "Yes"}],
+        "registry": [{"PWSID": "A", "SUBMISSIONYEARQUARTER": "2025Q1", "POPULATION_SERVED_COUNT": "10"},
+                     {"PWSID": "A", "SUBMISSIONYEARQUARTER": "2025Q2", "POPULATION_SERVED_COUNT": "20"}],
+        "analytes": [],
+    }
+    changes = [
+        ("zips", 1, {"ZIPCODE": "90001"}), ("survey", 0, {"Response": "No"}), ("samples", 0, {"AnalyticalResultValue": 7.0}),
+        ("registry", 1, {"POPULATION_SERVED_COUNT": "30"}), ("registry", 1, {"PWSID": "B"}),
+        ("samples", 2, {"PWSID": "B", "SampleID": "S9"}),  # the older version of S1 is current again
+    ]
+    data = str(tmp_path)
+    for name, number, change in [("zips", 0, {}), *changes]:
+        tables[name][number] |= change
+        for table, own in tables.items():
+            if table == name or not change:
+                write(data, table, own)
+        con = duck(data)
+        assert not diff(jobs.system_table_incremental_job(spark, data), con, SQL["system_table"])
+        assert not diff(jobs.latest_results_job(spark, data), con, SQL["latest_results"])
+        assert not diff(jobs.registry_latest_job(spark, data), con, SQL["registry_latest"])
+        assert jobs.area_table_preview_job(spark, data).collect() == sorted(jobs.area_rows(spark, data).collect())

@@ -11,4 +11,4 @@ built-ins, so Catalyst plans it and the same code runs on a laptop or a
 cluster.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +55,9 @@ from wellspring.schemas import AREA_COLUMNS, AREA_TABLE, SAMPLE_COLUMNS, SYSTEM_
 from wellspring.session import fresh_path, remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.delimited import import_files
-from wellspring.sources.tables import read_table
+from wellspring.sources.tables import files_mark, read_table
 from wellspring.streaming import incremental
 from wellspring.streaming import queries as streams
-from wellspring.streaming.store import VersionedTable
 
 
 def folder_tag(folder: str) -> str:
@@ -151,16 +151,10 @@ def system_table_rows(spark: SparkSession, folder: str, summary: DataFrame | Non
     return pipeline.system_rows(located_of(spark, folder, summary), survey_of(spark, folder), **options)
 
 
-def published(spark: SparkSession, path: str, schema, keys, fmt: str = "parquet") -> VersionedTable:
-    """An output folder where each run publishes a new committed version."""
-    return VersionedTable(spark, path, schema, fmt=fmt, keys=keys)
-
-
 def system_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the system table, publish it (superseding earlier output) and return it from storage."""
+    """Build the system table, write it in the place of earlier output and return it from storage."""
     summary, staged = staged_summary(spark, folder)
-    out = published(spark, output_path(spark, folder, "system_table"), SYSTEM_TABLE, sinks.SYSTEM_KEY)
-    stored = out.publish(system_table_rows(spark, folder, summary))
+    stored = sinks.replace_table(system_table_rows(spark, folder, summary), output_path(spark, folder, "system_table"), sinks.SYSTEM_KEY)
     remove_stage(spark, staged)
     return stored
 
@@ -184,32 +178,37 @@ def drop_unresolved_states_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_area_pipeline(spark: SparkSession, folder: str, out: str, system: DataFrame | None = None,
                  fmt: str = "csv", system_fmt: str = "parquet") -> DataFrame:
-    """The whole job: publish the system table, then the area table, then its profile.
+    """The whole job: write the system table, then the area table, then its profile.
 
     The system table is stored in ``system_fmt``, the area table in ``fmt``.
 
-    Each output folder under ``out`` gets a new committed version per run, so
-    a rerun after a stop supersedes both tables whole and nothing is deleted.
-    The area table is computed from the system table as stored, which cuts
-    the lineage back to the raw results: the expensive summary runs once and
-    a lost executor recomputes from storage, not from the raw scan.
+    Each run replaces the tables under ``out``, so a plain read of their
+    folders gives the newest ones, and a rerun after a stop replaces both
+    whole.  The area table is computed from the system table as stored, which
+    cuts the lineage back to the raw results: the expensive summary runs once
+    and a lost executor recomputes from storage, not from the raw scan.
     """
-    staged = None
+    staged, mark = None, inputs_mark(spark, folder)
     if system is None:
         summary, staged = staged_summary(spark, folder)
         system = system_table_rows(spark, folder, summary)
     registry = table(spark, folder, "registry")
-    stored_system = published(spark, f"{out}/system_table", SYSTEM_TABLE, sinks.SYSTEM_KEY, system_fmt).publish(system)
+    stored_system = sinks.replace_table(system, f"{out}/system_table", sinks.SYSTEM_KEY, SYSTEM_TABLE, system_fmt)
     if staged:
         remove_stage(spark, staged)
-    area = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, fmt).publish(
-        pipeline.area_table(stored_system, registry))
-    write_profile(spark, area, f"{out}/profile")
+    area = sinks.replace_table(pipeline.area_table(stored_system, registry), f"{out}/area_table", sinks.AREA_KEY, AREA_TABLE, fmt)
+    write_profile(area, f"{out}/profile")
+    sinks.replace_table(spark.createDataFrame([(mark,)], "Mark string"), f"{out}/inputs")
     return area
 
 
-def write_profile(spark: SparkSession, area: DataFrame, out: str) -> None:
-    """Publish shape, null counts, cardinalities and the population summary of an area table."""
+def inputs_mark(spark: SparkSession, folder: str) -> str | None:
+    """Tells apart the states of the input files that the area table is built from."""
+    return files_mark(*[table(spark, folder, name) for name in ("samples", "zips", "survey", "registry")])
+
+
+def write_profile(area: DataFrame, out: str) -> None:
+    """Write shape, null counts, cardinalities and the population summary of an area table."""
     parts = {
         "shape": profile.table_shape(area),
         "null_counts": profile.null_counts(area),
@@ -217,7 +216,7 @@ def write_profile(spark: SparkSession, area: DataFrame, out: str) -> None:
         "population_summary": profile.describe_numeric(area, "PopulationServed"),
     }
     for name, df in parts.items():
-        VersionedTable(spark, f"{out}/{name}").publish(df)
+        sinks.replace_table(df, f"{out}/{name}")
 
 
 def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,12 +242,15 @@ def area_rows(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.area_table(system_table_rows(spark, folder), table(spark, folder, "registry"))
 
 
-def area_table_preview_job(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
-    """The saved area table read back with its fixed schema: first ``n`` rows in key order; built only if absent."""
+def area_table_preview_job(spark: SparkSession, folder: str, n: int = 50, columns: Sequence[str] | None = None) -> DataFrame:
+    """The saved area table read back with its fixed schema: first ``n`` rows in key order, with all or the given ``columns``.
+
+    The table is built first if it is missing, was left unfinished, or is older than a change to its inputs.
+    """
     out = output_path(spark, folder, "area_job")
-    saved = published(spark, f"{out}/area_table", AREA_TABLE, sinks.AREA_KEY, "csv")
-    area = run_area_pipeline(spark, folder, out) if saved.latest() is None else saved.read()
-    return sinks.preview(area, n)
+    if not sinks.is_complete(spark, f"{out}/inputs") or spark.read.parquet(f"{out}/inputs").first()[0] != inputs_mark(spark, folder):
+        run_area_pipeline(spark, folder, out)
+    return sinks.preview(sinks.read_area_table(spark, f"{out}/area_table"), n, columns=columns)
 
 
 def documented_area_table_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -348,34 +350,33 @@ def late_results_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate results: publish clean rows and quarantined rows (with reason) as two tables.
+    """Validate results: write clean rows and quarantined rows (with reason) as two tables.
 
     Returns every row's identifiers and reason, read back from both tables.
     """
     out = output_path(spark, folder, "quarantine")
     checked = quality.quarantine_reasons(samples_of(spark, folder), table(spark, folder, "analytes"))
     stored, staged = stage(spark, checked, "quarantine_checked")
-    clean = VersionedTable(spark, f"{out}/clean").publish(stored.filter(F.col("Reason").isNull()).drop("Reason"))
-    held = VersionedTable(spark, f"{out}/quarantine").publish(stored.filter(F.col("Reason").isNotNull()))
+    clean = sinks.replace_table(stored.filter(F.col("Reason").isNull()).drop("Reason"), f"{out}/clean")
+    held = sinks.replace_table(stored.filter(F.col("Reason").isNotNull()), f"{out}/quarantine")
     remove_stage(spark, staged)
     clean = clean.withColumn("Reason", F.lit(None).cast("string"))
     return clean.unionByName(held).select("SampleID", "PWSID", "Contaminant", "ReportedAt", "Reason")
 
 
 def curated_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish one current result per sample and analyte, the rejected rows, and the count of each outcome.
+    """Write one current result per sample and analyte, the rejected rows, and the count of each outcome.
 
     Every input row is kept, superseded by a later one or rejected.
     """
     out = output_path(spark, folder, "curated_results")
-    samples = samples_of(spark, folder)
-    checked = curation.checked_results(samples, table(spark, folder, "analytes"))
-    clean = VersionedTable(spark, f"{out}/clean").publish(curation.curate_results(checked))
-    rejected = VersionedTable(spark, f"{out}/rejected").publish(
-        checked.filter(F.col("Reason").isNotNull()).select(*SAMPLE_COLUMNS, "Reason"))
-    total, kept, refused = samples.count(), clean.count(), rejected.count()
+    checked, staged = stage(spark, curation.checked_results(samples_of(spark, folder), table(spark, folder, "analytes")), "checked_results")
+    clean = sinks.replace_table(curation.curate_results(checked), f"{out}/clean")
+    rejected = sinks.replace_table(checked.filter(F.col("Reason").isNotNull()).select(*SAMPLE_COLUMNS, "Reason"), f"{out}/rejected")
+    total, kept, refused = checked.count(), clean.count(), rejected.count()
+    remove_stage(spark, staged)
     counts = [("kept", kept), ("superseded", total - kept - refused), ("rejected", refused)]
-    VersionedTable(spark, f"{out}/counts").publish(spark.createDataFrame(counts, "Outcome string, NumRows bigint"))
+    sinks.replace_table(spark.createDataFrame(counts, "Outcome string, NumRows bigint"), f"{out}/counts")
     return clean
 
 
@@ -509,13 +510,13 @@ def adjusted_source_effects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pfas_fingerprints_job(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
-    """Water systems grouped by their mix of PFAS; each group's mean profile is published."""
+    """Water systems grouped by their mix of PFAS; each group's mean profile is written beside them."""
     names = [r[0] for r in table(spark, folder, "analytes").select("Contaminant").dropna().distinct().collect()]
     profiles, staged = stage(spark, fingerprints.pfas_profiles(table(spark, folder, "samples"), names), "profiles")
     out = output_path(spark, folder, "pfas_fingerprints")
-    clustered = VersionedTable(spark, f"{out}/systems").publish(fingerprints.cluster_profiles(profiles, k))
+    clustered = sinks.replace_table(fingerprints.cluster_profiles(profiles, k), f"{out}/systems")
     remove_stage(spark, staged)
-    VersionedTable(spark, f"{out}/mean_profiles").publish(fingerprints.mean_profiles(clustered, names))
+    sinks.replace_table(fingerprints.mean_profiles(clustered, names), f"{out}/mean_profiles")
     return clustered.select("PWSID", "TotalPFAS", "TopContaminant", "Cluster")
 
 

@@ -12,8 +12,8 @@ from wellspring.operators.areas import area_measures, attach_registry
 from wellspring.operators.geography import exclude_contaminants, exclude_territories
 from wellspring.plans.pipeline import located_summary
 from wellspring.session import remove_stage, stage
+from wellspring.sources.sinks import replace_table
 from wellspring.streaming.incremental import finish_summary, merge_states, summary_state
-from wellspring.streaming.store import VersionedTable
 
 KEY = ("Zip3", "Contaminant")
 COUNTS = ("NumSamples", "NumDetections", "NumSystems")
@@ -39,7 +39,7 @@ def release_comparison(spark: SparkSession, samples: DataFrame, zips: DataFrame,
     The default cutoff is the start of the newest quarter.  Results are read
     once, into partial summaries before and since the cutoff; the old release
     is built from the first, the new one from both.  The comparison is
-    published under ``out``.
+    written under ``out``.
     """
     cutoff = cutoff or newest_quarter(samples)
     earlier = F.coalesce(F.col("ReportedAt") < F.lit(cutoff), F.lit(False))
@@ -56,6 +56,6 @@ def release_comparison(spark: SparkSession, samples: DataFrame, zips: DataFrame,
     )
     pairs = [F.col(f"{side}.{c}").alias(f"{side.title()}{c}") for c in MEASURES for side in ("old", "new")]
     compared = both.select(*KEY, change.alias("Change"), *pairs).filter(F.col("Change").isNotNull())
-    stored = VersionedTable(spark, out).publish(compared)
+    stored = replace_table(compared, out)
     remove_stage(spark, path)
     return stored

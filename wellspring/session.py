@@ -55,8 +55,9 @@ def build_session(app: str = "wellspring", master: str | None = None) -> SparkSe
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces partitions at run time, skew-join handling
-    splits a hot water system's partitions, and the time zone is UTC so that
-    dates of timestamps are UTC dates.
+    splits a hot water system's partitions, the time zone is UTC so that
+    dates of timestamps are UTC dates, and streams keep their state on disk
+    instead of in executor memory.
     """
     b = (
         SparkSession.builder.appName(app)
@@ -65,6 +66,8 @@ def build_session(app: str = "wellspring", master: str | None = None) -> SparkSe
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if master or "SPARK_MASTER" in os.environ:
         b = b.master(master or os.environ["SPARK_MASTER"])

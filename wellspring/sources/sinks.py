@@ -1,14 +1,13 @@
 """Writers for the output tables and the reader for a written area table.
 
-Outputs are folders of part files, written in key order with a header.
-Writers refuse to touch an existing folder unless the caller passes
-``mode="overwrite"`` for a path it owns; the jobs instead publish each run
-as a new committed version (``streaming.store.VersionedTable``), so a rerun
-after a stop supersedes the earlier output whole without deleting it.
+Outputs are folders of part files, written in key order with a header.  Plain
+writers refuse to touch an existing folder; ``replace_table`` puts a new table
+in the place of the earlier one, which it sets aside instead of deleting.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.schemas import AREA_TABLE
+from wellspring.session import _hadoop_path, path_exists
 from wellspring.sources.tables import conform
 
 SYSTEM_KEY = ("PWSID", "Contaminant", "Zip3")
 AREA_KEY = ("Zip3", "Contaminant")
+#: The columns of the area table that a short look needs.
+CORE_COLUMNS = ("Zip3", "Contaminant", "MeanConcentration", "MaxConcentration", "State", "NumSystems", "PopulationServed")
 
 
 def order_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,11 +80,45 @@ def read_area_table(spark: SparkSession, path: str, fmt: str = "csv") -> DataFra
     return raw.select(*conform(raw, AREA_TABLE))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table that was written to its end."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _move_parts(spark: SparkSession, source: str, target: str, marker_last: bool) -> None:
+    """Move the part files and the success marker of one folder to another."""
+    (old, fs), (new, _) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    fs.mkdirs(new)
+    names = [status.getPath().getName() for status in fs.listStatus(old)]
+    for name in sorted((n for n in names if n == "_SUCCESS" or n.startswith("part-")), reverse=marker_last):
+        if not fs.rename(_hadoop_path(spark, f"{source}/{name}")[0], _hadoop_path(spark, f"{target}/{name}")[0]):
+            raise OSError(f"could not move {source}/{name} to {target}")
+
+
+def replace_table(df: DataFrame, path: str, keys: Sequence[str] = (), schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the whole table in folder ``path``, and return it read back.
+
+    A plain read of ``path`` gives the newest table only.  The new files are
+    finished in a hidden folder before they take the place of the earlier
+    ones, which move to ``_earlier/<run>`` inside ``path``; readers skip both
+    folders, and the earlier tables stay until their owner removes them.  The
+    success marker leaves first and comes last, so a stopped run is noticed,
+    and a rerun repairs it.  DataFrames that still read the earlier files must
+    be read anew.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    fresh = f"{path}/_new/{run}"
+    (write_csv_table if fmt == "csv" else write_parquet_table)(df, fresh, keys)
+    _move_parts(spark, path, f"{path}/_earlier/{run}", marker_last=False)
+    _move_parts(spark, fresh, path, marker_last=True)
+    return read_csv_table(spark, path, schema) if fmt == "csv" else spark.read.parquet(path)
+
+
 def first_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows in key order (a top-k, no full sort)."""
     return order_by_key(df, keys).limit(n)
 
 
-def preview(df: DataFrame, n: int = 50, keys: Sequence[str] = AREA_KEY) -> DataFrame:
-    """The first ``n`` area rows in key order."""
-    return first_rows(df, keys, n)
+def preview(df: DataFrame, n: int = 50, keys: Sequence[str] = AREA_KEY, columns: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` area rows in key order, with all ``columns`` or those named (such as ``CORE_COLUMNS``)."""
+    return first_rows(df, keys, n).select(*(columns or df.columns))

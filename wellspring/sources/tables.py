@@ -8,11 +8,15 @@ the scan's column pruning and filter pushdown.
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.schemas import INPUTS
+from wellspring.session import _hadoop_path
 
 ORDER = "_seq"
 
@@ -60,3 +64,23 @@ def read_table(spark: SparkSession, folder: str, name: str, *, with_order: bool
 def read_inputs(spark: SparkSession, folder: str, *names: str, ordered: tuple[str, ...] = ()) -> dict:
     """Read several tables of a folder; those in ``ordered`` get ``_seq``."""
     return {n: read_table(spark, folder, n, with_order=n in ordered) for n in names}
+
+
+def files_mark(*tables: DataFrame) -> str | None:
+    """A digest of the names, sizes and write times of the files behind ``tables``; None if one is not read from files.
+
+    It changes whenever a file is written anew, added or removed, and costs a
+    listing of their folders, not a scan.
+    """
+    told = []
+    for table in tables:
+        files = [name.rpartition("/") for name in table.inputFiles()]
+        if not files:
+            return None
+        names = {(folder, unquote(name)) for folder, _, name in files}
+        for folder in sorted({folder for folder, _ in names}):
+            path, fs = _hadoop_path(table.sparkSession, unquote(folder))
+            for status in fs.listStatus(path):
+                if (folder, status.getPath().getName()) in names:
+                    told.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(told).encode()).hexdigest()

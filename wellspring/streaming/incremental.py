@@ -1,18 +1,21 @@
 """Incremental jobs: merge new rows into stored tables instead of rebuilding.
 
 Rows come in batches: calendar quarters of ``ReportedAt`` for results,
-submission quarters for the registry.  The number of rows merged from each
-batch is stored, and a batch whose number has changed is merged again, so rows
-that arrive late, in any order, are never missed.  Merging a batch again
-replaces its own part and adds nothing twice, which also makes a stopped run
-repairable by a rerun.  All pending batches are merged in one pass.
+submission quarters for the registry.  A mark of each merged batch is stored
+(its number of rows and a sum of their hashes), and a batch whose mark has
+changed is merged again, so rows that arrive late, are corrected in place or
+go away are never missed.  Merging a batch again replaces its own part and adds
+nothing twice, which also makes a stopped run repairable by a rerun.  All
+pending batches are merged in one pass, and inputs whose files are the same as
+last time are not read at all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +26,13 @@ from wellspring.operators.quality import latest_results
 from wellspring.operators.samples import keyed_results
 from wellspring.plans import pipeline
 from wellspring.schemas import REGISTRY, SAMPLE_COLUMNS, SUMMARY_COLUMNS, SYSTEM_COLUMNS
-from wellspring.sources.tables import ORDER
+from wellspring.sources.tables import ORDER, files_mark
 from wellspring.session import remove_stage, stage
 from wellspring.streaming.store import VersionedTable
 
 FIRSTS = ("MRL", "Units", "State")
+#: The columns of results that a summary depends on.
+SUMMARY_INPUTS = ("PWSID", "Contaminant", *FIRSTS, "AnalyticalResultsSign", "AnalyticalResultValue")
 UNDATED = "undated"
 
 
@@ -45,17 +50,70 @@ def quarter_rows(number: int, ts: str = "ReportedAt") -> F.Column:
     return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
 
 
-def changed_batches(rows: DataFrame, batch: F.Column, merged: VersionedTable) -> tuple[list[str], dict[str, int]]:
-    """Batches whose number of rows differs from the merged one, and all current numbers (a handful of quarters)."""
-    counts = rows.groupBy(batch.alias("batch")).agg(F.count(F.lit(1)).alias("n")).collect()
-    counts = {r["batch"]: r["n"] for r in counts}
-    stored = merged.read()
-    done = {} if stored is None else {r["batch"]: r["n"] for r in stored.collect()}
-    return sorted(b for b, n in counts.items() if done.get(b) != n), counts
+def rows_mark(columns: Sequence[str]) -> F.Column:
+    """The number of rows and a sum of their hashes, as text; rows in another order have the same mark."""
+    total = F.sum(F.xxhash64(*columns, *[F.col(c).isNull() for c in columns]).cast("decimal(20,0)"))
+    return F.concat_ws(":", F.count(F.lit(1)), F.coalesce(total, F.lit(0)))
 
 
-def record_batches(merged: VersionedTable, counts: dict[str, int]) -> None:
-    merged.publish(merged.spark.createDataFrame(sorted(counts.items()), "batch string, n bigint"))
+def table_mark(rows: DataFrame) -> str:
+    """A mark of a whole table: of its files, or of its rows where it is not read from files."""
+    return files_mark(rows) or rows.agg(rows_mark(rows.columns).alias("mark")).first()["mark"]
+
+
+class Marks:
+    """What a stored table was last merged from: the mark of each batch, and of each table read whole."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, f"{root}/merged_from")
+        stored = self.table.read()
+        self.stored = {} if stored is None else {(r["kind"], r["name"]): r["mark"] for r in stored.collect()}
+        self.current: dict[tuple[str, str], str] = {}
+
+    def changed_batches(self, rows: DataFrame, batch: F.Column, columns: Sequence[str]) -> list[str]:
+        """Batches (a handful of quarters) that differ from the merged ones, including those that are gone."""
+        merged = {name: mark for (kind, name), mark in self.stored.items() if kind == "batch"}
+        files = files_mark(rows)
+        if files and files == self.stored.get(("files", "batches")):
+            batches = merged
+        else:
+            found = rows.groupBy(batch.alias("batch")).agg(rows_mark(columns).alias("mark")).collect()
+            batches = {r["batch"]: r["mark"] for r in found}
+        self.current |= {("batch", name): mark for name, mark in batches.items()} | {("files", "batches"): files or ""}
+        return sorted(name for name in batches.keys() | merged.keys() if batches.get(name) != merged.get(name))
+
+    def has_changed(self, name: str, rows: DataFrame) -> bool:
+        """Whether a table that is read whole differs from the one last merged."""
+        self.current["table", name] = mark = table_mark(rows)
+        return mark != self.stored.get(("table", name))
+
+    def record(self) -> None:
+        """Store the current marks, once everything merged from them is stored."""
+        if self.current != self.stored:
+            rows = [(*key, mark) for key, mark in sorted(self.current.items())]
+            self.table.publish(self.table.spark.createDataFrame(rows, "kind string, name string, mark string"))
+
+
+def merge_changed(table: VersionedTable, rows: DataFrame, changed: F.Column, keys: Sequence[str], at: F.Column,
+                  latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Publish the latest row per key, from the stored ones and the rows of changed batches.
+
+    Stored rows of changed batches give way to what these batches hold now.
+    If a key's latest row is gone, an older one of an unchanged batch may take
+    its place, which only all ``rows`` can tell.
+    """
+    stored, changed = table.read(), F.coalesce(changed, F.lit(False))
+    if stored is None:
+        table.publish(latest(rows))
+        return
+    fresh, path = stage(table.spark, latest(rows.filter(changed)), "changed_rows")
+    old, new = (df.select(*[F.col(k).alias(f"{side}{n}") for n, k in enumerate(keys)], at.alias(f"{side}_at"))
+                for df, side in ((stored.filter(changed), "old"), (fresh, "new")))
+    same = [F.col(f"old{n}").eqNullSafe(F.col(f"new{n}")) for n in range(len(keys))]
+    not_older = F.col("old_at").isNull() | (F.col("new_at") >= F.col("old_at"))
+    is_lost = not old.join(new, reduce(and_, [*same, not_older]), "left_anti").isEmpty()
+    table.publish(latest(rows if is_lost else stored.filter(~changed).unionByName(fresh)))
+    remove_stage(table.spark, path)
 
 
 def quarter_batch() -> F.Column:
@@ -117,24 +175,28 @@ def system_table_incremental(spark: SparkSession, samples: DataFrame, zips: Data
                              root: str) -> DataFrame:
     """Keep the system table current from stored partial summaries, one part per quarter of results.
 
-    Only the results of changed quarters are read.  Their parts replace the
-    stored ones, and the table is rebuilt from the parts, which are far smaller
-    than the results, so it equals the system table of all results at once.
+    Only the results of changed quarters are summarised.  Their parts replace
+    the stored ones, and the table is rebuilt from the parts, which are far
+    smaller than the results, so it equals the system table of all results at
+    once.  A change to ``zips`` or ``survey`` also rebuilds it.
     """
     states = VersionedTable(spark, f"{root}/summary_parts")
     table = VersionedTable(spark, f"{root}/system_table")
-    merged = VersionedTable(spark, f"{root}/merged_batches")
-    pending, counts = changed_batches(samples, quarter_batch(), merged)
-    if pending or table.latest() is None:
-        rows = samples.filter(in_quarters(pending)) if pending else samples
-        parts = summary_state(rows.withColumn("batch", quarter_batch()), batch=("batch",))
+    marks = Marks(spark, root)
+    pending = marks.changed_batches(samples, quarter_batch(), SUMMARY_INPUTS)
+    others = [marks.has_changed("zips", zips), marks.has_changed("survey", survey)]
+    if pending or any(others) or table.latest() is None:
         prior = states.read()
-        if prior is not None:
-            parts = prior.filter(~F.col("batch").isin(pending)).unionByName(parts)
-        summary, path = stage(spark, finish_summary(merge_states(states.publish(parts))), "incremental_summary")
+        if pending or prior is None:
+            rows = samples.filter(in_quarters(pending)) if pending else samples
+            parts = summary_state(rows.withColumn("batch", quarter_batch()), batch=("batch",))
+            if prior is not None:
+                parts = prior.filter(~F.col("batch").isin(pending)).unionByName(parts)
+            prior = states.publish(parts)
+        summary, path = stage(spark, finish_summary(merge_states(prior)), "incremental_summary")
         table.publish(pipeline.system_rows(pipeline.located_summary(summary, zips), survey))
         remove_stage(spark, path)
-        record_batches(merged, counts)
+    marks.record()
     return table.read().select(*SYSTEM_COLUMNS)
 
 
@@ -145,28 +207,28 @@ def merge_latest_results(spark: SparkSession, samples: DataFrame, root: str) ->
     the latest row per key (ReportedAt, then input position), so a correction
     replaces the stored row only when it was reported later.
     """
-    table = VersionedTable(spark, f"{root}/current_results")
-    merged = VersionedTable(spark, f"{root}/merged_batches")
-    pending, counts = changed_batches(samples, quarter_batch(), merged)
+    table, marks = VersionedTable(spark, f"{root}/current_results"), Marks(spark, root)
+    pending = marks.changed_batches(samples, quarter_batch(), SAMPLE_COLUMNS)
     if pending:
-        rows, prior = samples.filter(in_quarters(pending)).select(*SAMPLE_COLUMNS, ORDER), table.read()
-        table.publish(latest_results(rows if prior is None else prior.unionByName(rows), keep_order=True))
-        record_batches(merged, counts)
+        merge_changed(table, samples.select(*SAMPLE_COLUMNS, ORDER), in_quarters(pending), ["SampleID", "Contaminant"],
+                      F.col("ReportedAt"), lambda df: latest_results(df, keep_order=True))
+    marks.record()
     current = table.read()
     return current.select(*SAMPLE_COLUMNS) if current is not None else samples.limit(0).select(*SAMPLE_COLUMNS)
 
 
 def merge_registry(spark: SparkSession, registry: DataFrame, root: str) -> DataFrame:
     """Keep a stored table with each system's row of the latest submission quarter, compared as text."""
-    table = VersionedTable(spark, f"{root}/registry_current")
-    merged = VersionedTable(spark, f"{root}/merged_batches")
+    table, marks = VersionedTable(spark, f"{root}/registry_current"), Marks(spark, root)
     quarter, cols = F.coalesce("SUBMISSIONYEARQUARTER", F.lit("")), REGISTRY.fieldNames()
-    pending, counts = changed_batches(registry, quarter, merged)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy("PWSID").agg(F.max_by(F.struct(*cols), quarter).alias("_r"))
+        return found.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+
+    pending = marks.changed_batches(registry, quarter, cols)
     if pending:
-        rows, prior = registry.filter(quarter.isin(pending)).select(*cols), table.read()
-        rows = rows if prior is None else prior.unionByName(rows)
-        latest = rows.groupBy("PWSID").agg(F.max_by(F.struct(*cols), quarter).alias("_r"))
-        table.publish(latest.select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
-        record_batches(merged, counts)
+        merge_changed(table, registry.select(*cols), quarter.isin(pending), ["PWSID"], quarter, latest)
+    marks.record()
     current = table.read()
     return current if current is not None else registry.limit(0)

@@ -30,9 +30,13 @@ LATE_AFTER_DAYS = 365
 
 
 def read_result_stream(spark: SparkSession, folder: str, pattern: str = "samples*.parquet",
-                       max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Results arriving in ``folder`` as parquet files or folders of them, with ``_seq`` = (ReportedAt, file, row)."""
-    raw = spark.readStream.schema(SAMPLES).option("maxFilesPerTrigger", max_files).parquet(f"{folder}/{pattern}")
+                       max_files: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Results arriving in ``folder`` as parquet files or folders of them, with ``_seq`` = (ReportedAt, file, row).
+
+    Without ``max_files``, all waiting files make one micro-batch.
+    """
+    reader = spark.readStream.schema(SAMPLES)
+    raw = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(f"{folder}/{pattern}")
     order = F.struct(
         F.col("ReportedAt").alias("t"),
         F.col("_metadata.file_path").alias("path"),
@@ -160,14 +164,18 @@ def weekly_detections(spark: SparkSession, source: str, root: str, trigger_once:
     return out
 
 
-def new_detection_alerts(spark: SparkSession, source: str, root: str, trigger_once: bool = True) -> DataFrame:
+def new_detection_alerts(spark: SparkSession, source: str, root: str, trigger_once: bool = True,
+                         max_files: int | None = None) -> DataFrame:
     """One alert per (PWSID, Contaminant): its first detection, emitted once, also across restarts.
 
     Within a micro-batch the earliest detection per key wins (ReportedAt,
-    then input order); keys alerted by an earlier batch are skipped.  Each
-    batch's alerts are committed once, as that batch's part of the alerts table.
+    then input order); keys alerted by an earlier batch are skipped.  All
+    waiting files make one batch, since files need not come in the order of
+    their rows; the query keeps no stream state that a large batch could
+    swell.  Each batch's alerts are committed once, as that batch's part of the
+    alerts table.
     """
-    detections = keyed_results(read_result_stream(spark, source)).filter(detected_flag() == 1)
+    detections = keyed_results(read_result_stream(spark, source, max_files=max_files)).filter(detected_flag() == 1)
     alerts = VersionedTable(spark, f"{root}/alerts", None)
     fields = ["SampleID", "AnalyticalResultValue", "Units", "ReportedAt"]
 

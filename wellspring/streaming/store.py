@@ -2,11 +2,14 @@
 
 Each version is a complete folder ``v=<n>/<attempt>``; a version counts only
 once its marker ``_committed/<n>-<attempt>`` exists, and readers take the
-highest committed version.  Nothing is ever deleted or overwritten: a
-retried batch whose version is already committed keeps the committed
-data, a stopped attempt leaves a folder no marker points to, and
-publishing a table again adds a newer version that readers then see.
-Upserts read the latest version below ``n`` as their base.
+highest committed version.  Nothing is overwritten: a retried batch whose
+version is already committed keeps the committed data, a stopped attempt
+leaves a folder no marker points to, and publishing a table again adds a newer
+version that readers then see.  Upserts read the latest version below ``n`` as
+their base, and delete superseded versions that the same run has written.
+
+This suits tables that change batch by batch.  A table that is written whole
+belongs into a plain folder (``sources.sinks.replace_table``).
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wellspring.session import _hadoop_path
+from wellspring.session import _hadoop_path, remove_stage
 
 
 class VersionedTable:
@@ -28,6 +31,7 @@ class VersionedTable:
         self.schema = schema
         self.fmt = fmt
         self.keys = tuple(keys)
+        self.written: list[tuple[int, str]] = []  # versions of this run, with their folders
 
     def _markers(self) -> dict[int, str]:
         path, fs = _hadoop_path(self.spark, f"{self.root}/_committed")
@@ -100,6 +104,7 @@ class VersionedTable:
             sinks.write_parquet_table(df, target, self.keys)
         marker, fs = _hadoop_path(self.spark, f"{self.root}/_committed/{version:012d}-{attempt}")
         fs.create(marker, False).close()
+        self.written.append((version, target))
         return self.read(version)
 
     def publish(self, df: DataFrame) -> DataFrame:
@@ -123,4 +128,9 @@ class VersionedTable:
         if deletes is not None:
             drop = drop.unionByName(deletes.select(*keys))
         kept = prior.join(drop.distinct(), list(keys), "left_anti").select(*prior.columns)
-        return self.commit(kept.unionByName(updates.select(*prior.columns)), version)
+        stored = self.commit(kept.unionByName(updates.select(*prior.columns)), version)
+        # the version before stays, for a reader that has just opened it
+        for _, superseded in self.written[:-2]:
+            remove_stage(self.spark, superseded)
+        self.written = self.written[-2:]
+        return stored
