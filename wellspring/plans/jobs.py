@@ -28,11 +28,17 @@ from wellspring.operators import (
     exposure,
     fingerprints,
     graph,
+    intervals,
     models,
+    panel,
     profile,
     quality,
+    smoothing,
+    trends,
+    unit_slips,
+    zip_codes,
 )
-from wellspring.operators.areas import weighted_area_concentration
+from wellspring.operators.areas import attach_registry, weighted_area_concentration
 from wellspring.operators.geography import (
     area_bridge,
     area_state_lookup,
@@ -40,6 +46,8 @@ from wellspring.operators.geography import (
     contaminant_coverage,
     detections_by_contaminant,
     drop_unresolved,
+    exclude_contaminants,
+    exclude_territories,
 )
 from wellspring.operators.registry import registry_weights
 from wellspring.operators.samples import (
@@ -56,7 +64,7 @@ from wellspring.session import fresh_path, remove_stage, stage, work_path
 from wellspring.sources import sinks
 from wellspring.sources.delimited import import_files
 from wellspring.sources.tables import files_mark, read_table
-from wellspring.streaming import incremental
+from wellspring.streaming import incremental, silence
 from wellspring.streaming import queries as streams
 
 
@@ -525,6 +533,45 @@ def hazard_index_job(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.hazard_index(table(spark, folder, "samples"))
 
 
+def curated_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The current result per sample and analyte, as a lazy plan for reports built on it."""
+    return curation.curate_results(curation.checked_results(samples_of(spark, folder), table(spark, folder, "analytes")))
+
+
+def zip_code_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per five-digit ZIP code, the contaminants that the systems serving it have detected, and how high."""
+    return zip_codes.zip_code_report(curated_of(spark, folder), table(spark, folder, "zips"))
+
+
+def unit_slip_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Detections that look 1000 times too high or too low because units were confused."""
+    curated, _ = stage(spark, curated_of(spark, folder).select("SampleID", "Contaminant", "PWSID", "Detected", "ValueUgL"), "curated_values")
+    return unit_slips.unit_slip_candidates(curated)
+
+
+def smoothed_detection_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Detection rates per ZIP prefix, steadied by their state's and the nation's rates."""
+    exposed, _ = stage(spark, exposure_by_area_and_state_job(spark, folder), "exposure")
+    return smoothing.smoothed_detection_rates(exposed)
+
+
+def concentration_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Systems where a contaminant rises or falls over time, judged by ranks."""
+    return trends.concentration_trends(curated_of(spark, folder))
+
+
+def quarterly_exposure_panel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each ZIP prefix's population-weighted exposure per contaminant and quarter, and return it from storage."""
+    levels = panel.quarterly_exposure_panel(curated_of(spark, folder), area_bridge(table(spark, folder, "zips")), table(spark, folder, "registry"))
+    return sinks.replace_table(levels, output_path(spark, folder, "quarterly_exposure_panel"), ("Zip3", "Contaminant", "Quarter"))
+
+
+def area_mean_intervals_job(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """95 % confidence intervals of the area table's mean concentrations."""
+    located = exclude_territories(exclude_contaminants(located_of(spark, folder)))
+    return intervals.area_mean_intervals(attach_registry(located, table(spark, folder, "registry")), seed)
+
+
 # Stored tables kept current batch by batch
 
 def stream_root(spark: SparkSession, folder: str, name: str) -> str:
@@ -569,6 +616,11 @@ def stream_new_detections_job(spark: SparkSession, folder: str) -> DataFrame:
     return streams.new_detection_alerts(spark, folder, stream_root(spark, folder, "new_detections"))
 
 
+def stream_silent_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per silence of a sampling point whose monitoring is not complete, from the result stream."""
+    return silence.silent_point_alerts(spark, folder, stream_root(spark, folder, "silent_points"))
+
+
 def stream_area_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The area table kept current from the result stream, with static ZIP, survey and registry tables."""
     return streams.area_refresh(

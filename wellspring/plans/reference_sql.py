@@ -831,6 +831,97 @@ FROM old o FULL JOIN new n ON o.Zip3 = n.Zip3 AND o.Contaminant = n.Contaminant
 WHERE (o.NumSamples, o.NumDetections, o.NumSystems) IS DISTINCT FROM (n.NumSamples, n.NumDetections, n.NumSystems)"""
 
 
+ZIP_CODE_REPORT = f"""WITH curated AS ({CURATED_RESULTS}),
+bare AS (
+  SELECT PWSID, regexp_replace(regexp_replace(ZIPCODE, '^\\s+|\\s+$', '', 'g'), '-[0-9]{{4}}$', '') AS z
+  FROM zips WHERE PWSID IS NOT NULL
+), served AS (
+  SELECT DISTINCT PWSID, CASE WHEN length(z) BETWEEN 1 AND 4 THEN lpad(z, 5, '0') ELSE z END AS ZipCode
+  FROM bare WHERE regexp_full_match(z, '[0-9]{{1,5}}')
+), systems AS (
+  SELECT ZipCode, Contaminant, c.PWSID, max(Detected) AS d, max(ValueUgL) AS v
+  FROM curated c JOIN served s ON c.PWSID = s.PWSID GROUP BY ALL
+), judged AS (SELECT *, max(v) OVER (PARTITION BY ZipCode, Contaminant) AS top FROM systems)
+SELECT ZipCode, Contaminant, count(*) AS NumSystems, CAST(sum(d) AS BIGINT) AS NumDetectingSystems, max(v) AS MaxUgL,
+  min(PWSID) FILTER (WHERE v >= top - abs(top) * 1e-9) AS MaxPWSID
+FROM judged GROUP BY ZipCode, Contaminant"""
+
+UNIT_SLIP_CANDIDATES = f"""WITH rows AS (SELECT * FROM ({CURATED_RESULTS}) WHERE Detected = 1 AND ValueUgL > 0),
+medians AS (SELECT Contaminant, median(ValueUgL) AS m FROM rows GROUP BY Contaminant),
+others AS (
+  SELECT r.SampleID, r.Contaminant, r.PWSID, r.ValueUgL, m.m,
+    (SELECT median(o.ValueUgL) FROM rows o
+     WHERE o.PWSID = r.PWSID AND o.Contaminant = r.Contaminant AND o.SampleID <> r.SampleID) AS own
+  FROM rows r JOIN medians m USING (Contaminant)
+)
+SELECT SampleID, Contaminant, PWSID, ValueUgL,
+  CASE WHEN ValueUgL > m THEN ValueUgL / 1000 ELSE ValueUgL * 1000 END AS SuggestedUgL, m AS NationalMedianUgL
+FROM others
+WHERE (ValueUgL > m * sqrt(1000) AND ValueUgL > coalesce(own, m) * sqrt(1000))
+   OR (ValueUgL < m / sqrt(1000) AND ValueUgL < coalesce(own, m) / sqrt(1000))"""
+
+QUARTERLY_EXPOSURE_PANEL = f"""WITH curated AS ({CURATED_RESULTS}),
+{BRIDGE},
+vals AS (
+  SELECT PWSID, Contaminant, CAST(date_trunc('quarter', CollectionDay) AS DATE) AS q,
+    CASE WHEN Detected = 1 THEN ValueUgL ELSE MRLUgL / sqrt(2.0) END AS v FROM curated
+), levels AS (SELECT PWSID, Contaminant, q, avg(v) AS v FROM vals WHERE v IS NOT NULL AND q IS NOT NULL GROUP BY ALL),
+quarters AS (SELECT DISTINCT q AS Quarter FROM levels),
+held AS (
+  SELECT l.PWSID, Contaminant, Quarter, arg_max(l.v, l.q) AS v, max(l.q) AS measured
+  FROM quarters JOIN levels l ON l.q <= Quarter GROUP BY ALL
+), people AS (
+  SELECT PWSID, SUBMISSIONYEARQUARTER AS s, any_value({_number("POPULATION_SERVED_COUNT")}) AS pop
+  FROM registry WHERE {_number("POPULATION_SERVED_COUNT")} > 0 GROUP BY ALL
+), weighted AS (
+  SELECT h.*, coalesce(
+    (SELECT arg_max(pop, s) FROM people p WHERE p.PWSID = h.PWSID AND s <= year(Quarter) || 'Q' || quarter(Quarter)),
+    (SELECT arg_min(pop, s) FROM people p WHERE p.PWSID = h.PWSID)) AS pop
+  FROM held h
+)
+SELECT Zip3, Contaminant, Quarter, sum(v * pop) / sum(pop) AS MeanConcentration, sum(pop) AS PopulationServed,
+  count(*) AS NumSystems, count(*) FILTER (WHERE measured = Quarter) AS NumMeasured
+FROM weighted w JOIN bridge b ON w.PWSID = b.PWSID WHERE pop IS NOT NULL GROUP BY Zip3, Contaminant, Quarter"""
+
+
+def _shrunk(towards: str, group: str) -> str:
+    """A rate d / n of ``towards`` drawn to ``m``, over the units of ``group``."""
+    return f"""SELECT *, m + CASE WHEN a > 0 THEN a / (a + m * (1 - m) / n) ELSE 0 END * (d / n - m) AS rate FROM (
+  SELECT *, greatest(0, sum(n * (d / n - m) ** 2) OVER w / sum(n) OVER w - m * (1 - m) / avg(n) OVER w) AS a
+  FROM {towards} WINDOW w AS (PARTITION BY {group}))"""
+
+
+SMOOTHED_DETECTION_RATES = f"""WITH exposure AS (
+  SELECT State, Zip3, Contaminant, NumSystems AS n, NumDetectingSystems AS d FROM ({EXPOSURE_BY_AREA_AND_STATE})
+), states AS (
+  SELECT *, sum(d) OVER (PARTITION BY Contaminant) / sum(n) OVER (PARTITION BY Contaminant) AS m
+  FROM exposure WHERE Zip3 IS NULL
+), state_rates AS ({_shrunk("states", "Contaminant")}),
+areas AS (
+  SELECT e.*, s.rate AS m FROM exposure e JOIN state_rates s
+  ON e.State IS NOT DISTINCT FROM s.State AND e.Contaminant = s.Contaminant WHERE e.Zip3 IS NOT NULL
+)
+SELECT State, Zip3, Contaminant, CAST(n AS BIGINT) AS NumSystems, d / n AS RawRate, m AS StateRate, rate AS SmoothedRate
+FROM ({_shrunk("areas", "State, Contaminant")})"""
+
+STREAM_SILENT_POINTS = """WITH r AS (SELECT * FROM samples WHERE PWSID IS NOT NULL),
+times AS (SELECT DISTINCT PWSID, FacilityID, SamplePointID, ReportedAt FROM r),
+gaps AS (
+  SELECT *, lead(ReportedAt) OVER (PARTITION BY PWSID, FacilityID, SamplePointID ORDER BY ReportedAt) AS following
+  FROM times
+), silent AS (
+  SELECT * FROM gaps
+  WHERE coalesce(following, (SELECT max(ReportedAt) FROM samples)) - ReportedAt > INTERVAL 5160 HOUR
+)
+SELECT s.PWSID, s.FacilityID, s.SamplePointID, s.ReportedAt AS LastReportedAt,
+  count(DISTINCT r.SampleEventCode) AS NumEvents
+FROM silent s JOIN r ON r.PWSID = s.PWSID AND r.FacilityID IS NOT DISTINCT FROM s.FacilityID
+  AND r.SamplePointID IS NOT DISTINCT FROM s.SamplePointID AND r.ReportedAt <= s.ReportedAt
+GROUP BY ALL
+HAVING count(DISTINCT r.SampleEventCode) < 2 OR (count(DISTINCT r.SampleEventCode) < 4
+  AND NOT bool_and(coalesce(r.FacilityWaterType = 'GW', false)))"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     names = [
@@ -851,6 +942,8 @@ def reference_sql() -> dict[str, str]:
         "stream_area_refresh", "system_zip_clusters", "systems_above_limits",
         "hazard_index", "kaplan_meier_mean", "approx_heavy_systems", "row_loss_report", "exposure_by_area_and_state",
         "curated_results", "running_annual_averages", "national_exposure_estimate", "release_comparison",
+        "zip_code_report", "unit_slip_candidates", "quarterly_exposure_panel", "smoothed_detection_rates",
+        "stream_silent_points",
     ]
     out = {n: globals()[n.upper()] for n in names}
     out["registry_latest"] = REGISTRY_LATEST_SQL
