@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -244,18 +244,51 @@ def test_piece_counts_equal_the_best_path():
     assert own.count(None) == own.count("") == (0, 0.0)
 
 
-def test_leaks(spark):
+def shares_passage(text, item):
+    """Whether some alignment of two word lists has enough equal words within 13 in a row, or in the whole shorter item."""
+    window = min(13, len(item))
+    needed = -(-window * 8 // 10)
+    for shift in range(-len(item), len(text)):
+        equal = [0 <= k + shift < len(text) and text[k + shift] == word for k, word in enumerate(item)] + [False] * 13
+        if item and max(sum(equal[k : k + 13]) for k in range(-12, len(item)) if k >= 0 or sum(equal[: k + 13]) >= 0) >= needed:
+            return True
+    return False
+
+
+def test_leaks_equal_a_plain_search(spark):
     chance = random.Random(9)
-    items = [(k, " ".join(words(chance, size))) for k, size in enumerate((40, 17, 9, 5))]
-    benchmark = spark.createDataFrame([*items, items[0], (9, None)], "item_id bigint, text string")
-    changed = items[0][1].split()
-    changed[5] = changed[15] = changed[25] = "other"
-    halved = [word if k % 2 else "other" for k, word in enumerate(items[1][1].split())]
-    texts = {10: items[0][1].upper(), 11: " ".join(["Before,", *changed, "after"]), 12: items[1][1], 13: items[2][1], 14: items[3][1], 15: " ".join(halved), 16: "clean " * 50}
-    rows = spark.createDataFrame([(k, text, None, None) for k, text in texts.items()] + ODD, SCHEMA)
-    found = {(row.doc_id, row.item_id) for row in decontamination.find_leaks(rows, benchmark).collect()}
-    assert found == {(10, 0), (11, 0), (12, 1), (13, 2)}
-    assert decontamination.find_leaks(rows, benchmark.where("false")).count() == 0
+    items = [(k, words(chance, size, 2)) for k, size in enumerate([40, 17, 13, *range(12, 0, -1)])]
+    items.append((90, items[0][1][5:25] + words(chance, 3)))  # shares a passage with the first
+    benchmark = [(k, " ".join(own)) for k, own in items] + [(91, items[1][1] and " ".join(items[1][1])), (92, None), (93, "?!")]
+    texts = []
+    for _, own in items:
+        for _ in range(12):
+            changed = list(own)
+            for place in chance.sample(range(len(own)), min(len(own), chance.randint(0, 3))):
+                changed[place] = "other"
+            texts.append(words(chance, 3, 3) + changed[chance.randint(0, 2) :] + words(chance, 2, 3))
+    rows = [(k, " ".join(text).title(), None, None) for k, text in enumerate(texts, 100)]
+    known = {k: re.findall(r"\w+", text or "") for k, text in benchmark}
+    expected = {(k, item) for k, text in enumerate(texts, 100) for item, own in known.items() if shares_passage(text, own)}
+    frame = spark.createDataFrame([*benchmark, benchmark[0]], "item_id bigint, text string")
+    found = {(row.doc_id, row.item_id) for row in decontamination.find_leaks(spark.createDataFrame(rows + ODD, SCHEMA), frame).collect()}
+    assert found == expected and len(expected) > 150
+    assert decontamination.find_leaks(odd(spark), frame.where("false")).count() == 0
+
+
+def test_every_allowed_change_leaves_a_seed_whole():
+    for size, masks in decontamination.MASKS.items():
+        for changed in combinations(range(size), size - -(-size * 8 // 10)):
+            assert any(
+                not any(mask[place - start] == "1" for place in changed if 0 <= place - start < len(mask))
+                for mask in masks for start in range(size - len(mask) + 1)
+            )
+
+
+def test_passages_in_unspaced_scripts_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "水の中に何があるかを調べる")], "item_id bigint, text string")
+    texts = spark.createDataFrame([(1, "今日は水の中に何がいるかを調べるつもりです"), (2, "今日は水を飲む")], "doc_id bigint, text string")
+    assert [row.doc_id for row in decontamination.find_leaks(texts, benchmark).collect()] == [1]
 
 
 def test_pipeline_keeps_clean_documents(spark, data_root):

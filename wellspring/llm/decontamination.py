@@ -1,7 +1,8 @@
 """Benchmark decontamination by spaced-seed hashing.
 
 A seed is a window of words of which a fixed mask ignores some, so that a
-changed word there does not hide a copied passage.  Seeds of the documents and
+changed word there does not hide a copied passage.  The masks are chosen so that
+every change that counts as a copy leaves some seed whole.  Seeds of the documents and
 of the benchmark are joined on their hashes; each hit is then checked on the
 words around it, of which a few may differ.
 """
@@ -13,110 +14,145 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Which words of a window count; all masks have the same width and keep its first and last word.
-MASKS = ("11011011", "11100111", "10111101")
-WIDTH = len(MASKS[0])
 #: Words looked at around a hit, and the share of them that must be equal.
 WINDOW, LEAST_EQUAL = 13, 0.8
-#: Size of the filter of benchmark words and seeds that every task holds: 2**20 bits, whatever the benchmark's size.
-FILTER_BITS = 20
+#: Which words of a window count, by the number of words of an item (13 stands for all longer ones).  All masks keep
+#: their first and last word.  However the allowed number of words is changed, one of an item's masks fits between them.
+MASKS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: ("111", "1101"),
+    6: ("1111", "11011"),
+    7: ("1111", "11011"),
+    8: ("11111", "111011", "11010011"),
+    9: ("11111", "111011", "11010011"),
+    10: ("11111", "111011", "11010011"),
+    11: ("11111", "111011", "11010011"),
+    12: ("11111", "111011", "11010011"),
+    13: ("11101011", "11001111"),
+}
+#: The filter of benchmark words and seeds that every task holds has 16 bits for each, and from 2**16 to 2**26 in all (8 MB).
+BITS_PER_SEED, LEAST_BITS, MOST_BITS = 16, 16, 26
+#: Scripts that put no spaces between words; each of their characters is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the lower-cased runs of letters and digits; none for null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
+    """Hashes of the lower-cased runs of letters and digits, and of single characters of unspaced scripts; none for null."""
+    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    return F.transform(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
 def seed(hashes: Column, start: Column, mask: str) -> Column:
-    """Hash of the words that ``mask`` keeps from position ``start`` (from 0) on."""
-    return F.xxhash64(*[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
+    """Hash of the words that ``mask`` keeps from position ``start`` (from 0) on, and of the mask."""
+    return F.xxhash64(F.lit(mask), *[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
 
 
-def starts(hashes: Column) -> Column:
+def starts(hashes: Column, mask: str) -> Column:
     """Positions where a whole seed fits."""
-    last = F.size(hashes) - WIDTH
+    last = F.size(hashes) - len(mask)
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def around(hashes: Column, start: Column, outside: int) -> Column:
-    """The words in reach of a seed, with ``outside`` where the text has none."""
-    reach = WINDOW - WIDTH
+def around(hashes: Column, start: Column, outside: int, width: int) -> Column:
+    """The words in reach of a seed of ``width`` words, with ``outside`` where the text has none."""
+    reach = WINDOW - width
     edge = F.array_repeat(F.lit(outside).cast("bigint"), reach)
     inside = F.slice(hashes, F.greatest(start - reach, F.lit(0)) + 1, F.least(start, F.lit(reach)) + WINDOW)
     before = F.slice(edge, F.lit(1), F.greatest(F.lit(reach) - start, F.lit(0)))
     return F.concat(before, inside, edge)
 
 
-def seed_rows(rows: DataFrame, keys: list[str], outside: int, keep: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row per seed of ``hashes`` at ``starts`` that passes ``keep``: the keys, its hash, its position and the words around it."""
-    hashes, starts = F.col("hashes"), F.col("starts")
+def seeds_at(hashes: Column, positions: Column, mask: str, outside: int) -> Column:
+    """For each position, the seed there, the positions of its ends and the words around it."""
 
-    def of_mask(mask: str) -> Column:
-        at = F.filter(starts, lambda start: keep(seed(hashes, start, mask))) if keep else starts
-        return F.transform(
-            at,
-            lambda start: F.struct(
-                seed(hashes, start, mask).alias("seed"), start.alias("position"), around(hashes, start, outside).alias("words")
-            ),
-        )
+    def of(start: Column) -> Column:
+        end, words = start + (len(mask) - 1), around(hashes, start, outside, len(mask))
+        return F.struct(seed(hashes, start, mask).alias("seed"), start.alias("first"), end.alias("last"), words.alias("words"))
 
-    found = map(of_mask, MASKS)
-    return rows.select(*keys, F.inline(F.concat(*found)))
+    return F.transform(positions, of)
 
 
-def filter_places(value: Column) -> list[Column]:
-    """The two bits of the seed filter that stand for a hash."""
-    return [F.shiftrightunsigned(value, shift).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for shift in (0, 40)]
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once and not copied, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def seed_filter(seeds: DataFrame) -> DataFrame:
-    """One row with an array of 64-bit words, in which each hash in ``seed`` sets two bits."""
-    word, bit = F.shiftright("place", 6).cast("int"), F.col("place").bitwiseAND(F.lit(63)).cast("int")
-    places = seeds.select(F.explode(F.array(*filter_places(F.col("seed")))).alias("place"))
-    bits = places.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
-    blank = seeds.sparkSession.range(1 << FILTER_BITS - 6).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
-    words = bits.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return words.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda entry: entry["bits"]))
+class SeedFilter:
+    """A Bloom filter of hashes: two bits each, in an array of 64-bit words that is one value of a query."""
 
+    def __init__(self, hashes: DataFrame):
+        count = hashes.count()
+        self.bits = min(MOST_BITS, max(LEAST_BITS, (BITS_PER_SEED * count).bit_length()))
+        word, bit = F.shiftright("place", 6).cast("int"), F.col("place").bitwiseAND(F.lit(63)).cast("int")
+        places = hashes.select(F.explode(F.array(*self.places(F.col("seed")))).alias("place"))
+        bits = places.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+        blank = hashes.sparkSession.range(1 << self.bits - 6).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
+        words = bits.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        self.rows = words.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda entry: entry["bits"]).alias("filter"))
 
-def may_be_known(value: Column) -> Column:
-    """Whether both bits of a hash are set in the filter column ``known``."""
-    first, second = (
-        F.getbit(F.get(F.col("known"), F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
-        for place in filter_places(value)
-    )
-    return first & second
+    def places(self, value: Column) -> list[Column]:
+        """The two bits that stand for a hash."""
+        return [F.shiftrightunsigned(value, shift).bitwiseAND(F.lit((1 << self.bits) - 1)) for shift in (0, 37)]
+
+    def may_hold(self, words: Column, value: Column) -> Column:
+        """Whether both bits of a hash are set in ``words``, the filter's value."""
+        first, second = (
+            F.getbit(F.get(words, F.shiftright(place, 6).cast("int")), place.bitwiseAND(F.lit(63)).cast("int")) == 1
+            for place in self.places(value)
+        )
+        return first & second
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Benchmark passages in every whole text: one row per document (``keys``) and passage.
+    """Benchmark passages in every whole text: one row per document (``keys``) and item.
 
     A passage counts where at least 80 % of 13 words in a row (of the whole
-    item, if it is shorter) are equal, word by word.  ``item_id`` is the
-    smallest item that has the passage, ``n_seeds`` counts the seeds that agree,
-    and ``first_word`` and ``last_word`` are the ends of them all.  Items and
-    texts of fewer than 8 words have no seed and are never reported; null texts
-    count as empty.
+    item, if it is shorter) are equal, word by word; items of up to four words
+    must be there whole.  Every item that has the passage is reported.
+    ``n_seeds`` counts the seeds that agree, and ``first_word`` and
+    ``last_word`` are the ends of them all.  Items without a word are never
+    found; null texts count as empty.
     """
-    needed = F.ceil(F.least(F.size("hashes"), F.lit(WINDOW)) * F.lit(LEAST_EQUAL))
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes"))
-    items = items.withColumns({"needed": needed, "starts": starts(F.col("hashes"))})
-    seeds = seed_rows(items, ["item_id", "needed"], outside=-1).withColumnRenamed("words", "item_words")
-    seeds = seeds.groupBy("seed", "item_words", "needed").agg(F.min("item_id").alias("item_id"))
-
-    known = seed_filter(seeds.select("seed").union(items.select(F.explode("hashes"))))
-    rows = documents.select(*keys, word_hashes(F.col("text")).alias("hashes"), known.scalar().alias("known"))
-    # every mask keeps its first and last word, so a seed can only start where both are in the benchmark
-    rows = rows.withColumn("in benchmark", F.transform("hashes", may_be_known))
-    both = F.filter(starts(F.col("hashes")), lambda start: F.get("in benchmark", start) & F.get("in benchmark", start + WIDTH - 1))
-    rows = rows.withColumn("starts", both)
-    hits = seed_rows(rows, list(keys), outside=-2, keep=may_be_known)
+    size = F.size("hashes")
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes")).where(size > 0)
+    items = items.withColumns({"length": F.least(size, F.lit(WINDOW)), "needed": F.ceil(F.least(size, F.lit(WINDOW)) * F.lit(LEAST_EQUAL))})
+    lengths = {row["length"] for row in items.select("length").distinct().collect()}  # 13 at most
+    masks = sorted({mask for length in lengths for mask in MASKS[length]})
+    hashes = F.col("hashes")
+    if not masks:
+        return documents.select(*keys, *[F.lit(None).cast("bigint").alias(name) for name in ("item_id", "n_seeds", "first_word", "last_word")]).limit(0)
+
+    found = []
+    for mask in masks:
+        fits = F.col("length").isin([length for length in lengths if mask in MASKS[length]])
+        found.append(F.when(fits, seeds_at(hashes, starts(hashes, mask), mask, outside=-1)).otherwise(F.array()))
+    seeds = items.select("item_id", "needed", F.inline(F.concat(*found))).withColumnRenamed("words", "item_words")
+    # items that share a passage are looked up together and told apart afterwards
+    seeds = seeds.groupBy("seed", "item_words", "needed").agg(F.collect_set("item_id").alias("items"))
+
+    known = SeedFilter(seeds.select("seed").union(items.select(F.explode("hashes"))).distinct())
+    rows = documents.select(*keys, word_hashes(F.col("text")).alias("hashes"), known.rows.scalar().alias("filter"))
+
+    def promising(mask: str, words: Column, flags: Column) -> Column:
+        # every mask keeps its first and last word, so a seed can only start where both are in the benchmark
+        both = F.filter(starts(hashes, mask), lambda start: F.get(flags, start) & F.get(flags, start + len(mask) - 1))
+        return F.filter(both, lambda start: known.may_hold(words, seed(hashes, start, mask)))
+
+    def found_with(words: Column) -> Column:
+        flags = F.transform(hashes, lambda word: known.may_hold(words, word))
+        return let(flags, lambda flags: F.concat(*[seeds_at(hashes, promising(mask, words, flags), mask, outside=-2) for mask in masks]))
+
+    # the filter is named only once, so that Spark reads it in place and does not write it into every row
+    hits = rows.select(*keys, let(F.col("filter"), found_with).alias("found")).select(*keys, F.inline("found"))
     equal = F.zip_with("words", "item_words", lambda a, b: (a == b).cast("int"))
-    windows = [F.aggregate(F.slice("equal", k + 1, WINDOW), F.lit(0), lambda total, x: total + x) for k in range(WINDOW - WIDTH + 1)]
-    checked = hits.join(seeds, "seed").withColumn("equal", equal).where(F.greatest(*windows) >= F.col("needed"))
-    return checked.groupBy(*keys, "item_id").agg(
-        F.count(F.lit(1)).alias("n_seeds"),
-        F.min("position").cast("bigint").alias("first_word"),
-        F.max(F.col("position") + WIDTH - 1).cast("bigint").alias("last_word"),
+    offsets = range(WINDOW - min(map(len, masks)) + 1)
+    windows = [F.aggregate(F.slice("equal", k + 1, WINDOW), F.lit(0), lambda total, x: total + x) for k in offsets]
+    most = F.greatest(*windows) if len(windows) > 1 else windows[0]
+    checked = hits.join(seeds, "seed").withColumn("equal", equal).where(most >= F.col("needed"))
+    return checked.select(*keys, "first", "last", F.explode("items").alias("item_id")).groupBy(*keys, "item_id").agg(
+        F.count(F.lit(1)).alias("n_seeds"), F.min("first").cast("bigint").alias("first_word"), F.max("last").cast("bigint").alias("last_word")
     )
