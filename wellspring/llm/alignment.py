@@ -27,7 +27,7 @@ from wellspring.llm.pieces import model_path
 from wellspring.session import stage
 
 #: Texts aligned together, and how many distinct links of documents go into one chunk.
-TEXTS_TOGETHER, CHUNK_LINKS = 200, 2_000_000
+TEXTS_TOGETHER, CHUNK_LINKS = 200, 1_000_000
 #: Groups with more links than this are first reduced to their distinct ids.
 LARGE_GROUP = 64
 
@@ -124,7 +124,8 @@ class Aligner:
         given = [text or "" for text in texts]
         for text, b in zip(given, self.b.encode(given, num_threads=1), strict=True):
             a, whole = self.a.encode(" " + text) if text else nothing, (" " + text).encode("utf-8", "replace")
-            same = b"".join(map(self.b_bytes.__getitem__, b)) == whole == b"".join(map(self.a_bytes.__getitem__, a.tolist()))
+            # A only cuts a text's bytes, so its tokens are whole if none is missing; B may write others
+            same = self.a_sizes[a].sum() == len(whole) and b"".join(map(self.b_bytes.__getitem__, b)) == whole
             found_a.append(a.astype(np.int64) if text and same else nothing)
             found_b.append(np.array(b, np.int64) if text and same else nothing)
         return found_a, found_b
