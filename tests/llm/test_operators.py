@@ -175,6 +175,16 @@ def test_neighbours(spark):
     assert neighbours.nearest_neighbours(frame.where("vec_id < 0"), F.lit(True)).count() == 0
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    # 99 different vectors that are equally near to the query, and others that are farther away
+    chance = np.random.default_rng(7)
+    rows = [(0, [1.0, 0.0, 0.0])] + [(k, [0.5, *chance.normal(size=2).tolist()]) for k in range(1, 100)]
+    rows += [(k, [0.1, *chance.normal(size=2).tolist()]) for k in range(100, 500)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 21))
+
+
 @pytest.mark.parametrize("length", [1e4, 1e12])
 def test_one_long_vector_hides_no_neighbours(spark, length):
     vectors = np.random.default_rng(6).normal(size=(1000, 8))

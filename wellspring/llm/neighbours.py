@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from wellspring.session import stage
 
-#: Vectors per shard, queries per block, links per vector, width of the beam, and how much nearer a kept
-#: neighbour must be to drop a proposal.
-SHARD_SIZE, QUERY_BLOCK, LINKS, BEAM, RELAX = 4000, 2000, 32, 64, 1.2
+#: Vectors per shard and queries per block, so that a task holds tens of megabytes: every query visits every shard, so
+#: few large ones cost least.
+SHARD_SIZE, QUERY_BLOCK = 25_000, 20_000
+#: Links per vector, width of the beam, and how much nearer a kept neighbour must be to drop a proposal.
+LINKS, BEAM, RELAX = 32, 64, 1.2
 
 
 class Sphere:
@@ -53,12 +55,16 @@ class Sphere:
         return int((((self.vectors - self.vectors.mean(axis=0)) ** 2).sum(axis=1) + (self.rest - self.rest.mean()) ** 2).argmin())
 
 
-def beam_search(far_from: Callable[[np.ndarray, np.ndarray], np.ndarray], count: int, links: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    far_from: Callable[[np.ndarray, np.ndarray], np.ndarray], count: int, links: np.ndarray, entries: np.ndarray, beam: int, small_first: bool = False
+) -> np.ndarray:
     """For ``count`` queries side by side: the ``beam`` nearest nodes found (-1: none), nearest first.
 
     ``far_from`` gives, for some query numbers and a row of nodes for each,
     values that grow with the distance.  ``links`` has one row of node numbers
-    per node, filled up with -1.  Walks start from all ``entries``, at most ``beam``.
+    per node, filled up with -1.  Walks start from all ``entries``, at most
+    ``beam``.  With ``small_first``, the smaller of two equally near nodes comes
+    first and stays in a full beam.
     """
     lines = np.arange(count)
     seen = np.zeros((count, len(links) + 1), bool)
@@ -79,9 +85,11 @@ def beam_search(far_from: Callable[[np.ndarray, np.ndarray], np.ndarray], count:
         fresh = ~seen[lines[:, None], near]
         seen[lines[:, None], near] = True
         all_far = np.concatenate([far[lines], np.where(fresh, far_from(lines, near), np.inf)], axis=1)
-        order = np.argsort(all_far, axis=1, kind="stable")[:, :beam]
+        all_nodes = np.concatenate([nodes[lines], near], axis=1)
+        order = np.lexsort((all_nodes, all_far), axis=1) if small_first else np.argsort(all_far, axis=1, kind="stable")
+        order = order[:, :beam]
         far[lines] = np.take_along_axis(all_far, order, axis=1)
-        nodes[lines] = np.take_along_axis(np.concatenate([nodes[lines], near], axis=1), order, axis=1)
+        nodes[lines] = np.take_along_axis(all_nodes, order, axis=1)
         marks = np.concatenate([opened[lines], ~fresh], axis=1)
         opened[lines] = np.take_along_axis(marks, order, axis=1) | np.isinf(far[lines])
     return np.where(np.isinf(far), -1, nodes)
@@ -141,7 +149,8 @@ def build_graph(vectors: np.ndarray, links: int = LINKS, beam: int = BEAM, batch
 
 
 def build_shard(index: pd.DataFrame) -> pd.DataFrame:
-    """One row with the packed vectors and graph of a shard."""
+    """One row with the packed vectors and graph of a shard; nodes are numbered in the order of their smallest ids."""
+    index = index.sort_values(["first_id", "member"])
     vectors = np.stack(index["embedding"].to_numpy()).astype(np.float64)
     graph, entry = build_graph(vectors)
     packed = [index["member"].to_numpy(np.int64).tobytes(), vectors.tobytes(), graph.astype(np.int32).tobytes()]
@@ -162,14 +171,18 @@ def search_shard(shards: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> p
             own = queries.iloc[first : first + 500]
             wanted = np.stack(own["embedding"].to_numpy())
             found = beam_search(
-                lambda lines, nodes: -np.matmul(vectors[nodes], wanted[lines, :, None])[:, :, 0], len(own), links, entries, max(BEAM, 2 * nearest)
+                lambda lines, nodes: -np.matmul(vectors[nodes], wanted[lines, :, None])[:, :, 0], len(own), links, entries, max(BEAM, 2 * nearest), True
             )
-            line, place = np.nonzero(found >= 0)
-            node = found[line, place]
-            scores = np.einsum("nd,nd->n", wanted[line], vectors[node])
-            order = np.lexsort((members[node], -scores, line))
-            order = order[np.arange(len(order)) - np.searchsorted(line[order], line[order]) <= nearest]
-            found_rows.append(pd.DataFrame({"query_id": own["vec_id"].to_numpy()[line[order]], "member": members[node[order]], "score": scores[order]}))
+            scores = np.where(found < 0, -np.inf, np.einsum("qd,qbd->qb", wanted, vectors[found]))
+            order = np.lexsort((found, -scores), axis=1)[:, : nearest + 2]
+            found, scores = np.take_along_axis(found, order, axis=1), np.take_along_axis(scores, order, axis=1)
+            # where more vectors than fit are equally near, a walk need not meet those with the smallest ids
+            for query in np.flatnonzero((scores[:, -2] == scores[:, -1]) & np.isfinite(scores[:, -1])):
+                all_scores = np.einsum("qd,qbd->qb", wanted[query][None], vectors[None])[0]
+                found[query] = np.lexsort((np.arange(len(members)), -all_scores))[: nearest + 2]
+                scores[query] = all_scores[found[query]]
+            line, place = np.nonzero(np.isfinite(scores[:, :-1]))
+            found_rows.append(pd.DataFrame({"query_id": own["vec_id"].to_numpy()[line], "member": members[found[line, place]], "score": scores[line, place]}))
     return pd.concat(found_rows)
 
 
@@ -193,10 +206,10 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 20, s
     rows = usable(vectors).withColumn("embedding", F.transform("embedding", lambda x: x + F.lit(0.0))).distinct()
     same = Window.partitionBy("embedding").orderBy("vec_id")
     first_ids = rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= nearest + 1)
-    copies, _ = stage(spark, first_ids.withColumn("member", F.first("vec_id").over(same)), "vectors")
+    copies, _ = stage(spark, first_ids.withColumn("first_id", F.first("vec_id").over(same)), "vectors")
     # a member is named by a hash of its vector as well, since one id may stand on several vectors
-    copies = copies.withColumn("member", F.xxhash64("member", "embedding"))
-    index = copies.where("place = 1").select("member", "embedding")
+    copies = copies.withColumn("member", F.xxhash64("first_id", "embedding"))
+    index = copies.where("place = 1").select("member", "first_id", "embedding")
     shards = max(1, -(-index.count() // shard_size))
     wanted = rows.where(queries)
     blocks = max(1, -(-wanted.count() // QUERY_BLOCK))
