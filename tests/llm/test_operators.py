@@ -9,6 +9,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -66,7 +67,8 @@ def test_notices_are_found_with_changes():
 
 def test_byte_tokens_equal_the_library():
     own, library = ByteTokenizer(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
-    for text in [*random_texts(3000), "a <|endoftext|> b", "It's  fine, isn't it?\n\n Yes. ", "\x1c a"]:
+    new_letters = [f"a{chr(c)}b 1{chr(c)}" for c in range(0x80, 0x30000) if chr(c).isalnum() and (c < 0x3400 or c > 0xD7A3 or c % 97 == 0)]
+    for text in [*random_texts(3000), *new_letters, *map(chr, range(0x80, 0x3400)), "a <|endoftext|> b", "It's  fine, isn't it?\n\n Yes. ", "\x1c a"]:
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
@@ -153,6 +155,32 @@ def test_shards(spark):
     assert sorted(found["size"][found["doc_id"] == 2].tolist()) == [1, 3]
 
 
+def plain_shard(doc_id, tree):
+    """The place of one id in a tree, level by level."""
+    for level in ("region", "rack", "shard"):
+        def draw(child):
+            number = xxhash.xxh64_intdigest(child.to_bytes(4, "little", signed=True), seed=xxhash.xxh64_intdigest(level.encode(), seed=xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), seed=42)))
+            return -np.log(((number >> 11) + 1) / float(1 << 53)) / hash_tree.weight(tree[child])
+        chosen = min(tree, key=draw) if len(tree) > 1 else next(iter(tree))
+        tree = tree[chosen]
+    return chosen
+
+
+def test_shards_equal_single_draws_and_grow_only_into_new_ones(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    before = None
+    for shards in (16, 17, 18):
+        found = {row.doc_id: (row.shard, row.grown_shard) for row in hash_tree.shard_documents(rows, shards, parts=4).collect()}
+        assert all(grown in (shard, shards) for shard, grown in found.values())
+        assert before is None or {k: shard for k, (shard, _) in found.items()} == before
+        before = {k: grown for k, (_, grown) in found.items()}
+        tree = hash_tree.grown_tree(shards, 16)
+        assert all(found[k][0] == plain_shard(k, tree) for k in range(300))
+    assert hash_tree.shard_documents(empty(spark)).count() == 0
+    with pytest.raises(ValueError):
+        hash_tree.shard_documents(rows, 8)
+
+
 def test_neighbours(spark):
     chance = np.random.default_rng(4)
     vectors = chance.normal(size=(3000, 16)).astype(np.float32)

@@ -22,6 +22,9 @@ PATTERN = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SPACES, BEFORE_SPACE = re.compile(r"\s\s"), re.compile(r"(?<=\S)(?= )")
+#: Characters that every Unicode version since 8 puts into the same class.  Letters and digits elsewhere may be newer than
+#: the library's tables, which then split them as symbols, so texts with other characters go to the library.
+SETTLED = re.compile("[^\\0-\u052f\u0621-\u064a\u0660-\u0669\u0904-\u0939\u1e00-\u2bff\u3000-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e\U0001f300-\U0001faff]")
 #: Marks that often end a word.
 MARKS = (".", ",", "!", "?", ":", ";")
 #: Distinct cuts and pre-tokens that a worker remembers; when full, it starts anew.
@@ -88,7 +91,7 @@ class ByteTokenizer:
     def encode(self, text: str | None) -> np.ndarray:
         """The ids that the library gives for the whole text, without added ones; none for null."""
         text = text or ""
-        if any(special in text for special in self.special):
+        if any(special in text for special in self.special) or not text.isascii() and SETTLED.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         if SPACES.search(text):
             found = map(self.plain.__getitem__, BEFORE_SPACE.split(text))

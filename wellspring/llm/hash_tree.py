@@ -27,11 +27,17 @@ def even_tree(shards: int, per_rack: int = 4, racks_per_region: int = 2) -> Tree
     return tree
 
 
-def with_new_region(tree: Tree) -> Tree:
-    """The tree and one more shard of weight 1, in a region and rack of its own."""
-    racks = [rack for region in tree.values() for rack in region]
-    shards = [shard for region in tree.values() for rack in region.values() for shard in rack]
-    return tree | {max(tree) + 1: {max(racks) + 1: {max(shards) + 1: 1.0}}}
+def grown_tree(shards: int, first: int) -> Tree:
+    """The tree of a store that began with ``first`` shards: each later one has a region and rack of its own.
+
+    A shard that joined an old rack would draw rows to its neighbours too; in a
+    region of its own it takes rows only into itself.
+    """
+    if shards < first:
+        raise ValueError(f"a store that began with {first} shards cannot have {shards}")
+    tree = even_tree(first)
+    regions, racks = len(tree), sum(map(len, tree.values()))
+    return tree | {regions + k: {racks + k: {first + k: 1.0}} for k in range(shards - first)}
 
 
 def weight(node: dict | float) -> float:
@@ -68,15 +74,19 @@ def place(rows: DataFrame, tree: Tree, name: str, key: str = "doc_id") -> DataFr
     )
 
 
-def shard_documents(documents: DataFrame, shards: int = 16, parts: int = PARTS) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int = 16, parts: int = PARTS, first: int = 16) -> DataFrame:
     """The shard of every document, its gapless place there, and its shard after one more is added.
 
+    ``first`` is the number of shards that the store began with.  The id, it and
+    ``shards`` decide alone, so a store can grow one shard at a time, and each
+    new one takes rows only into itself.
+
     ``size`` is the text's UTF-8 length plus 1 (null texts count as empty).
     Places are given part by part: rows are numbered within small hashed parts
     of a shard, and the parts' counts say where each part begins.  Repeated rows
     each get a place.
     """
-    text, tree = F.coalesce("text", F.lit("")), even_tree(shards)
+    text, tree = F.coalesce("text", F.lit("")), grown_tree(shards, first)
     rows = documents.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
     rows = place(rows, tree, "shard").withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,6 +95,6 @@ def shard_documents(documents: DataFrame, shards: int = 16, parts: int = PARTS)
     within = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32", "size"))
     slotted = rows.withColumn("within", within).join(begins, ["shard", "part"])
     slotted = slotted.withColumn("slot", F.col("begin") + F.col("within") - 1)
-    return place(slotted, with_new_region(tree), "grown_shard").select(
+    return place(slotted, grown_tree(shards + 1, first), "grown_shard").select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )

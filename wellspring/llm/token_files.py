@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.parquet(f"{folder}/records")
     ends = records.groupBy("volume").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("size"))
     sizes = {row["volume"]: row["size"] for row in ends.collect()}  # one row per file
-    starts = {volume: sum(sizes[other] for other in sizes if other < volume) for volume in sizes}
+    volumes = sorted(sizes)
+    starts = dict(zip(volumes, accumulate([0, *map(sizes.get, volumes)]), strict=False))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = HuffmanCode(lengths)
