@@ -135,6 +135,39 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert quality.score_quality(odd(spark), model).where("score between 0 and 1").count() == len(ODD)
 
 
+def test_quality_tells_code_and_maths_from_word_salad(spark):
+    # made-up documents: code, maths and prose are good; the same prose words in random order and keyboard mashing are bad
+    chance = random.Random(4)
+    subjects, verbs, things = (text.split() for text in ("the engineer|a teacher|my neighbour|the old sailor".replace(" ", "_").replace("|", " "), "opened measured repaired described found", "the_bridge a_letter the_garden an_engine the_map"))
+
+    def prose():
+        clauses = [f"{chance.choice(subjects)} {chance.choice(verbs)} {chance.choice(things)}".replace("_", " ") for _ in range(12)]
+        return ". ".join(clauses) + "."
+
+    def code():
+        name = chance.choice(["total", "items", "value", "row"])
+        return "\n".join(f"for {name} in range({chance.randint(1, 99)}):\n    {name} = {name} + f({chance.randint(1, 9)})" for _ in range(6))
+
+    def maths():
+        return "\n".join(f"x^2 + {chance.randint(1, 99)} x = {chance.randint(1, 99)}, hence x < {chance.randint(1, 9)}" for _ in range(6))
+
+    def salad():
+        own = prose().split()
+        chance.shuffle(own)
+        return " ".join(own)
+
+    def mashing():
+        return " ".join("".join(chance.choices("asdfghjkl", k=chance.randint(3, 9))) for _ in range(40))
+
+    makers = [(prose, 1), (code, 1), (maths, 1), (salad, 0), (mashing, 0)]
+    rows = [(k, makers[k % 5][0](), makers[k % 5][1]) for k in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.fit_quality(frame, frame.where("doc_id < 700"), per_label=300)
+    found = quality.score_quality(frame, model).join(frame.select("doc_id", "quality"), "doc_id").where("doc_id >= 700").toPandas()
+    right = (found["predicted"] == found["quality"]).groupby(found["doc_id"] % 5).mean()
+    assert right.min() > 0.9, right
+
+
 def test_quality_threshold_follows_all_labels(spark):
     # made-up documents: one in ten is bad, and a third of the bad ones read like good ones; no two of these have the same length
     chance = random.Random(2)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspring.llm.byte_tokens import ByteTokenizer, byte_letters, tokenizer_path
-from wellspring.llm.pieces import model_path
+from wellspring.llm.pieces import load_pieces, model_path
 from wellspring.session import stage
 
 #: Texts aligned together, and how many distinct links of documents go into one chunk.
@@ -67,8 +67,8 @@ def distinct_in_groups(groups: np.ndarray, ids: np.ndarray, times: np.ndarray) -
     return keys >> 32, keys & 0xFFFFFFFF, np.bincount(place, times, len(keys)).astype(np.int64)
 
 
-def links(a_groups: np.ndarray, a_ids: np.ndarray, b_groups: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All pairs of an A and a B token in one group: the group, the pair of ids as one number, and how often it occurs."""
+def links(a_groups: np.ndarray, a_ids: np.ndarray, b_groups: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All pairs of an A and a B token in one group: the group, both ids, and how often the pair occurs."""
     count = a_groups[-1] + 1 if len(a_groups) else 0
     large = np.bincount(a_groups, minlength=count) * np.bincount(b_groups, minlength=count) > LARGE_GROUP
     found = []
@@ -81,7 +81,7 @@ def links(a_groups: np.ndarray, a_ids: np.ndarray, b_groups: np.ndarray, b_ids:
         sizes = np.bincount(b_group, minlength=count)
         partners = sizes[a_group]
         b_at = spread((np.cumsum(sizes) - sizes)[a_group], partners)
-        found.append((np.repeat(a_group, partners), np.repeat(a_id, partners) << 32 | b_id[b_at], np.repeat(a_times, partners) * b_times[b_at]))
+        found.append((np.repeat(a_group, partners), np.repeat(a_id, partners), b_id[b_at], np.repeat(a_times, partners) * b_times[b_at]))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -111,6 +111,7 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(number) else piece.replace("▁", " ").encode()
             for number, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        load_pieces(b_path)  # refuses models that rewrite characters
         self.a_sizes, self.b_sizes = (np.array(list(map(len, own)), np.int64) for own in (self.a_bytes, self.b_bytes))
         # each id as text with what may follow it: twice the id within a group, one more at the end of its part
         self.a_told, self.b_told = (
@@ -124,10 +125,11 @@ class Aligner:
         given = [text or "" for text in texts]
         for text, b in zip(given, self.b.encode(given, num_threads=1), strict=True):
             a, whole = self.a.encode(" " + text) if text else nothing, (" " + text).encode("utf-8", "replace")
-            # A only cuts a text's bytes, so its tokens are whole if none is missing; B may write others
-            same = self.a_sizes[a].sum() == len(whole) and b"".join(map(self.b_bytes.__getitem__, b)) == whole
+            # both only cut the bytes, so their tokens spell the text if they are as long; a space mark in it is read as a space
+            b = np.array(b, np.int64)
+            same = self.a_sizes[a].sum() == self.b_sizes[b].sum() == len(whole)
             found_a.append(a.astype(np.int64) if text and same else nothing)
-            found_b.append(np.array(b, np.int64) if text and same else nothing)
+            found_b.append(b if text and same else nothing)
         return found_a, found_b
 
     def told(self, own: np.ndarray, ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -146,10 +148,11 @@ class Aligner:
         text_of_group = np.zeros(a_groups[-1] + 1, np.int64)
         text_of_group[a_groups] = np.repeat(np.arange(len(texts)), n_a)
 
-        group, pairs, times = links(a_groups, a_ids, b_groups, b_ids)
-        distinct, place = np.unique(pairs, return_inverse=True)
-        keys, own = np.unique(text_of_group[group] * len(distinct) + place, return_inverse=True)
-        n_distinct = np.bincount(keys // len(distinct), minlength=len(texts))
+        group, a_linked, b_linked, times = links(a_groups, a_ids, b_groups, b_ids)
+        numbers = len(self.a_sizes), len(self.b_sizes)
+        keys, own = np.unique((text_of_group[group] * numbers[0] + a_linked) * numbers[1] + b_linked, return_inverse=True)
+        (texts_linked, a_linked), b_linked = np.divmod(keys // numbers[1], numbers[0]), keys % numbers[1]
+        n_distinct = np.bincount(texts_linked, minlength=len(texts))
         summed = np.bincount(own, times, len(keys)).astype(np.int64)
 
         sizes_a, sizes_b = np.bincount(a_groups), np.bincount(b_groups)
@@ -161,7 +164,7 @@ class Aligner:
             hashlib.sha256(b"".join(told[end - size : end])[:-1]).hexdigest() if size else ""
             for end, size in zip(ends.tolist(), (n_a + n_b).tolist(), strict=True)
         ]
-        return Aligned(n_a, n_b, np.bincount(text_of_group, minlength=len(texts)), digests, n_distinct, distinct[keys % len(distinct)], summed)
+        return Aligned(n_a, n_b, np.bincount(text_of_group, minlength=len(texts)), digests, n_distinct, a_linked << 32 | b_linked, summed)
 
 
 @lru_cache(maxsize=2)

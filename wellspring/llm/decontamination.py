@@ -35,20 +35,27 @@ MASKS = {
 }
 #: The filter of benchmark words and seeds that every task holds has 16 bits for each, and from 2**16 to 2**26 in all (8 MB).
 BITS_PER_SEED, LEAST_BITS, MOST_BITS = 16, 16, 26
-#: Scripts that put no spaces between words; each of their characters is a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts that put no spaces between words (Thai and Lao, Burmese, Khmer, Japanese, Chinese); each character is a word.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
+
+
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is worked out once and not copied, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the lower-cased runs of letters and digits, and of single characters of unspaced scripts; none for null."""
-    text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
-    return F.transform(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: word != ""), lambda word: F.xxhash64(word))
+    spaced = let(
+        F.lower(F.coalesce(text, F.lit(""))),
+        lambda text: F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text),
+    )
+    return F.transform(F.filter(F.split(spaced, r"[^\p{L}\p{N}]+"), lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
 def seed(hashes: Column, start: Column, mask: str) -> Column:
     """Hash of the words that ``mask`` keeps from position ``start`` (from 0) on, and of the mask."""
-    return F.xxhash64(F.lit(mask), *[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
+    return F.xxhash64(F.lit(int(mask)), *[F.get(hashes, start + k) for k, kept in enumerate(mask) if kept == "1"])
 
 
 def starts(hashes: Column, mask: str) -> Column:
@@ -76,11 +83,6 @@ def seeds_at(hashes: Column, positions: Column, mask: str, outside: int) -> Colu
     return F.transform(positions, of)
 
 
-def let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then`` of a value that is worked out once and not copied, however often it is used."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
-
-
 class SeedFilter:
     """A Bloom filter of hashes: two bits each, in an array of 64-bit words that is one value of a query."""
 
@@ -135,19 +137,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keys: tuple[str, ...]
     seeds = seeds.groupBy("seed", "item_words", "needed").agg(F.collect_set("item_id").alias("items"))
 
     known = SeedFilter(seeds.select("seed").union(items.select(F.explode("hashes"))).distinct())
-    rows = documents.select(*keys, word_hashes(F.col("text")).alias("hashes"), known.rows.scalar().alias("filter"))
 
-    def promising(mask: str, words: Column, flags: Column) -> Column:
+    def promising(mask: str, hashes: Column, words: Column, flags: Column) -> Column:
         # every mask keeps its first and last word, so a seed can only start where both are in the benchmark
         both = F.filter(starts(hashes, mask), lambda start: F.get(flags, start) & F.get(flags, start + len(mask) - 1))
         return F.filter(both, lambda start: known.may_hold(words, seed(hashes, start, mask)))
 
-    def found_with(words: Column) -> Column:
+    def found_in(hashes: Column, words: Column) -> Column:
         flags = F.transform(hashes, lambda word: known.may_hold(words, word))
-        return let(flags, lambda flags: F.concat(*[seeds_at(hashes, promising(mask, words, flags), mask, outside=-2) for mask in masks]))
+        return let(flags, lambda flags: F.concat(*[seeds_at(hashes, promising(mask, hashes, words, flags), mask, outside=-2) for mask in masks]))
 
-    # the filter is named only once, so that Spark reads it in place and does not write it into every row
-    hits = rows.select(*keys, let(F.col("filter"), found_with).alias("found")).select(*keys, F.inline("found"))
+    # text and filter are named only once, so that Spark neither writes the filter into every row nor hashes a text twice
+    rows = documents.select(*keys, "text", known.rows.scalar().alias("filter"))
+    found = let(word_hashes(F.col("text")), lambda hashes: let(F.col("filter"), lambda words: found_in(hashes, words)))
+    # a plain inline() makes Spark test first whether there is anything to unfold, which would find all seeds again
+    hits = rows.select(*keys, found.alias("found")).select(*keys, F.inline_outer("found")).where(F.col("seed").isNotNull())
     equal = F.zip_with("words", "item_words", lambda a, b: (a == b).cast("int"))
     offsets = range(WINDOW - min(map(len, masks)) + 1)
     windows = [F.aggregate(F.slice("equal", k + 1, WINDOW), F.lit(0), lambda total, x: total + x) for k in offsets]

@@ -1,9 +1,10 @@
-"""Quality scores learned from preference pairs (a Bradley-Terry model on text features)."""
+"""Quality scores learned from preference pairs (a Bradley-Terry model on the shape and the n-grams of texts)."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,11 +16,14 @@ from wellspring.llm.texts import scan_texts
 from wellspring.session import remove_stage, stage
 
 WORD = re.compile(r"\w+")
+#: Buckets for each kind of n-gram: four bytes in a row, single words, and pairs of words.
+BUCKETS = 2048
+KINDS = 3
 #: Scores from here on mean good quality.
 GOOD = 0.7
 
 
-def text_features(text: str | None) -> list[float]:
+def text_shape(text: str | None) -> list[float]:
     """Shares that tell prose from shouting, repetition, symbol noise and table debris."""
     words = (text or "").split()
     count, size = max(1, len(words)), max(1, sum(map(len, words)))
@@ -33,6 +37,29 @@ def text_features(text: str | None) -> list[float]:
     ]
 
 
+def buckets(numbers: np.ndarray) -> np.ndarray:
+    """A bucket for each 32-bit number, by its product with an odd constant."""
+    return (numbers.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
+
+
+def ngram_shares(text: str | None) -> np.ndarray:
+    """Square roots of the share that each bucket has among the n-grams of its kind, so that each kind has length 1."""
+    whole = (text or "").lower().encode("utf-8", "replace")
+    letters = np.frombuffer(whole, np.uint8).astype(np.uint32)
+    fours = letters[:-3] | letters[1:-2] << 8 | letters[2:-1] << 16 | letters[3:] << 24 if len(letters) > 3 else letters[:0]
+    words = np.fromiter(map(crc32, whole.split()), np.uint32)
+    found = [np.bincount(buckets(own), minlength=BUCKETS) for own in (fours, words, words[:-1] * np.uint32(31) + words[1:])]
+    return np.concatenate([np.sqrt(own / max(1, own.sum())) for own in found])
+
+
+def text_features(texts: list[str | None]) -> np.ndarray:
+    """One row per text: its shape, then its n-grams."""
+    rows = np.empty((len(texts), 6 + KINDS * BUCKETS), np.float32)
+    for row, text in zip(rows, texts, strict=True):
+        row[:6], row[6:] = text_shape(text), ngram_shares(text)
+    return rows
+
+
 @dataclass
 class PreferenceModel:
     """Linear scores; ``threshold`` is the score quantile that separates the labelled rows."""
@@ -43,7 +70,7 @@ class PreferenceModel:
     threshold: float
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return ((features - self.centre) / self.scale) @ self.weights
+        return (((features - self.centre) / self.scale) @ self.weights).astype(np.float64)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1, and GOOD exactly at the threshold."""
@@ -52,16 +79,23 @@ class PreferenceModel:
 
 
 def train_preferences(features: np.ndarray, labels: np.ndarray, pairs: int = 40_000, steps: int = 300) -> PreferenceModel:
-    """Logistic loss on the feature differences of random (better, worse) pairs; the threshold is still open."""
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    better, worse = features[labels == 1], features[labels == 0]
-    chance = np.random.default_rng(5)
-    weights = np.zeros(features.shape[1])
+    """Logistic loss on the feature differences of random (better, worse) pairs; the threshold is still open.
+
+    The shape is brought to one scale; n-gram shares are on one already.
+    """
+    centre, scale = np.zeros(features.shape[1], np.float32), np.ones(features.shape[1], np.float32)
+    centre[:6], scale[:6] = features[:, :6].mean(axis=0), features[:, :6].std(axis=0) + 1e-6
+    better, worse = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    chance, weights = np.random.default_rng(5), np.zeros(features.shape[1], np.float32)
     if len(better) and len(worse):
-        gaps = (better[chance.integers(len(better), size=pairs)] - worse[chance.integers(len(worse), size=pairs)]) / scale
+        scaled = (features - centre) / scale
+        better, worse = chance.choice(better, pairs), chance.choice(worse, pairs)
         for _ in range(steps):
-            miss = 1 / (1 + np.exp(np.clip(gaps @ weights, -500, 500)))
-            weights += 1.0 * (gaps.T @ miss / pairs - 0.001 * weights)
+            strengths = scaled @ weights
+            miss = 1 / (1 + np.exp(np.clip(strengths[better] - strengths[worse], -500, 500)))
+            # a pair's feature difference counts once for its better and once against its worse text
+            share = (np.bincount(better, miss, len(scaled)) - np.bincount(worse, miss, len(scaled))) / pairs
+            weights += 1.0 * (share.astype(np.float32) @ scaled - 0.001 * weights)
     return PreferenceModel(weights, centre, scale, np.inf)
 
 
@@ -73,7 +107,7 @@ def separating_strength(documents: DataFrame, labels: DataFrame, model: Preferen
     """
 
     def make():
-        return lambda texts: [model.strengths(np.array(list(map(text_features, texts))))]
+        return lambda texts: [model.strengths(text_features(texts))]
 
     label_of = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     found = scan_texts(documents.where(F.col("doc_id").isNotNull()), {"strength": "double"}, make).join(label_of, "doc_id")
@@ -94,11 +128,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500)
     if not wanted:
         return None
     rows = documents.where(F.col("doc_id").isin(list(wanted)))
-    found = scan_texts(rows, {"features": "array<double>"}, lambda: lambda texts: [list(map(text_features, texts))])
-    found = sorted((row["doc_id"], row["features"]) for row in found.collect())
+    found = scan_texts(rows, {"features": "binary"}, lambda: lambda texts: [[row.tobytes() for row in text_features(texts)]])
+    found = sorted((row["doc_id"], bytes(row["features"])) for row in found.collect())
     if not found:
         return None
-    model = train_preferences(np.array([own for _, own in found]), np.array([wanted[doc_id] for doc_id, _ in found]))
+    features = np.frombuffer(b"".join(own for _, own in found), np.float32).reshape(len(found), -1)
+    model = train_preferences(features, np.array([wanted[doc_id] for doc_id, _ in found]))
     model.threshold = separating_strength(documents, labels, model)
     return model
 
@@ -112,8 +147,7 @@ def score_quality(documents: DataFrame, model: PreferenceModel | None, carry=("d
 
     def make():
         def work(texts: list) -> list:
-            features = np.array([text_features(text) for text in texts])
-            scores = model.scores(features) if model else np.zeros(len(texts))
+            scores = model.scores(text_features(texts)) if model else np.zeros(len(texts))
             return [scores, (scores >= GOOD).astype(np.int32)]
 
         return work
