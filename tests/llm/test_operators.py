@@ -54,15 +54,23 @@ def test_license_places_equal_a_plain_search(spark):
         places = [k for phrase in licenses.PHRASES for k in range(len(own)) if own[k : k + len(phrase.split())] == phrase.split()]
         found = licenses._scanner().scan(text)
         assert found[:4] == (len(own), len(places), min(places, default=None), max(places, default=None))
+        joined = f" {' '.join(own)} "
+        assert found[4] == ",".join(sorted(label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in joined))
     rows = licenses.scan_licenses(odd(spark)).collect()
     assert len(rows) == len(ODD) and all(row.n_base == 0 and row.labels == "" for row in rows)
+    assert licenses.scan_licenses(empty(spark)).count() == 0
 
 
-def test_notices_are_found_with_changes():
+def test_each_notice_gets_its_own_label_only():
     for label, notice in NOTICES.items():
+        base = {own for phrase, own in licenses.PHRASES.items() if f" {phrase} " in " ".join(re.findall(r"[0-9a-z]+", notice.lower()))}
         changed = notice.split()
         changed[len(changed) // 2] = "changed"
-        assert label in licenses._scanner().scan("Some words before. " + " ".join(changed))[5].split(",")
+        for text in (notice, "Some words before. " + " ".join(changed), " ".join(NOTICES["mit"].split()[:3]) + " and " + notice):
+            assert set(licenses._scanner().scan(text)[5].split(",")) == base | {label}, label
+    both = licenses._scanner().scan(NOTICES["agpl"] + " or else " + NOTICES["isc"])
+    assert both[5] == "agpl,isc" and [span.split(":")[0] for span in both[7]] == ["agpl", "isc"]
+    assert licenses._scanner().scan(" ".join(NOTICES["agpl"].split()[:12]))[5] == ""
 
 
 def test_byte_tokens_equal_the_library():
@@ -301,18 +309,39 @@ def test_pieces_equal_the_library(spark):
     assert transducer.encode_and_decode(odd(spark)).where("round_trip").count() == len(ODD)
 
 
-def test_piece_counts_equal_the_best_path():
-    path = model_path()
-    with open(path, "rb") as file:  # the same vocabulary, read as a unigram model
-        library = sentencepiece.SentencePieceProcessor(model_proto=file.read() + bytes([0x12, 2, 0x18, 1]))
-    own, chance = token_counts.PieceCounter(load_pieces(path)), random.Random(6)
-    for _ in range(300):
-        word = "".join(chance.choices(["er", "on", "th", "e", "s", "qu", "ing"], k=chance.randint(1, 5)))
-        best = library.nbest_encode_as_ids(word, 2)
-        scores = [sum(map(library.get_score, ids)) for ids in best]
-        count, score = own.count(word)
-        assert score == scores[0] and (count == len(best[0]) or len(scores) > 1 and scores[0] == scores[1])
-    assert own.count(None) == own.count("") == (0, 0.0)
+def write_unigram_model(path, scores):
+    """A unigram model file with these pieces and scores, written down by hand for the test."""
+    from sentencepiece import sentencepiece_model_pb2 as model_file
+
+    model = model_file.ModelProto()
+    for piece, score, kind in [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *[(piece, score, 1) for piece, score in scores.items()]]:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    model.trainer_spec.model_type = model_file.TrainerSpec.UNIGRAM
+    model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+def test_token_counts_equal_the_library_on_whole_documents(spark, tmp_path):
+    # scores are small whole numbers, so that different numbers of pieces often reach the same sum
+    chance = random.Random(6)
+    scores = {piece: -1.0 for piece in ["▁", *"abcdefgxA"]} | {"ﬁ": -2.0, "Ａ": -2.0}
+    while len(scores) < 120:
+        piece = "▁" * chance.randint(0, 1) + "".join(chance.choices("abcde", k=chance.randint(1, 4)))
+        scores.setdefault(piece, -float(chance.randint(1, len(piece))))
+    path = write_unigram_model(tmp_path / "unigram.model", scores)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [" ".join("".join(chance.choices("abcde", k=chance.randint(1, 9))) for _ in range(chance.randint(1, 60))) for _ in range(300)]
+    frame = spark.createDataFrame(list(enumerate([*texts, "", None])), "doc_id bigint, text string")
+    found = {row.doc_id: row for row in token_counts.count_tokens(frame, path).collect()}
+    ties = 0
+    for number, text in enumerate(texts):
+        ids = library.encode(text)
+        assert found[number].n_tokens == len(ids) and found[number].score == sum(map(library.get_score, ids)), text
+        ties += any(len(other) != len(ids) for other in library.nbest_encode_as_ids(text, 5) if sum(map(library.get_score, other)) == found[number].score)
+    assert ties > 50  # texts whose count depends on the tie rule
+    assert found[300].n_tokens == found[301].n_tokens == 0
+    assert token_counts.count_tokens(empty(spark)).count() == 0
 
 
 def shares_passage(text, item):

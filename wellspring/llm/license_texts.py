@@ -26,16 +26,54 @@ General Public License as published by the Free Software Foundation, either vers
 option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
 without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
 License for more details.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your
+option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General
+Public License for more details.""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General
+Public License for more details.""",
+    "bsd-2-clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided
 with the distribution.""",
+    "bsd-3-clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "0bsd": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE""",
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "cc-by": """This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy
+of this license, visit http://creativecommons.org/licenses/by/4.0/""",
+    "cc-by-sa": """This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License. To
+view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/""",
+    "cc-by-nc": """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License. To
+view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/""",
+    "cc-by-nd": """This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License. To
+view a copy of this license, visit http://creativecommons.org/licenses/by-nd/4.0/""",
+}
+
+#: Words that tell a notice from a close relative; without one of them a span is not that notice.
+TELLING = {
+    "lgpl": "lesser",
+    "agpl": "affero",
+    "bsd-3-clause": "endorse",
+    "isc": "provided",
+    "cc-by-sa": "sharealike",
+    "cc-by-nc": "noncommercial",
+    "cc-by-nd": "noderivatives",
 }

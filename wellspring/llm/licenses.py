@@ -4,6 +4,8 @@ All phrases and notices go into one generalised suffix automaton over words.
 Feeding a text to it gives, at every word, the longest wording that ends there
 (the matching statistics).  Phrases are read off directly; long matches are
 chained, in the order of the notice, into spans that cover part of a notice.
+Notices of related licences share most words: where spans overlap, the one that
+covers most words counts, and the words that tell relatives apart must be there.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from wellspring.llm.license_texts import NOTICES, PHRASES
+from wellspring.llm.license_texts import NOTICES, PHRASES, TELLING
 from wellspring.llm.texts import scan_texts
 
 #: Words of UTF-8 text whose A-Z are lowered: runs of digits, letters and all characters beyond ASCII.
@@ -135,7 +137,7 @@ class LicenseScanner:
                     starts.append(position - needed + 1)
         if length >= self.least_match:
             runs.append((len(words), length, state))
-        spans = self._chain(runs)
+        spans = self._best(self._chain(runs), words)
         labels = base | {label for label, _, _, cover in spans if cover >= self.least_cover}
         score = 1.0 if base else max((cover for *_, cover in spans), default=0.0)
         told = [f"{label}:{first}-{last}:{cover:.3f}" for label, first, last, cover in spans]
@@ -144,14 +146,23 @@ class LicenseScanner:
             ",".join(sorted(base)), ",".join(sorted(labels)), score, told,
         )
 
-    def _chain(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Runs that follow each other both in the text and in a notice, as (label, first word, last word, share covered)."""
-        done: list[tuple[str, int, int, float]] = []
+    def _best(self, spans: list[tuple[int, str, int, int, float]], words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """Of overlapping spans the one with most words covered, then the most complete one; in the order of the text."""
+        kept: list[tuple[str, int, int, float]] = []
+        for _, label, first, last, cover in sorted(spans, key=lambda span: (-span[0], -span[4], span[1:])):
+            told = label not in TELLING or TELLING[label].encode() in words[first : last + 1]
+            if told and all(last < other[1] or first > other[2] for other in kept):
+                kept.append((label, first, last, cover))
+        return sorted(kept, key=lambda span: (span[1], span[0]))
+
+    def _chain(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, str, int, int, float]]:
+        """Runs that follow each other both in the text and in a notice: words covered, label, first and last word, share covered."""
+        done: list[tuple[int, str, int, int, float]] = []
         chains: dict[int, list[int]] = {}  # notice -> first word, end in the text, end in the notice, words covered
 
         def close(notice: int) -> None:
             first, end, _, covered = chains.pop(notice)
-            done.append((self.notice_labels[notice], first, end - 1, covered / self.sizes[notice]))
+            done.append((covered, self.notice_labels[notice], first, end - 1, covered / self.sizes[notice]))
 
         for end, length, state in runs:
             for notice, at in self.automaton.ends[state].items():
@@ -168,7 +179,7 @@ class LicenseScanner:
                 chains[notice] = [end - length, end, stop, length]
         for notice in list(chains):
             close(notice)
-        return sorted(done, key=lambda span: (span[1], span[0]))
+        return done
 
 
 @lru_cache(maxsize=1)
@@ -182,7 +193,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ``n_base`` counts every place of a phrase, ``first_word`` and ``last_word``
     are the smallest and largest word positions where one starts (null without
     any), ``base_labels`` come from phrases and ``labels`` also from covered
-    notices.  ``spans`` lists covered notices as ``label:first-last:share``.
+    notices.  ``spans`` lists covered notices as ``label:first-last:share``;
+    they do not overlap.
     Null and empty texts have no words; repeated rows are each scanned.
     """
 
