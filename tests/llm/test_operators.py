@@ -309,19 +309,35 @@ def test_pieces_equal_the_library(spark):
     assert transducer.encode_and_decode(odd(spark)).where("round_trip").count() == len(ODD)
 
 
-def write_unigram_model(path, scores):
+def write_unigram_model(path, scores, with_bytes=False):
     """A unigram model file with these pieces and scores, written down by hand for the test."""
     from sentencepiece import sentencepiece_model_pb2 as model_file
 
     model = model_file.ModelProto()
     for piece, score, kind in [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *[(piece, score, 1) for piece, score in scores.items()]]:
         model.pieces.add(piece=piece, score=score, type=kind)
-    model.trainer_spec.model_type = model_file.TrainerSpec.UNIGRAM
+    for value in range(256 if with_bytes else 0):
+        model.pieces.add(piece=f"<0x{value:02X}>", score=0.0, type=6)
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = model_file.TrainerSpec.UNIGRAM, with_bytes
     model.normalizer_spec.name, model.normalizer_spec.remove_extra_whitespaces = "identity", False
     path.write_bytes(model.SerializeToString())
     return str(path)
 
 
+def test_unigram_pieces_equal_the_library(tmp_path):
+    chance = random.Random(8)
+    scores = {piece: -chance.random() * 9 for piece in ["▁", *"abcdex ﬁＡ".replace(" ", "")]}
+    while len(scores) < 200:
+        piece = "▁" * chance.randint(0, 1) + "".join(chance.choices("abcde", k=chance.randint(1, 5)))
+        scores.setdefault(piece, -chance.random() * 9)
+    path = write_unigram_model(tmp_path / "unigram.model", scores, with_bytes=True)
+    library, own = sentencepiece.SentencePieceProcessor(model_file=path), transducer.PieceTransducer(load_pieces(path))
+    for _ in range(2000):
+        text = "".join(chance.choices("abcde  é字", k=chance.randint(1, 40)))
+        assert own.encode(text).tolist() == library.encode(text), text
+        assert own.decode(own.encode(text)) == text
+
+
 def test_token_counts_equal_the_library_on_whole_documents(spark, tmp_path):
     # scores are small whole numbers, so that different numbers of pieces often reach the same sum
     chance = random.Random(6)

@@ -234,7 +234,8 @@ def align_tokenizers(documents: DataFrame, a_path: str | None = None, b_path: st
 
     Null and empty texts, and texts that the tokens don't spell (B writes
     spaces for its own space mark), have no tokens: their counts are 0 and
-    their digest is empty.  Repeated rows count as documents of their own.
+    their digest is empty.  Repeated rows count as documents of their own.  Texts are
+    read whole, however long, and other columns are ignored.
 
     Documents are aligned once, in chunks.  Only the distinct links of each
     chunk are shuffled, so a link that every document has costs one row per

@@ -117,7 +117,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keys: tuple[str, ...]
     must be there whole.  Every item that has the passage is reported.
     ``n_seeds`` counts the seeds that agree, and ``first_word`` and
     ``last_word`` are the ends of them all.  Items without a word are never
-    found; null texts count as empty.
+    found; null texts count as empty, and long ones are searched in full.  Columns
+    other than ``keys`` and ``text`` are ignored.
     """
     size = F.size("hashes")
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("hashes")).where(size > 0)

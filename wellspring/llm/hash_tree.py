@@ -81,7 +81,8 @@ def shard_documents(documents: DataFrame, shards: int = 16, parts: int = PARTS,
     ``shards`` decide alone, so a store can grow one shard at a time, and each
     new one takes rows only into itself.
 
-    ``size`` is the text's UTF-8 length plus 1 (null texts count as empty).
+    ``size`` is the text's UTF-8 length plus 1 (null texts count as empty, long
+    ones in full).  Columns other than ``doc_id`` and ``text`` are ignored.
     Places are given part by part: rows are numbered within small hashed parts
     of a shard, and the parts' counts say where each part begins.  Repeated rows
     each get a place.

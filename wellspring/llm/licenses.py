@@ -195,7 +195,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     any), ``base_labels`` come from phrases and ``labels`` also from covered
     notices.  ``spans`` lists covered notices as ``label:first-last:share``;
     they do not overlap.
-    Null and empty texts have no words; repeated rows are each scanned.
+    Null and empty texts have no words; repeated rows are each scanned.  Texts
+    are read whole, however long, and columns other than ``doc_id`` and ``text``
+    are ignored.
     """
 
     def make():

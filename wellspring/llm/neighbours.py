@@ -200,7 +200,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, nearest: int = 20, s
     Equal vectors are one node of a graph, so that thousands of copies neither
     crowd it nor hide each other.  Ties go to the smaller ``vec_id``.  Vectors
     that are null, zero or hold null or non-finite components take no part.
-    All vectors must have the same number of components.
+    All vectors must have the same number of components.  Columns other than
+    ``vec_id`` and ``embedding`` are ignored.
     """
     spark = vectors.sparkSession
     rows = usable(vectors).withColumn("embedding", F.transform("embedding", lambda x: x + F.lit(0.0))).distinct()

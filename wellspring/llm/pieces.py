@@ -7,6 +7,7 @@ import re
 from functools import lru_cache
 
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2 as model_file
 
 #: Letters of the Latin script; runs of them are looked at apart from what stands around them.
 LATIN = "A-Za-zÀ-ɏ"
@@ -20,6 +21,9 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
 class Pieces:
     """Pieces with their ids and scores; a plain space stands for the model's own space mark.
 
+    ``by_merges`` tells a merge-trained model, whose scores only rank merges,
+    from a unigram one, whose scores add up.
+
     Only models that leave characters as they are can be read: they mark
     spaces and put one in front of a text, and change nothing else.
     """
@@ -32,6 +36,10 @@ class Pieces:
         self.scores: dict[str, float] = {}
         self.bytes: dict[int, int] = {}
         self.unknown = model.unk_id()
+        kind = model_file.ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type
+        if kind not in (model_file.TrainerSpec.BPE, model_file.TrainerSpec.UNIGRAM):
+            raise ValueError(f"{path} is neither a merge-trained nor a unigram model")
+        self.by_merges = kind == model_file.TrainerSpec.BPE
         for number in range(model.get_piece_size()):
             piece = model.id_to_piece(number)
             if model.is_byte(number):

@@ -141,8 +141,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500)
 def score_quality(documents: DataFrame, model: PreferenceModel | None, carry=("doc_id",)) -> DataFrame:
     """``score`` (0 to 1) and ``predicted`` (1 from 0.7 on) of every whole text.
 
-    Null and empty texts are scored as texts without words.  Without a model
-    every text scores 0.
+    Null and empty texts are scored as texts without words, long ones in full.
+    Without a model every text scores 0.  Of the other columns those in
+    ``carry`` are kept.
     """
 
     def make():

@@ -117,7 +117,8 @@ def scan_secrets(documents: DataFrame, owner: str = "source", many_owners: int =
 
     Null texts count as empty, and rows without an owner belong to one unnamed
     owner.  Repeated rows are each reported; they add no owner.  Texts without
-    a credential have empty arrays.
+    a credential have empty arrays.  Texts are
+    read whole, however long, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     kinds = [places(text, kind, number) for number, kind in enumerate(PLAIN_KINDS + DOUBTFUL_KINDS)]

@@ -70,7 +70,8 @@ def count_ids(encoded: DataFrame) -> DataFrame:
 def write_token_files(documents: DataFrame, folder: str, path: str | None = None) -> None:
     """Encode all texts and write them to ``folder``, which must not exist.
 
-    Null texts count as empty.  Documents with the same ``doc_id`` stand next to
+    Null texts count as empty; texts are encoded whole, however long, and columns
+    other than ``doc_id`` and ``text`` are ignored.  Documents with the same ``doc_id`` stand next to
     each other, in the order of a hash of their ids; null ids come first.
     """
     spark = documents.sparkSession

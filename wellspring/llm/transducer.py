@@ -1,12 +1,15 @@
 """SentencePiece encoding and decoding by a weighted finite-state transducer.
 
-The transducer reads characters and writes piece ids.  Its arcs are the
-normaliser (space marks), the pieces, and byte pieces for characters outside
-the vocabulary.  A merge-trained model never leaves two pieces side by side
-that its own merges would have joined or cut otherwise, so an arc costs nothing
-after a piece that it may follow and infinitely much after any other.  Composed
-with a text, exactly one path has a finite cost: the tropical shortest path,
-which is the model's own encoding.
+The transducer reads characters and writes piece ids.  Its arcs are compiled
+from the model: one path per piece, with the piece's weight on the last arc, and
+for any character outside the vocabulary an arc that writes its bytes.
+Composed with a normalised text, it gives a lattice of pieces; the path of least
+total weight through it is the encoding.
+
+In a unigram model a piece weighs its negative score.  A merge-trained model
+never leaves two pieces side by side that its own merges would have joined or
+cut otherwise, so there a piece weighs nothing after one that it may follow and
+infinitely much after any other.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from wellspring.llm.texts import scan_texts
 
 #: Text parts and piece pairs whose results a worker remembers; when full, it starts anew.
 REMEMBERED = 400_000
+#: What a character outside the vocabulary weighs beyond the heaviest piece of a unigram model.
+UNKNOWN_WEIGHT = 10.0
 
 FIELDS = {"piece_ids": "array<int>", "n_pieces": "bigint", "decoded": "string", "round_trip": "boolean"}
 
@@ -33,12 +38,28 @@ class PieceTransducer:
         self.encoded: dict[str, bytes] = {}
         self.follows: dict[tuple[str, str], bool] = {}
         self.histories: dict[str, list[tuple[float, str, str]] | None] = {}
+        self.steps: list[dict[str, int]] = [{}]  # for each state, where a character leads
+        self.ends: list[str | None] = [None]  # the piece that a state completes
+        self.weights = {piece: 0.0 if pieces.by_merges else -score for piece, score in pieces.scores.items()}
+        self.unknown = max(self.weights.values()) + UNKNOWN_WEIGHT
+        for piece in pieces.ids:
+            self._add_path(piece)
         self.written = [b""] * (1 + max([*pieces.ids.values(), *pieces.bytes.values(), pieces.unknown]))
         for piece, number in pieces.ids.items():
             self.written[number] = piece.encode()
         for value, number in pieces.bytes.items():
             self.written[number] = bytes([value])
 
+    def _add_path(self, piece: str) -> None:
+        state = 0
+        for character in piece:
+            if character not in self.steps[state]:
+                self.steps[state][character] = len(self.steps)
+                self.steps.append({})
+                self.ends.append(None)
+            state = self.steps[state][character]
+        self.ends[state] = piece
+
     def merges(self, text: str) -> tuple[list[str], list[tuple[float, str, str]]]:
         """The text after all merges (best score first, leftmost among equals), and each merge's score, first and last part."""
         scores, parts, history = self.pieces.scores, list(text), []
@@ -94,20 +115,38 @@ class PieceTransducer:
                 j += 1
 
     def shortest_path(self, text: str) -> list[str]:
-        """Pieces along the one path of finite cost through ``text``."""
-        ids, longest, reached, may_follow = self.pieces.ids, self.pieces.longest, [""], self.may_follow
-        for end in range(1, len(text) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                piece = text[start:end]
-                if (piece in ids or start == end - 1) and may_follow(reached[start], piece):
-                    reached.append(piece)
+        """Pieces along the path of least weight through ``text``, composed with the transducer place by place.
+
+        Of equal ways to one place, the one whose last piece starts first wins.
+        """
+        steps, ends, weights, by_merges, follows = self.steps, self.ends, self.weights, self.pieces.by_merges, self.follows
+        size = len(text)
+        least, last = [0.0] + [math.inf] * size, [""] * (size + 1)
+        for start in range(size):
+            so_far, before = least[start], last[start]
+            if so_far == math.inf:
+                continue
+            if text[start] not in weights:  # the arc that writes its bytes
+                weight = so_far + (0.0 if by_merges else self.unknown)
+                if weight < least[start + 1] and (not by_merges or self.may_follow(before, text[start])):
+                    least[start + 1], last[start + 1] = weight, text[start]
+            state = 0
+            for end in range(start, size):
+                state = steps[state].get(text[end])
+                if state is None:
                     break
-            else:
-                return self.merges(text)[0]  # equal scores, as in long runs of spaces, can leave no such path
-        path, end = [], len(text)
+                piece = ends[state]
+                if piece is not None and (weight := so_far + weights[piece]) < least[end + 1]:
+                    # a merge-trained model's pieces weigh nothing or infinitely much, by what stands before them
+                    if by_merges and not (follows[before, piece] if (before, piece) in follows else self.may_follow(before, piece)):
+                        continue
+                    least[end + 1], last[end + 1] = weight, piece
+        if least[-1] == math.inf:
+            return self.merges(text)[0]  # equal scores, as in long runs of spaces, can leave no such path
+        path, end = [], size
         while end:
-            path.append(reached[end])
-            end -= len(reached[end])
+            path.append(last[end])
+            end -= len(last[end])
         return path[::-1]
 
     def part_ids(self, part: str) -> bytes:
@@ -142,9 +181,10 @@ def encode_and_decode(documents: DataFrame, path: str | None = None, carry=("doc
     """Piece ids of every whole text, and the text that they decode to.
 
     ``round_trip`` tells whether decoding gave the text back; only texts that
-    hold the model's own space mark do not.  Null texts have no pieces, a null
-    ``decoded`` and a true ``round_trip``.  The model file must be readable
-    under the same path on every worker.
+    hold the model's own space mark do not (or, in models without byte pieces, unknown characters).  Null texts have no pieces, a null
+    ``decoded`` and a true ``round_trip``.  Texts are
+    encoded whole, however long; of the other columns those in ``carry`` are
+    kept.  The model file must be readable under the same path on every worker.
     """
     path = path or model_path()
 
