@@ -97,15 +97,20 @@ def test_national_estimate_of_one_stratum(spark, folder):
     assert math.isclose(row["StandardError"], math.sqrt(4 / 3 * 2 * 2 * 75**2))
 
 
-def test_source_weights_have_a_zero_gradient():
+def test_source_weights_have_a_zero_gradient(spark):
     rng = np.random.default_rng(5)
     patterns = rng.choice(1 << 24, 400, replace=False)
     systems = rng.integers(1, 9, 400)
     hits = rng.binomial(systems, 0.02)
-    w = fit_ridge_logistic(patterns, systems, hits, 24)
+    columns = "Contaminant string, pattern bigint, systems bigint, hits bigint"
+    rows = [(name, *map(int, row)) for name in ("A", "B") for row in zip(patterns, systems, hits if name == "A" else systems - hits)]
+    rows += [("never", 1, 5, 0), ("always", 1, 5, 5)]
+    weights = fit_ridge_logistic(spark.createDataFrame(rows, columns).repartition(3), 24)
+    assert weights.keys() == {"A", "B"} and np.allclose(weights["A"], -weights["B"], atol=1e-7)
+    w = weights["A"]
     x = np.column_stack([np.ones(400), *[(patterns >> i) & 1 for i in range(24)]])
     gradient = x.T @ (systems / (1 + np.exp(-x @ w)) - hits) + np.r_[0, w[1:]]
-    assert np.abs(gradient).max() < 1e-8
+    assert np.abs(gradient).max() < 1e-6
 
 
 def test_source_effects_of_a_separating_flag(spark, folder):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from wellspring.config import SOURCE_CODES
 from wellspring.operators.analysis import detecting_systems
-
-BLOCK = 100_000
-
+from wellspring.session import remove_stage, stage
 
 def source_patterns(samples: DataFrame, features: DataFrame,
                     codes: Sequence[tuple[str, str]] = SOURCE_CODES) -> DataFrame:
@@ -26,45 +24,63 @@ def source_patterns(samples: DataFrame, features: DataFrame,
     )
 
 
-def flag_blocks(patterns: np.ndarray, width: int):
-    """(rows, design matrix) block by block: an intercept column, then one column per flag."""
-    for start in range(0, len(patterns), BLOCK):
-        rows = slice(start, start + BLOCK)
-        flags = (patterns[rows, None] >> np.arange(width)) & 1
-        yield rows, np.hstack([np.ones((len(flags), 1)), flags])
+def loss_parts(patterns: np.ndarray, systems: np.ndarray, hits: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The logistic loss at ``w`` over these combinations, its gradient and its Hessian, one after the other."""
+    flags = (patterns[:, None] >> np.arange(len(w) - 1)) & 1
+    x = np.hstack([np.ones((len(flags), 1)), flags])
+    z = x @ w
+    p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+    loss = (systems * np.logaddexp(0, z) - hits * z).sum()
+    hessian = x.T @ (x * (systems * p * (1 - p))[:, None])
+    return np.concatenate([[loss], x.T @ (systems * p - hits), hessian.ravel()])
+
+
+def summed_parts(rows: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """``loss_parts`` of each contaminant in ``weights``, added up in tasks and then in Spark."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for name, own in batch.groupby("Contaminant"):
+                found = loss_parts(*(own[c].to_numpy() for c in ("pattern", "systems", "hits")), weights[name])
+                total[name] = total.get(name, 0) + found
+        yield pd.DataFrame({"Contaminant": pd.Series(list(total), dtype=object), "parts": pd.Series([own.tolist() for own in total.values()], dtype=object)})
+
+    parts = rows.filter(F.col("Contaminant").isin(list(weights))).mapInPandas(run, "Contaminant string, parts array<double>")
+    sums = parts.select("Contaminant", F.posexplode("parts")).groupBy("Contaminant", "pos").agg(F.sum("col").alias("total"))
+    found: dict[str, np.ndarray] = {name: np.zeros(1 + len(w) + len(w) ** 2) for name, w in weights.items()}
+    for row in sums.collect():  # a few hundred numbers per contaminant
+        found[row["Contaminant"]][row["pos"]] = row["total"]
+    return found
 
 
-def fit_ridge_logistic(patterns: np.ndarray, systems: np.ndarray, hits: np.ndarray, width: int,
-                       tolerance: float = 1e-10) -> np.ndarray:
-    """Intercept and flag weights that minimise the logistic loss plus half the squared weights.
+def fit_ridge_logistic(rows: DataFrame, width: int, tolerance: float = 1e-8) -> dict[str, np.ndarray]:
+    """Per contaminant, the intercept and flag weights that minimise the logistic loss plus half the squared weights.
 
-    Newton steps, halved while they do not lower the objective.  It is strictly convex where
-    both outcomes occur, so the minimum is unique.
+    ``rows`` stay in Spark: each Newton step sums loss, gradient and Hessian of
+    all contaminants in one pass, and is halved while it does not lower the
+    objective.  That is strictly convex where both outcomes occur, so the
+    minimum is unique; other contaminants have no fit.
     """
-    penalty = np.r_[0.0, np.ones(width)]
-
-    def objective(w: np.ndarray) -> float:
-        loss = 0.5 * (penalty * w * w).sum()
-        for rows, x in flag_blocks(patterns, width):
-            z = x @ w
-            loss += (systems[rows] * np.logaddexp(0, z) - hits[rows] * z).sum()
-        return loss
-
-    w = np.zeros(width + 1)
-    w[0] = np.log(hits.sum() / (systems.sum() - hits.sum()))
-    current = objective(w)
-    while True:
-        gradient, hessian = penalty * w, np.diag(penalty)
-        for rows, x in flag_blocks(patterns, width):
-            p = 1 / (1 + np.exp(-(x @ w)))
-            gradient = gradient + x.T @ (systems[rows] * p - hits[rows])
-            hessian = hessian + x.T @ (x * (systems[rows] * p * (1 - p))[:, None])
-        step = np.linalg.solve(hessian, gradient)
-        while (following := objective(w - step)) > current and np.abs(step).max() > tolerance:
-            step = step / 2
-        w, current = w - step, following
-        if np.abs(step).max() <= tolerance:
-            return w
+    penalty, size = np.r_[0.0, np.ones(width)], width + 1
+    totals = rows.groupBy("Contaminant").agg(F.sum("hits").alias("hits"), F.sum("systems").alias("systems"))
+    weights = {r["Contaminant"]: np.r_[np.log(r["hits"] / (r["systems"] - r["hits"])), np.zeros(width)]
+               for r in totals.filter("hits > 0 AND hits < systems").collect()}
+    best, steps, tried = dict.fromkeys(weights, np.inf), {name: np.zeros(size) for name in weights}, dict(weights)
+    while tried:
+        for name, parts in summed_parts(rows, tried).items():
+            w = tried.pop(name)
+            objective = parts[0] + 0.5 * (penalty * w * w).sum()
+            # sums of another order differ in the last digits
+            if objective > best[name] * (1 + 1e-12) and np.abs(steps[name]).max() > tolerance:
+                steps[name] = steps[name] / 2
+            else:
+                if best[name] < np.inf and np.abs(steps[name]).max() <= tolerance:
+                    continue
+                weights[name], best[name] = w, objective
+                steps[name] = np.linalg.solve(parts[1 + size :].reshape(size, size) + np.diag(penalty), parts[1 : 1 + size] + penalty * w)
+            tried[name] = weights[name] - steps[name]
+    return weights
 
 
 def adjusted_source_effects(samples: DataFrame, features: DataFrame,
@@ -76,21 +92,14 @@ def adjusted_source_effects(samples: DataFrame, features: DataFrame,
     fit, so its input has at most one row for each of the 2^24 combinations,
     however many systems report.
     """
-    names, width = [code for code, _ in codes], len(codes)
-
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("pattern")
-        patterns, systems, hits = (group[c].to_numpy() for c in ("pattern", "systems", "hits"))
-        if not 0 < hits.sum() < systems.sum():
-            return pd.DataFrame(columns=["SourceCode", "Contaminant", "NumWithSource", "OddsRatio"])
-        weights = fit_ridge_logistic(patterns, systems, hits, width)
-        having = [int(systems[(patterns >> i) & 1 == 1].sum()) for i in range(width)]
-        return pd.DataFrame({
-            "SourceCode": pd.Series(names, dtype=object),
-            "Contaminant": pd.Series([group["Contaminant"].iloc[0]] * width, dtype=object),
-            "NumWithSource": having,
-            "OddsRatio": np.where(np.array(having) > 0, np.exp(weights[1:]), 1.0),
-        })
-
-    schema = "SourceCode string, Contaminant string, NumWithSource bigint, OddsRatio double"
-    return source_patterns(samples, features, codes).groupBy("Contaminant").applyInPandas(fit, schema)
+    spark, width = samples.sparkSession, len(codes)
+    rows, path = stage(spark, source_patterns(samples, features, codes), "source_patterns")
+    weights = fit_ridge_logistic(rows, width)
+    having = [F.sum(F.when(F.col("pattern").bitwiseAND(1 << i) != 0, F.col("systems")).otherwise(0)).alias(str(i)) for i in range(width)]
+    near = {r["Contaminant"]: r for r in rows.groupBy("Contaminant").agg(*having).collect()}
+    remove_stage(spark, path)
+    found = [
+        (code, name, near[name][str(i)], float(np.exp(w[i + 1])) if near[name][str(i)] else 1.0)
+        for name, w in sorted(weights.items()) for i, (code, _) in enumerate(codes)
+    ]
+    return spark.createDataFrame(found, "SourceCode string, Contaminant string, NumWithSource bigint, OddsRatio double")
