@@ -407,6 +407,31 @@ def test_passages_in_unspaced_scripts_are_found(spark):
     assert [row.doc_id for row in decontamination.find_leaks(texts, benchmark).collect()] == [1]
 
 
+def test_pipeline_drops_only_what_its_stages_name(spark, tmp_path, data_root):
+    """Documents of the given tables beside made-up ones: without letters, shouted junk, copies and a benchmark passage."""
+    pipeline = pytest.importorskip("corpus_pipeline")
+    given = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    good = given.join(labels.where("quality = 1"), "doc_id").where("lang = 'en' AND length(text) > 600").select("text", "lang").distinct().orderBy("text").limit(30)
+    texts = [row.text for row in good.collect()]
+    passage = "Which three rivers meet below the old stone bridge, and which of them carries the most water in spring?"
+    rows = [(5000 + k, text, "en") for k, text in enumerate(texts)]
+    rows += [(6000, "12 34 ... 56", "en"), (6001, "BUY NOW !!! CLICK $$$ " * 30, None), (6002, texts[0], "en"), (6003, texts[1].replace(" ", "  "), "en")]
+    rows += [(6004, f"{texts[2]} {passage.upper()} {texts[3]}", "en")]
+    own = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    given.union(own).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs, gone = spark.read.parquet(f"{tmp_path}/documents.parquet"), {}
+    ids = {k for k, *_ in rows}
+    for name, stage in pipeline.STAGES[:-1]:
+        left = {row.doc_id for row in stage(spark, docs, str(tmp_path)).where("doc_id >= 5000").select("doc_id").collect()}
+        gone[name] = ids - left
+    assert gone["language"] == {6000} and {6000, 6001} <= gone["quality"] and not gone["quality"] & set(range(5000, 5030))
+    assert gone["near_duplicates"] >= {6002, 6003} and not gone["near_duplicates"] & {6000, 6001, 6004}
+    assert gone["decontamination"] == {6004}
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     pipeline = pytest.importorskip("corpus_pipeline")
     folder = f"{data_root}/odd"

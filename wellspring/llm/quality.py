@@ -110,11 +110,14 @@ def separating_strength(documents: DataFrame, labels: DataFrame, model: Preferen
         return lambda texts: [model.strengths(text_features(texts))]
 
     label_of = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    found = scan_texts(documents.where(F.col("doc_id").isNotNull()), {"strength": "double"}, make).join(label_of, "doc_id")
-    strengths, staged = stage(documents.sparkSession, found.select("strength", "quality"), "strengths")
+    spark = documents.sparkSession
+    # stored before the join, which may read its sides more than once
+    scored, path = stage(spark, scan_texts(documents.where(F.col("doc_id").isNotNull()), {"strength": "double"}, make), "strengths")
+    strengths, staged = stage(spark, scored.join(label_of, "doc_id").select("strength", "quality"), "labelled_strengths")
     good = strengths.agg(F.avg("quality")).first()[0]
     threshold = exact_quantiles(strengths, [], "strength", [1 - good]).first()["q"][0] if good else np.inf
-    remove_stage(documents.sparkSession, staged)
+    for own in (path, staged):
+        remove_stage(spark, own)
     return threshold
 
 

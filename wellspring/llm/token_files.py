@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wellspring.llm.byte_tokens import load_byte_tokenizer, tokenizer_path
 from wellspring.llm.huffman import HuffmanCode, code_lengths
 from wellspring.llm.texts import scan_texts
-from wellspring.session import fresh_path
+from wellspring.session import fresh_path, remove_stage
 
 #: The id that ends every document.
 END = 0
@@ -102,6 +102,7 @@ def write_token_files(documents: DataFrame, folder: str, path: str | None = None
     ordered = encoded.repartitionByRange("doc_id", "ids_hash").sortWithinPartitions("doc_id", "ids_hash")
     fields = "n_tokens bigint, stream binary, blocks array<bigint>, volume int, offset bigint"
     ordered.select("doc_id", "width", "ids").mapInArrow(pack, f"doc_id {kind}, {fields}").write.parquet(f"{folder}/records")
+    remove_stage(spark, staged)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
