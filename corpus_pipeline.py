@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellspring.llm import decontamination, languages, quality, simhash, transducer
 from wellspring.llm.texts import keep_whole, read_documents
-from wellspring.session import fresh_path
+from wellspring.session import fresh_path, remove_stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,9 +70,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents``, each written out before the next one reads it."""
-    docs = read_documents(spark, folder)
+    docs, before = read_documents(spark, folder), None
     for name, stage in STAGES:
         path = fresh_path(spark, "corpus", name)
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_stage(spark, before)
+        before = path
     return docs

@@ -22,6 +22,7 @@ from wellspring.functions.columns import detected_flag, to_number
 from wellspring.functions.ordered import exact_quantiles
 from wellspring.operators.registry import registry_latest
 from wellspring.operators.samples import keyed_results
+from wellspring.session import remove_stage, stage
 
 
 def detection_labels(samples: DataFrame, analytes: Sequence[str] = MAIN_PFAS) -> DataFrame:
@@ -160,8 +161,10 @@ def system_anomaly_scores(located: DataFrame, registry: DataFrame, min_peers: in
         .withColumn("_type", F.coalesce("WaterSourceType", F.lit("")))
         .withColumn("_log", F.when(mean > 0, F.log(mean)))
     )
+    rows, path = stage(located.sparkSession, rows, "peer_means")  # results are read once
     med = exact_quantiles(rows, keys, "_log", [0.5]).select(*keys, F.col("n").alias("_n"), F.col("q")[0].alias("_med"))
-    dev = rows.join(med, keys, "left").withColumn("_ad", F.abs(F.col("_log") - F.col("_med")))
+    dev, _ = stage(located.sparkSession, rows.join(med, keys, "left").withColumn("_ad", F.abs(F.col("_log") - F.col("_med"))), "deviations")
+    remove_stage(located.sparkSession, path)
     mad = exact_quantiles(dev, keys, "_ad", [0.5]).select(*keys, F.col("q")[0].alias("_mad"))
     scale = F.greatest(F.lit(1.4826) * F.col("_mad"), F.lit(floor))
     return dev.join(mad, keys, "left").select(

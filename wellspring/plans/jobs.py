@@ -216,7 +216,8 @@ def inputs_mark(spark: SparkSession, folder: str) -> str | None:
 
 
 def write_profile(area: DataFrame, out: str) -> None:
-    """Write shape, null counts, cardinalities and the population summary of an area table."""
+    """Write shape, null counts, cardinalities and the population summary of an area table, which is read once."""
+    area = area.persist()
     parts = {
         "shape": profile.table_shape(area),
         "null_counts": profile.null_counts(area),
@@ -225,6 +226,7 @@ def write_profile(area: DataFrame, out: str) -> None:
     }
     for name, df in parts.items():
         sinks.replace_table(df, f"{out}/{name}")
+    area.unpersist()
 
 
 def area_table_job(spark: SparkSession, folder: str) -> DataFrame:
