@@ -27,7 +27,8 @@ def identify_languages(documents: DataFrame, tagger: WordTagger | None, carry=("
     Each word gets a share of every language by forward-backward; the text gets
     the language with the largest mean share, which is its score.  Null, empty
     and letterless texts are ``und`` with score 0, and so is every text if
-    there was nothing to learn from.
+    there was nothing to learn from.  Texts are read whole, however long; of the
+    other columns those in ``carry`` are kept.
     """
 
     def make():

@@ -85,7 +85,8 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, distance: int
     are compared once, whatever the number of copies.  Documents without words
     share the fingerprint 0 and are linked like any others.  ``component`` (one of
     its fingerprints, as a number) tells components apart even where ids repeat or
-    are null.
+    are null.  Texts are read whole, however long; of the other columns those in
+    ``carry`` are kept.
     """
     rows, _ = stage(documents.sparkSession, fingerprints(documents, shingle, carry), "fingerprints")
     prints = rows.groupBy("bits").agg(F.min("doc_id").alias("smallest"))
