@@ -307,6 +307,7 @@ def test_pieces_equal_the_library(spark):
         assert own.encode(text).tolist() == library.encode(text), repr(text)
         assert own.decode(own.encode(text)) == text
     assert transducer.encode_and_decode(odd(spark)).where("round_trip").count() == len(ODD)
+    assert transducer.encode_and_decode(empty(spark)).count() == 0
 
 
 def write_unigram_model(path, scores, with_bytes=False):
