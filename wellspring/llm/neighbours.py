@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from wellspring.session import stage
 
 #: Vectors per shard and queries per block, so that a task holds tens of megabytes: every query visits every shard, so
-#: few large ones cost least.
-SHARD_SIZE, QUERY_BLOCK = 25_000, 20_000
+#: large ones cost least; beyond this size, building their graphs costs more than that saves.
+SHARD_SIZE, QUERY_BLOCK = 10_000, 20_000
 #: Links per vector, width of the beam, and how much nearer a kept neighbour must be to drop a proposal.
 LINKS, BEAM, RELAX = 32, 64, 1.2
 
