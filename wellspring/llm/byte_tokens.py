@@ -31,6 +31,15 @@ MARKS = (".", ",", "!", "?", ":", ";")
 REMEMBERED = 700_000
 
 
+def is_settled(text: str) -> bool:
+    """Whether all characters are SETTLED; most texts are Latin-1, which is quickly seen."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return SETTLED.search(text) is None
+    return True
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -66,6 +75,7 @@ class ByteTokenizer:
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()] if find_special else []
+        self.space = self.letters[ord(" ")]
         self.pre_tokens = Remembered(self._pre_token)
         self.plain = Remembered(self._cut)
         self.spaced = Remembered(self._spaced)
@@ -83,15 +93,17 @@ class ByteTokenizer:
     def _spaced(self, cut: str) -> bytes:
         """Ids of a cut after a space; most are a word with or without a mark behind it, which need no pattern."""
         if cut.isalpha():
+            if cut.isascii():  # these letters stand for themselves
+                return array(self.dtype.char, [token.id for token in self.model.tokenize(self.space + cut)]).tobytes()
             return self._pre_token(" " + cut)
         if cut[-1:] in MARKS and cut[:-1].isalpha():
-            return self.spaced[cut[:-1]] + self.pre_tokens[cut[-1]]
+            return self._spaced(cut[:-1]) + self.pre_tokens[cut[-1]]
         return self._cut(" " + cut)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids that the library gives for the whole text, without added ones; none for null."""
         text = text or ""
-        if any(special in text for special in self.special) or not text.isascii() and SETTLED.search(text):
+        if any(special in text for special in self.special) or not is_settled(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         if SPACES.search(text):
             found = map(self.plain.__getitem__, BEFORE_SPACE.split(text))
