@@ -17,7 +17,7 @@ from wellspring.session import remove_stage, stage
 
 WORD = re.compile(r"\w+")
 #: Buckets for each kind of n-gram: four bytes in a row, single words, and pairs of words.
-BUCKETS = 2048
+BUCKETS = 1024
 KINDS = 3
 #: Scores from here on mean good quality.
 GOOD = 0.7
@@ -132,11 +132,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = 1500)
         return None
     rows = documents.where(F.col("doc_id").isin(list(wanted)))
     found = scan_texts(rows, {"features": "binary"}, lambda: lambda texts: [[row.tobytes() for row in text_features(texts)]])
-    found = sorted((row["doc_id"], bytes(row["features"])) for row in found.collect())
-    if not found:
+    rows = sorted(found.collect(), key=lambda row: (row["doc_id"], row["features"]))
+    if not rows:
         return None
-    features = np.frombuffer(b"".join(own for _, own in found), np.float32).reshape(len(found), -1)
-    model = train_preferences(features, np.array([wanted[doc_id] for doc_id, _ in found]))
+    qualities, features = np.array([wanted[row["doc_id"]] for row in rows]), np.stack([np.frombuffer(row["features"], np.float32) for row in rows])
+    del rows  # as large as the features
+    model = train_preferences(features, qualities)
     model.threshold = separating_strength(documents, labels, model)
     return model
 
