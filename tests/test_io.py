@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wellspring.config import NULL_TOKENS
 from wellspring.plans import jobs
 from wellspring.schemas import AREA_COLUMNS
 from wellspring.sources import delimited, sinks
+from wellspring.sources.tables import read_table
 
 
 def _write(path, text):
@@ -119,3 +121,19 @@ def test_files_without_line_breaks_can_be_split(spark, monkeypatch, options, exp
     monkeypatch.setattr(jobs, "run_area_pipeline", lambda *args, **kwargs: None)
     jobs.area_table_from_files(spark, {}, "unused", **options)
     assert read == [expected]
+
+
+def test_scan_tasks_read_a_bounded_size(spark, folder):
+    wide = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.openCostInBytes": "4m", "spark.sql.files.minPartitionNum": "1"}
+    before = {key: spark.conf.get(key, None) for key in wide}
+    try:
+        for key, value in wide.items():
+            spark.conf.set(key, value)
+        spark.range(12).select(F.col("id").cast("string").alias("PWSID")).repartition(12).write.parquet(f"{folder}/zips.parquet")
+        assert read_table(spark, folder, "zips").rdd.getNumPartitions() > 1
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+        read_table(spark, folder, "zips")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

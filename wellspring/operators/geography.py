@@ -40,10 +40,15 @@ def area_state_lookup(located: DataFrame) -> DataFrame:
 
     Deduplicated pairs all tie at one, so the most frequent state is the
     smallest.  The result has at most one row per prefix and is small, so the
-    join that uses it is broadcast by adaptive execution when it fits.
+    join that uses it is broadcast by adaptive execution when it fits.  Rows
+    are counted per pair first, since a minimum of text sorts all rows it gets;
+    a plain distinct would be optimized away before a minimum.
     """
     return (
         located.filter(F.col("State").isNotNull() & ~is_numeric_code("State"))
+        .groupBy("Zip3", "State")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter("_n > 0")
         .groupBy("Zip3")
         .agg(F.min("State").alias("_area_state"))
     )

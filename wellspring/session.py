@@ -74,6 +74,23 @@ def build_session(app: str = "wellspring", master: str | None = None) -> SparkSe
     return b.getOrCreate()
 
 
+#: Bytes of stored columns that one scan task reads; lab results take 20 to 30 times that as rows.
+SCAN_BYTES = 16 << 20
+SCAN_KEY = "spark.sql.files.maxPartitionBytes"
+
+
+def bound_scan_tasks(spark: SparkSession) -> None:
+    """Let each scan task of the session read ``SCAN_BYTES`` at most; a smaller setting stays.
+
+    Repetitive tables are stored so tightly that Spark's usual 128 MB hold
+    millions of rows, which the first sort or hash table of a task then keeps
+    in memory.  Spark has this setting per session only, not per read.
+    """
+    jvm = spark.sparkContext._jvm
+    if jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SCAN_KEY)) > SCAN_BYTES:
+        spark.conf.set(SCAN_KEY, str(SCAN_BYTES))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

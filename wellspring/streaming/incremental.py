@@ -137,25 +137,27 @@ def summary_state(samples: DataFrame, order: str = ORDER, marker: str = NON_DETE
     rows = keyed_results(samples).withColumn("_v", imputed_value(marker=marker, divisor=divisor)).withColumn(
         "_d", detected_flag(marker=marker)
     )
-    firsts = []
-    for c in FIRSTS:
-        o = F.when(F.col(c).isNotNull(), F.col(order))
-        firsts += [F.min_by(F.col(c), o).alias(c), F.min(o).alias(f"{c}_at")]
-    return rows.groupBy(*batch, "PWSID", "Contaminant").agg(
+    firsts = [F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("at"), F.col(c).alias("value")))).alias(f"_{c}") for c in FIRSTS]
+    return with_firsts(rows.groupBy(*batch, "PWSID", "Contaminant").agg(
         F.sum("_v").alias("sum_v"), F.count("_v").alias("n_v"), F.max("_v").alias("max_v"),
         F.count(F.lit(1)).alias("n"), F.sum("_d").cast("bigint").alias("n_d"), *firsts,
-    )
+    ))
+
+
+def with_firsts(found: DataFrame) -> DataFrame:
+    """Split each first value, kept as one pair so that its position is held once, into the value and its position."""
+    pairs = [f"_{c}" for c in FIRSTS]
+    parts = [F.col(f"_{c}.{part}").alias(name) for c in FIRSTS for part, name in (("value", c), ("at", f"{c}_at"))]
+    return found.select(*[c for c in found.columns if c not in pairs], *parts)
 
 
 def merge_states(parts: DataFrame) -> DataFrame:
     """Combine the partial summaries of all batches into one per (PWSID, Contaminant)."""
-    firsts = []
-    for c in FIRSTS:
-        firsts += [F.min_by(F.col(c), F.col(f"{c}_at")).alias(c), F.min(f"{c}_at").alias(f"{c}_at")]
-    return parts.groupBy("PWSID", "Contaminant").agg(
+    firsts = [F.min(F.when(F.col(f"{c}_at").isNotNull(), F.struct(F.col(f"{c}_at").alias("at"), F.col(c).alias("value")))).alias(f"_{c}") for c in FIRSTS]
+    return with_firsts(parts.groupBy("PWSID", "Contaminant").agg(
         F.sum("sum_v").alias("sum_v"), F.sum("n_v").alias("n_v"), F.max("max_v").alias("max_v"),
         F.sum("n").alias("n"), F.sum("n_d").cast("bigint").alias("n_d"), *firsts,
-    )
+    ))
 
 
 def finish_summary(state: DataFrame) -> DataFrame:
