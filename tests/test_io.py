@@ -137,3 +137,14 @@ def test_scan_tasks_read_a_bounded_size(spark, folder):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_imported_results_keep_their_position_without_a_sort(spark, tmp_path):
+    given = tmp_path / "given"
+    given.mkdir()
+    _write(given / "a.csv", "SampleID,PWSID\nS1,P1\nS2,P1\n")
+    _write(given / "b.csv", "SampleID,PWSID\n" + "".join(f"S{n},P1\n" for n in range(3, 60)))
+    delimited.import_files(spark, {"samples": str(given)}, str(tmp_path / "imported"), multi_line=True)
+    rows = read_table(spark, str(tmp_path / "imported"), "samples", with_order=True).orderBy("_seq").collect()
+    assert [r["SampleID"] for r in rows] == [f"S{n}" for n in range(1, 60)]
+    assert {r["_seq"]["path"].rpartition("/")[2] for r in rows} == {"a.csv", "b.csv"}

@@ -115,12 +115,9 @@ def import_files(spark: SparkSession, files: Mapping[str, str], folder: str, enc
     ``files`` maps ``samples``, ``zips``, ``survey`` and ``registry`` to paths.
     Set ``multi_line`` when quoted text may hold line breaks; each file is then
     read by one task.
-    Results and answers keep their input order, which "first" values depend
-    on.  An existing table is never replaced.
+    Results and answers keep their input position as a column, which "first"
+    values depend on, so they need no sort.  An existing table is never replaced.
     """
     readers = {"samples": read_samples, "zips": read_zips, "survey": read_survey, "registry": read_registry}
     for name, path in files.items():
-        rows = readers[name](spark, path, encoding=encoding, multi_line=multi_line)
-        if ORDER in rows.columns:
-            rows = rows.orderBy(ORDER).drop(ORDER)
-        rows.write.parquet(table_path(folder, name))
+        readers[name](spark, path, encoding=encoding, multi_line=multi_line).write.parquet(table_path(folder, name))

@@ -3,7 +3,8 @@
 ``with_order=True`` adds ``_seq``, the row's position in the input: the
 source file path, then the row index inside the file.  It is taken straight
 from the scan's hidden ``_metadata`` column, so it costs no shuffle and keeps
-the scan's column pruning and filter pushdown.
+the scan's column pruning and filter pushdown.  A table that was imported from
+other files stores ``_seq``, its position in those.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def read_table(spark: SparkSession, folder: str, name: str, *, with_order: bool
     raw = spark.read.parquet(table_path(folder, name))
     cols = conform(raw, schema or INPUTS[name])
     if with_order:
-        cols.append(parquet_order())
+        cols.append(F.col(ORDER) if ORDER in raw.columns else parquet_order())
     return raw.select(*cols)
 
 
