@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from wellspring import session
 from wellspring.config import NULL_TOKENS
 from wellspring.plans import jobs
 from wellspring.schemas import AREA_COLUMNS
 from wellspring.sources import delimited, sinks
 from wellspring.sources.tables import read_table
+from wellspring.streaming.queries import read_result_stream
 
 
 def _write(path, text):
@@ -139,6 +141,29 @@ def test_scan_tasks_read_a_bounded_size(spark, folder):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def test_tasks_after_a_shuffle_follow_the_stored_size(spark, folder, monkeypatch):
+    few = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}
+    before = {key: spark.conf.get(key, None) for key in few}
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_TASK", 1000)
+    try:
+        for key, value in few.items():
+            spark.conf.set(key, value)
+        for name, systems in (("zips", 10), ("samples", 20_000)):
+            spark.range(systems).select(F.col("id").cast("string").alias("PWSID")).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        read_table(spark, folder, "zips")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+        read_result_stream(spark, folder)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert tasks > 20
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        read_table(spark, folder, "samples")
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == tasks
+        assert int(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == session.SHUFFLE_BYTES
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_imported_results_keep_their_position_without_a_sort(spark, tmp_path):
     given = tmp_path / "given"
     given.mkdir()

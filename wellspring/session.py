@@ -76,19 +76,37 @@ def build_session(app: str = "wellspring", master: str | None = None) -> SparkSe
 
 #: Bytes of stored columns that one scan task reads; lab results take 20 to 30 times that as rows.
 SCAN_BYTES = 16 << 20
-SCAN_KEY = "spark.sql.files.maxPartitionBytes"
-
-
-def bound_scan_tasks(spark: SparkSession) -> None:
-    """Let each scan task of the session read ``SCAN_BYTES`` at most; a smaller setting stays.
-
-    Repetitive tables are stored so tightly that Spark's usual 128 MB hold
-    millions of rows, which the first sort or hash table of a task then keeps
-    in memory.  Spark has this setting per session only, not per read.
+#: Bytes of a stored table for each task after a shuffle, if all of its columns are shuffled.
+TABLE_BYTES_PER_TASK = 4 << 20
+#: Compressed bytes of a shuffle up to which small tasks are joined into one; as rows, system tables take 25 times that.
+SHUFFLE_BYTES = 4 << 20
+
+SIZE_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": SCAN_BYTES,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES,
+}
+PARTITION_KEYS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def bound_tasks(spark: SparkSession, path: str) -> None:
+    """Let no task of the session hold more rows when the table at ``path`` is larger.
+
+    A task's first sort or hash table keeps all of its rows in memory.  Scan
+    tasks read ``SCAN_BYTES`` at most, as repetitive tables are stored so tightly
+    that Spark's usual 128 MB hold millions of rows.  Shuffles deal rows to a
+    fixed number of tasks, so that number is raised to suit the stored size.
+    Smaller sizes and larger numbers that are set already stay.  Spark has
+    these settings per session only, not per read.
     """
-    jvm = spark.sparkContext._jvm
-    if jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SCAN_KEY)) > SCAN_BYTES:
-        spark.conf.set(SCAN_KEY, str(SCAN_BYTES))
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key, most in SIZE_LIMITS.items():
+        if as_bytes(spark.conf.get(key)) > most:
+            spark.conf.set(key, str(most))
+    needed = -(-stored_bytes(spark, path) // TABLE_BYTES_PER_TASK)
+    for key in PARTITION_KEYS:
+        given = spark.conf.get(key, None)
+        if given and int(given) < needed:
+            spark.conf.set(key, str(needed))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -102,6 +120,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at ``path``, which may be a pattern; 0 if there are none."""
+    p, fs = _hadoop_path(spark, path)
+    return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(p) or ())
+
+
 def remove_stage(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created with ``fresh_path``."""
     p, fs = _hadoop_path(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wellspring.schemas import INPUTS
-from wellspring.session import _hadoop_path, bound_scan_tasks
+from wellspring.session import _hadoop_path, bound_tasks
 
 ORDER = "_seq"
 
@@ -54,8 +54,8 @@ def parquet_order() -> F.Column:
 
 def read_table(spark: SparkSession, folder: str, name: str, *, with_order: bool = False,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with the fixed schema of that table, in scan tasks of bounded size."""
-    bound_scan_tasks(spark)
+    """Read ``{folder}/{name}.parquet`` with the fixed schema of that table, and bound the size of tasks by it."""
+    bound_tasks(spark, table_path(folder, name))
     raw = spark.read.parquet(table_path(folder, name))
     cols = conform(raw, schema or INPUTS[name])
     if with_order:

@@ -21,6 +21,7 @@ from wellspring.operators.samples import keyed_results
 from wellspring.operators.survey import survey_features
 from wellspring.plans import pipeline
 from wellspring.schemas import AREA_TABLE, SAMPLE_COLUMNS, SAMPLES
+from wellspring.session import bound_tasks
 from wellspring.sources.tables import ORDER
 from wellspring.streaming.store import VersionedTable
 
@@ -33,8 +34,10 @@ def read_result_stream(spark: SparkSession, folder: str, pattern: str = "samples
                        max_files: int | None = FILES_PER_BATCH) -> DataFrame:
     """Results arriving in ``folder`` as parquet files or folders of them, with ``_seq`` = (ReportedAt, file, row).
 
-    Without ``max_files``, all waiting files make one micro-batch.
+    Without ``max_files``, all waiting files make one micro-batch.  The state of a
+    new query is dealt to as many tasks as the waiting files need.
     """
+    bound_tasks(spark, f"{folder}/{pattern}")
     reader = spark.readStream.schema(SAMPLES)
     raw = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(f"{folder}/{pattern}")
     order = F.struct(
