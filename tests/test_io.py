@@ -164,6 +164,17 @@ def test_tasks_after_a_shuffle_follow_the_stored_size(spark, folder, monkeypatch
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def test_the_default_number_of_shuffle_tasks_follows_the_stored_size_too(spark, folder, monkeypatch):
+    key = "spark.sql.shuffle.partitions"
+    plain = spark.newSession()
+    plain.conf.unset(key)
+    usual = int(plain.conf.get(key))
+    plain.range(20_000).select(F.col("id").cast("string").alias("PWSID")).coalesce(1).write.parquet(f"{folder}/samples.parquet")
+    monkeypatch.setattr(session, "TABLE_BYTES_PER_TASK", session.stored_bytes(plain, f"{folder}/samples.parquet") // (2 * usual))
+    read_table(plain, folder, "samples")
+    assert int(plain.conf.get(key)) >= 2 * usual
+
+
 def test_imported_results_keep_their_position_without_a_sort(spark, tmp_path):
     given = tmp_path / "given"
     given.mkdir()
